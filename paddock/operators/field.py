@@ -33,33 +33,37 @@ def _finished_at(df: DataFrame, finished: DataFrame, race_col: str, alias: str)
 
 
 def season_info(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per season with results: N, the series rules and where the playoffs stand.
-
-    started: N > R, or N = R and race R is finished. round: ceil((N - R) / 3), at
-    least 1; past the last three-race round it is the finale (the ladder's last
-    entry). round_ended: the round's third race is finished.
-    """
-    finished = finished_races(rows)
+    """One row per season with results: N, the series rules and where the playoffs stand at N."""
     info = current_views(rows).withColumnRenamed("as_of", "n")
     info = info.join(F.broadcast(rules.select(*RULE_COLS)), "series_id")
-    info = info.withColumns({
-        "r": F.col("regular_races"),
-        "rounds": F.size("ladder"),
-        "m": F.least("n", "regular_races"),
-    })
-    info = _finished_at(info, finished, "r", "_r_done")
-    info = info.withColumn("started", (F.col("n") > F.col("r")) | ((F.col("n") == F.col("r")) & F.col("_r_done")))
-    raw_round = F.greatest(F.lit(1), F.ceil((F.col("n") - F.col("r")) / F.lit(3.0)).cast("int"))
-    info = info.withColumn("round", F.when(raw_round > F.col("rounds") - 1, F.col("rounds")).otherwise(raw_round))
-    info = info.withColumn("_end_race", F.col("r") + F.col("round") * 3)
-    info = _finished_at(info, finished, "_end_race", "_end_done")
-    info = info.withColumns({
+    info = info.withColumns({"r": F.col("regular_races"), "rounds": F.size("ladder"),
+                             "m": F.least("n", "regular_races")})
+    return phase_at(info.withColumn("as_of", F.col("n")), finished_races(rows)).drop("as_of")
+
+
+def phase_at(views: DataFrame, finished: DataFrame) -> DataFrame:
+    """Add where the playoffs stand at each view's race ``as_of``.
+
+    ``views`` carries the season, ``as_of``, ``r`` (regular-season length) and
+    ``rounds`` (ladder length; the last entry is the finale). started: as_of > R,
+    or as_of = R and race R is finished. round: ceil((as_of - R) / 3), at least 1;
+    past the last three-race round it is the finale. round_ended: the round's
+    third race is within the view and finished.
+    """
+    v = _finished_at(views, finished, "r", "_r_done")
+    v = v.withColumn("started", (F.col("as_of") > F.col("r")) | ((F.col("as_of") == F.col("r")) & F.col("_r_done")))
+    raw_round = F.greatest(F.lit(1), F.ceil((F.col("as_of") - F.col("r")) / F.lit(3.0)).cast("int"))
+    v = v.withColumn("round", F.when(raw_round > F.col("rounds") - 1, F.col("rounds")).otherwise(raw_round))
+    v = v.withColumn("_end_race", F.col("r") + F.col("round") * 3)
+    v = _finished_at(v, finished, "_end_race", "_end_done")
+    v = v.withColumns({
         "race_in_round": F.when(F.col("started") & (F.col("round") < F.col("rounds")),
-                                F.col("n") - F.col("r") - (F.col("round") - 1) * 3),
-        "round_ended": F.col("started") & (F.col("round") < F.col("rounds")) & F.col("_end_done"),
+                                F.col("as_of") - F.col("r") - (F.col("round") - 1) * 3),
+        "round_ended": F.col("started") & (F.col("round") < F.col("rounds")) & F.col("_end_done")
+        & (F.col("_end_race") <= F.col("as_of")),
         "finale": F.col("round") == F.col("rounds"),
     })
-    return info.drop("_r_done", "_end_race", "_end_done")
+    return v.drop("_r_done", "_end_race", "_end_done")
 
 
 def attendance(rows: DataFrame, views: DataFrame) -> DataFrame:
