@@ -24,7 +24,7 @@ def finished_races(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SEASON, "race_number").agg(F.max(F.col("finish") > 0).alias("finished"))
 
 
-def _finished_at(df: DataFrame, finished: DataFrame, race_col: str, alias: str) -> DataFrame:
+def finished_at(df: DataFrame, finished: DataFrame, race_col: str, alias: str) -> DataFrame:
     f = finished.select(*[F.col(c).alias(f"_f_{c}") for c in SEASON],
                         F.col("race_number").alias("_f_race"), F.col("finished").alias(alias))
     cond = [df[c] == f[f"_f_{c}"] for c in SEASON] + [df[race_col] == f["_f_race"]]
@@ -50,12 +50,12 @@ def phase_at(views: DataFrame, finished: DataFrame) -> DataFrame:
     past the last three-race round it is the finale. round_ended: the round's
     third race is within the view and finished.
     """
-    v = _finished_at(views, finished, "r", "_r_done")
+    v = finished_at(views, finished, "r", "_r_done")
     v = v.withColumn("started", (F.col("as_of") > F.col("r")) | ((F.col("as_of") == F.col("r")) & F.col("_r_done")))
     raw_round = F.greatest(F.lit(1), F.ceil((F.col("as_of") - F.col("r")) / F.lit(3.0)).cast("int"))
     v = v.withColumn("round", F.when(raw_round > F.col("rounds") - 1, F.col("rounds")).otherwise(raw_round))
     v = v.withColumn("_end_race", F.col("r") + F.col("round") * 3)
-    v = _finished_at(v, finished, "_end_race", "_end_done")
+    v = finished_at(v, finished, "_end_race", "_end_done")
     v = v.withColumns({
         "race_in_round": F.when(F.col("started") & (F.col("round") < F.col("rounds")),
                                 F.col("as_of") - F.col("r") - (F.col("round") - 1) * 3),
@@ -172,7 +172,7 @@ def regular_season_bonus(scored: DataFrame, info: DataFrame) -> DataFrame:
 def over_at(info: DataFrame, finished: DataFrame, views: DataFrame) -> DataFrame:
     """Whether the regular season is over at each view: as_of > R, or = R with race R finished."""
     v = views.join(info.select(*SEASON, "r"), list(SEASON))
-    v = _finished_at(v, finished, "r", "_r_done")
+    v = finished_at(v, finished, "r", "_r_done")
     return v.withColumn("over", (F.col("as_of") > F.col("r"))
                         | ((F.col("as_of") == F.col("r")) & F.col("_r_done"))).drop("_r_done", "r")
 

@@ -183,3 +183,36 @@ def lap_history(car: DataFrame) -> DataFrame:
     j = tracked.join(lap0, ["race_id", "driver_id", "lap"], "full")
     return j.select("race_id", "driver_id", F.col("lap").cast("int"),
                     F.when(F.col("_entry"), F.col("position")).otherwise(F.col("_seed_pos")).alias("position"))
+
+
+def settled_finish(settled: DataFrame, car: DataFrame) -> DataFrame:
+    """Finishing position and laps led of each car in the document that settles a race's finish."""
+    fin = numbered_stages(settled).where(F.col("stage") == 0)
+    c = car.where(F.col("feed_type") == 0).join(
+        fin.select("race_id", F.col("settled_at").alias("captured_at"), F.col("settled_landed_at").alias("landed_at")),
+        ["race_id", "captured_at", "landed_at"])
+    return c.groupBy("race_id", "driver_id").agg(
+        F.min_by(F.struct("running_position", "laps_led"), "running_position").alias("_f")).select(
+        "race_id", "driver_id", F.col("_f.running_position").alias("finish"), F.col("_f.laps_led").alias("laps_led"))
+
+
+def store_settled(results: DataFrame, corrections: DataFrame, finish: DataFrame) -> DataFrame:
+    """Write settled stage positions (official feed first) and the settled finish into stored rows.
+
+    Stored rows only: a driver absent from the settled document keeps the stored
+    stage value; a race with a settled finish gets laps led from it for every row.
+    """
+    wide = corrections.groupBy("race_id", "driver_id").agg(*[
+        F.max(F.when(F.col("stage") == k, F.struct(F.lit(True).alias("seen"), F.col("position").alias("p"))))
+        .alias(f"_s{k}") for k in (1, 2, 3)])
+    j = results.join(wide, ["race_id", "driver_id"], "left")
+    j = j.withColumns({f"stage{k}": F.when(F.col(f"_s{k}.seen"), F.col(f"_s{k}.p")).otherwise(F.col(f"stage{k}"))
+                       for k in (1, 2, 3)}).drop("_s1", "_s2", "_s3")
+    done = finish.select("race_id").distinct().withColumn("_done", F.lit(True))
+    f = finish.select("race_id", "driver_id", F.col("finish").alias("_fin"), F.col("laps_led").alias("_led"),
+                      F.lit(True).alias("_in"))
+    j = j.join(done, "race_id", "left").join(f, ["race_id", "driver_id"], "left")
+    return j.withColumns({
+        "finish": F.when(F.col("_in"), F.col("_fin")).otherwise(F.col("finish")),
+        "laps_led": F.when(F.col("_done"), F.col("_led")).otherwise(F.col("laps_led")),
+    }).drop("_done", "_fin", "_led", "_in")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.field import finished_races, phase_at
+from paddock.operators.field import finished_at, finished_races, phase_at
 from paddock.operators.results import SEASON, is_eligible
 from paddock.operators.standings import VIEW
 
@@ -142,14 +142,11 @@ def playoffs(scored: DataFrame, info: DataFrame, field: DataFrame, bonus: DataFr
         "finalist": (c == L) & F.coalesce(_pick(L, {r: F.col(f"alive_{r}") for r in range(1, max_rounds + 2)}),
                                           F.lit(False)),
         "reset": ended & (c < L) & F.coalesce(alive_next, F.lit(False)),
-        "finale_done": F.col("finale_finish").isNotNull() | F.lit(False),
     })
     # The finale is finished when any row of its race has a finishing position.
-    done = (finished_races(scored).withColumnRenamed("race_number", "_fr")
-            .withColumnRenamed("finished", "_fdone"))
-    t = t.join(done, [t.series_id == done.series_id, t.year == done.year, done._fr == finale_race], "left")
-    t = t.drop(done.series_id).drop(done.year).drop("_fr")
-    t = t.withColumn("finale_done", (c == L) & F.coalesce("_fdone", F.lit(False))).drop("_fdone")
+    t = t.withColumn("_finale_race", finale_race)
+    t = finished_at(t, finished_races(scored), "_finale_race", "_fdone")
+    t = t.withColumn("finale_done", (c == L) & F.col("_fdone")).drop("_fdone", "_finale_race")
 
     lr = F.col("last_round")
     pts_last = _pick(lr, {r: F.col(f"pts_{r}") for r in range(1, max_rounds + 1)})

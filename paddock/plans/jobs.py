@@ -75,6 +75,8 @@ def penalties_job(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Apply the penalty notices of ``root`` to the warehouse results; returns the rejects."""
     t = Tables(spark, root)
     results, rejects = merge.apply_penalties(wh.read("results"), wh.read("drivers"), t.penalty_notices)
-    touched = t.penalty_notices.select("race_id").distinct()
-    wh.write("results", results.join(touched, "race_id", "left_semi"))
+    races = wh.read("races").join(t.penalty_notices.select("race_id").distinct(), "race_id", "left_semi")
+    seasons = races.select("series_id", "year").distinct()
+    # A partition overwrite replaces whole seasons, so every row of a touched season is written.
+    wh.write("results", results.join(seasons, ["series_id", "year"], "left_semi"))
     return rejects

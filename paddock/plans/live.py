@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import live as live_ops
+from paddock.operators import reports
+from paddock.operators.results import SEASON, scored_rows
+from paddock.plans import jobs
 from paddock.session import fresh_path
 from paddock.sources.tables import Tables, table_path
 from paddock.streaming import ingest, live
@@ -158,3 +161,32 @@ SELECT race_id, feed_type, captured_at, lap_number, flag_state, CAST(len(vehicle
 FROM (SELECT DISTINCT * FROM race_feeds)
 WHERE vehicles IS NOT NULL AND len(vehicles) > 0 AND flag_state IS DISTINCT FROM 9
 """
+
+
+def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the races as a stream; after each micro-batch store settled stage positions
+    (the official stage feed winning over live capture), the settled finish and laps led
+    into the warehouse results, and rescore the seasons touched. Returns the points
+    tables of those seasons as the stream left them."""
+    t = Tables(spark, root)
+    base = fresh_path(spark, "live-updates")
+    wh = jobs.load_warehouse(spark, root, f"{base}/warehouse")
+    standings_path = f"{base}/standings"
+
+    def on_batch(status: DataFrame, cars: DataFrame, touched: DataFrame, epoch: int) -> None:
+        settled = live_ops.settled_snapshots(status, live_ops.stage_ends(status))
+        corrections = live_ops.stage_corrections(settled, cars)
+        finish = live_ops.settled_finish(settled, cars)
+        stored = wh.read("results")
+        seasons = wh.read("races").join(touched, "race_id", "left_semi").select(*SEASON).distinct()
+        rows = stored.join(seasons, list(SEASON), "left_semi")
+        wh.write("results", live_ops.store_settled(rows, corrections, finish))
+        results = wh.read("results").join(seasons, list(SEASON), "left_semi")
+        scored = scored_rows(results, wh.read("races"), wh.read("drivers"), t.points_scale, t.series_rules)
+        table = reports.points_table(scored, t.series_rules, t.waivers)
+        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*SEASON).parquet(standings_path))
+
+    live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=("settled",),
+                      on_batch=on_batch)
+    return spark.read.parquet(standings_path)
