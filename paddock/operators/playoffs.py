@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from paddock.operators.field import finished_at, finished_races, phase_at
 from paddock.operators.results import SEASON, is_eligible
 from paddock.operators.standings import VIEW
+from paddock.session import materialize
 
 
 def max_three_race_rounds(rules: DataFrame) -> int:
@@ -110,6 +111,7 @@ def playoffs(scored: DataFrame, info: DataFrame, field: DataFrame, bonus: DataFr
     t = t.fillna(fill)
     t = t.withColumns({f"win_{r}": F.coalesce(F.col(f"win_{r}"), F.lit(False)) for r in range(1, max_rounds + 1)})
     t = t.withColumn("race_points", F.coalesce("race_points", F.create_map().cast("map<int,bigint>")))
+    t = materialize(t)
 
     c = F.col("round")
     ended = F.col("round_ended")
@@ -168,6 +170,7 @@ def playoffs(scored: DataFrame, info: DataFrame, field: DataFrame, bonus: DataFr
     })
     t = t.withColumn("total", (F.when(F.col("finalist") | (F.col("reset") & last_three), F.col("points"))
                                .otherwise(F.col("points") + F.col("seed"))).cast("bigint"))
+    t = materialize(t)
     special = F.col("finalist") | F.col("reset")
     order = [F.col("stage").desc(), F.when(special, F.col("total")).desc_nulls_last(),
              F.when(F.col("finalist") & F.col("finale_done"), F.col("finale_finish")).asc_nulls_last(),

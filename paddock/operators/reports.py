@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import field, standings as st
 from paddock.operators.results import SEASON, is_eligible
+from paddock.session import materialize
 from paddock.sources.sinks import csv_field, csv_line
 
 
@@ -24,9 +25,9 @@ def points_table(scored: DataFrame, rules: DataFrame, waivers: DataFrame) -> Dat
     cur = st.standings(scored, st.current_views(scored))
     cur = st.with_behind(st.with_tie_labels(cur))
     prev = st.standings(scored, st.views_at(scored, -1))
-    cur = st.movement(cur, prev, list(SEASON), "driver_id", st.seasons_with_previous(scored))
-    info = field.season_info(scored, rules)
-    members = field.playoff_field(scored, rules, waivers)
+    cur = materialize(st.movement(cur, prev, list(SEASON), "driver_id", st.seasons_with_previous(scored)))
+    info = materialize(field.season_info(scored, rules))
+    members = materialize(field.playoff_field(scored, rules, waivers))
     margin = field.cutoff_margin(cur.select(*SEASON, "driver_id", "total"), members, info).select(
         *SEASON, "driver_id", F.col("margin").alias("cutoff"), F.col("margin_text").alias("cutoff_text"), "in_field")
     out = cur.join(margin, [*SEASON, "driver_id"], "left").join(grid_points(scored), [*SEASON, "driver_id"], "left")

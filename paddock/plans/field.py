@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from paddock.operators import field, standings as st
 from paddock.operators.results import SEASON, result_rows
 from paddock.plans.scoring import SCORED_ROWS_SQL_BASE, _MAKE_ROWS, _scored, standings_sql
+from paddock.session import materialize
 from paddock.sources.tables import Tables
 
 
 def _field(t: Tables) -> DataFrame:
-    return field.playoff_field(_scored(t), t.series_rules, t.waivers)
+    return field.playoff_field(_scored(t, keep=True), t.series_rules, t.waivers)
 
 
 def attendance_or_waiver(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +107,8 @@ FROM f GROUP BY ALL
 def cutoff_margin(spark: SparkSession, root: str) -> DataFrame:
     """Points above or below the regular-season playoff cut for every driver in the standings."""
     t = Tables(spark, root)
-    scored = _scored(t)
-    info = field.season_info(scored, t.series_rules)
+    scored = _scored(t, keep=True)
+    info = materialize(field.season_info(scored, t.series_rules))
     cur = st.standings(scored, st.current_views(scored))
     out = field.cutoff_margin(cur, field.playoff_field(scored, t.series_rules, t.waivers), info)
     return out.select(*SEASON, "driver_id", "ordinal", "in_field", "via", "margin", "margin_text")
@@ -138,12 +139,12 @@ def _points_views(scored: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def _tables_now_and_before(t: Tables):
-    scored = _scored(t)
-    info = field.season_info(scored, t.series_rules)
+    scored = _scored(t, keep=True)
+    info = materialize(field.season_info(scored, t.series_rules))
     bonus = field.regular_season_bonus(scored, info)
     views = _points_views(scored, info)
     table = field.playoff_points_table(scored, info, views, bonus)
-    table = table.join(info.select(*SEASON, "n"), list(SEASON))
+    table = materialize(table.join(info.select(*SEASON, "n"), list(SEASON)))
     cur = table.where(F.col("as_of") == F.col("n"))
     prev = table.where(F.col("as_of") == F.col("n") - 1)
     return scored, info, cur, prev

@@ -18,7 +18,7 @@ def insert_drivers(spark: SparkSession, root: str) -> DataFrame:
     return merge.insert_drivers(t.racers, t.race_feeds)[0]
 
 
-def insert_drivers_rejects(spark: SparkSession, root: str) -> DataFrame:
+def new_driver_rejects(spark: SparkSession, root: str) -> DataFrame:
     """New feed drivers whose cleaned name clashes with a stored or another new name."""
     t = Tables(spark, root)
     return merge.insert_drivers(t.racers, t.race_feeds)[1]

@@ -9,6 +9,7 @@ from paddock.operators import field, playoffs as po, standings as st
 from paddock.operators.results import SEASON, is_eligible
 from paddock.operators.standings import VIEW
 from paddock.plans.scoring import _scored
+from paddock.session import materialize
 from paddock.sources.tables import Tables
 
 
@@ -17,15 +18,15 @@ class PlayoffRun:
 
     def __init__(self, spark: SparkSession, root: str):
         t = Tables(spark, root)
-        self.scored = _scored(t)
-        self.info = field.season_info(self.scored, t.series_rules)
-        self.field = field.playoff_field(self.scored, t.series_rules, t.waivers)
-        self.bonus = field.regular_season_bonus(self.scored, self.info)
+        self.scored = _scored(t, keep=True)
+        self.info = materialize(field.season_info(self.scored, t.series_rules))
+        self.field = materialize(field.playoff_field(self.scored, t.series_rules, t.waivers))
+        self.bonus = materialize(field.regular_season_bonus(self.scored, self.info))
         self.max_rounds = po.max_three_race_rounds(t.series_rules)
         cur = st.current_views(self.scored)
         views = cur.unionByName(cur.withColumn("as_of", F.col("as_of") - 1))
         table = po.playoffs(self.scored, self.info, self.field, self.bonus, views, self.max_rounds)
-        table = table.join(self.info.select(*SEASON, "n"), list(SEASON))
+        table = materialize(table.join(self.info.select(*SEASON, "n"), list(SEASON)))
         self.table = table
         self.current = table.where(F.col("as_of") == F.col("n")).drop("n")
         self.previous = table.where(F.col("as_of") == F.col("n") - 1).drop("n")
@@ -39,7 +40,7 @@ class PlayoffRun:
 def playoff_race_points(spark: SparkSession, root: str) -> DataFrame:
     """Points each playoff driver earns per race after the regular season (stages 1, 2, finish, less penalty)."""
     t = Tables(spark, root)
-    scored = _scored(t)
+    scored = _scored(t, keep=True)
     info = field.season_info(scored, t.series_rules)
     members = field.playoff_field(scored, t.series_rules, t.waivers).where("in_field").select(*SEASON, "driver_id")
     rows = scored.where(is_eligible()).join(info.select(*SEASON, "r"), list(SEASON))

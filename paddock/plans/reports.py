@@ -10,7 +10,7 @@ from paddock.operators.results import SEASON
 from paddock.plans.field import _tables_now_and_before
 from paddock.plans.playoffs import PlayoffRun
 from paddock.plans.scoring import _make_rows, _scored
-from paddock.session import fresh_path
+from paddock.session import fresh_path, materialize
 from paddock.sources.sinks import csv_line, write_lines
 from paddock.sources.tables import Tables
 
@@ -18,7 +18,7 @@ from paddock.sources.tables import Tables
 def points_standings(spark: SparkSession, root: str) -> DataFrame:
     """Points table per season: position label, delta, driver, total, behind leader, cutoff, points per race."""
     t = Tables(spark, root)
-    return reports.points_table(_scored(t), t.series_rules, t.waivers)
+    return reports.points_table(_scored(t, keep=True), t.series_rules, t.waivers)
 
 
 def _long(df: DataFrame, report: str, entity_id: str | None, entity: str) -> DataFrame:
@@ -33,8 +33,8 @@ def season_report(spark: SparkSession, root: str) -> DataFrame:
     regular-season views: points, playoff points, statistics, playoffs and manufacturers,
     in one long table (report, ordinal, position label, entity, total)."""
     t = Tables(spark, root)
-    scored = _scored(t)
-    pts = reports.points_table(scored, t.series_rules, t.waivers)
+    scored = _scored(t, keep=True)
+    pts = materialize(reports.points_table(scored, t.series_rules, t.waivers))
     _, _, pp, _ = _tables_now_and_before(t)
     pp = st.with_tie_labels(pp.drop("n")).withColumnRenamed("label", "position")
     stats = season.driver_stats(scored).join(pts.select(*SEASON, "as_of", "driver_id", "driver_name", "ordinal",
@@ -53,8 +53,8 @@ def season_report(spark: SparkSession, root: str) -> DataFrame:
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines of every season's export files: five standings tables and two summaries."""
     t = Tables(spark, root)
-    scored = _scored(t)
-    pts = reports.points_table(scored, t.series_rules, t.waivers)
+    scored = _scored(t, keep=True)
+    pts = materialize(reports.points_table(scored, t.series_rules, t.waivers))
     out = reports.points_lines(pts).withColumn("report", F.lit("points"))
 
     _, _, pp, _ = _tables_now_and_before(t)

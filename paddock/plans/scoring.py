@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from paddock.operators import makes, season, standings as st
 from paddock.operators.results import SEASON, is_eligible, result_rows, scored_rows
+from paddock.session import materialize
 from paddock.sources.tables import Tables
 
 
-def _scored(t: Tables, names: bool = True) -> DataFrame:
-    return scored_rows(t.race_results, t.race_calendar, t.racers if names else None,
-                       t.points_scale, t.series_rules)
+def _scored(t: Tables, names: bool = True, keep: bool = False) -> DataFrame:
+    """Scored result rows; ``keep`` stores them once for plans that branch from them many times."""
+    s = scored_rows(t.race_results, t.race_calendar, t.racers if names else None, t.points_scale, t.series_rules)
+    return materialize(s) if keep else s
 
 
 def _current(scored: DataFrame) -> DataFrame:

@@ -61,6 +61,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one intermediate feeds many branches of a plan: the branches then
+    start from stored files instead of re-deriving (and re-planning) it, and an
+    executor lost later does not force recomputation from the source tables.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work root for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
