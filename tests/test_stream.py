@@ -25,7 +25,8 @@ def _batch(feeds):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()),
+                  key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
 def _split(feeds, folder, parts, salt):
