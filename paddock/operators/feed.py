@@ -17,7 +17,7 @@ from paddock.functions.feed import FEED_LIVE, FLAG_NOT_ACTIVE
 DOC_ORDER = ("captured_at", "landed_at")
 
 
-def is_usable(doc: DataFrame | None = None) -> Column:
+def is_usable() -> Column:
     """A document is usable when it lists cars and the race is not inactive."""
     return (F.col("vehicles").isNotNull() & (F.size("vehicles") > 0)
             & ~F.col("flag_state").eqNullSafe(F.lit(FLAG_NOT_ACTIVE)))

@@ -88,16 +88,17 @@ def attendance_or_waiver(rows: DataFrame, rules: DataFrame, waivers: DataFrame)
     return full.unionByName(waived.select(*SEASON, "driver_id")).distinct()
 
 
-def playoff_field(scored: DataFrame, rules: DataFrame, waivers: DataFrame) -> DataFrame:
+def playoff_field(scored: DataFrame, rules: DataFrame, waivers: DataFrame, info: DataFrame | None = None,
+                  at_m: DataFrame | None = None) -> DataFrame:
     """Every driver of the standings at M with candidate and field flags.
 
     Columns: season, as_of (M), driver_id, driver_name, total, ordinal,
     candidate, won, in_field, via ('win' or 'points'), plus the season's
     field_size and qualifying_rank.
     """
-    info = season_info(scored, rules)
+    info = season_info(scored, rules) if info is None else info
     views = info.select(*SEASON, F.col("m").alias("as_of"))
-    st = standings(scored, views)
+    st = standings(scored, views) if at_m is None else at_m
     st = st.join(F.broadcast(rules.select("series_id", "field_size", "qualifying_rank")), "series_id")
     full = attendance(scored, views).withColumn("_full", F.lit(True))
     waived = waivers.select("driver_id", *SEASON).distinct().withColumn("_waived", F.lit(True))
@@ -161,10 +162,13 @@ def cutoff_margin(current: DataFrame, field: DataFrame, info: DataFrame) -> Data
     return j.withColumn("margin_text", F.when(dash, F.lit("-")).otherwise(F.col("margin").cast("string")))
 
 
-def regular_season_bonus(scored: DataFrame, info: DataFrame) -> DataFrame:
-    """Bonus playoff points by regular-season position, once the regular season is over."""
+def regular_season_bonus(scored: DataFrame, info: DataFrame, at_r: DataFrame | None = None) -> DataFrame:
+    """Bonus playoff points by regular-season position, once the regular season is over.
+
+    ``at_r`` may hold standings at race R of the seasons that have started.
+    """
     views = info.where(F.col("started")).select(*SEASON, F.col("r").alias("as_of"))
-    st = standings(scored, views).join(info.select(*SEASON, F.col("bonus").alias("_scale")), list(SEASON))
+    st = (standings(scored, views) if at_r is None else at_r).join(info.select(*SEASON, F.col("bonus").alias("_scale")), list(SEASON))
     st = st.where(F.col("ordinal") <= F.size("_scale"))
     return st.select(*SEASON, "driver_id", F.element_at("_scale", F.col("ordinal")).alias("bonus"))
 
@@ -188,7 +192,7 @@ def earned_playoff_points(scored: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def playoff_points_table(scored: DataFrame, info: DataFrame, views: DataFrame,
-                         bonus: DataFrame) -> DataFrame:
+                         bonus: DataFrame, points_standings: DataFrame | None = None) -> DataFrame:
     """Playoff points per view: earned plus the regular-season bonus once it is over.
 
     Only positive totals stay. Ranked by total, ties to the better points position
@@ -206,7 +210,8 @@ def playoff_points_table(scored: DataFrame, info: DataFrame, views: DataFrame,
         "earned": F.coalesce("earned", F.lit(0)).cast("bigint"),
         "bonus": F.when(F.col("over"), F.coalesce("_b", F.lit(0))).otherwise(F.lit(0)).cast("bigint"),
     }).withColumn("total", F.col("earned") + F.col("bonus")).where(F.col("total") > 0)
-    pts = standings(scored, views).select(*VIEW, "driver_id", "driver_name", F.col("ordinal").alias("points_ordinal"))
+    pts = (standings(scored, views) if points_standings is None else points_standings).select(
+        *VIEW, "driver_id", "driver_name", F.col("ordinal").alias("points_ordinal"))
     t = t.join(pts, [*VIEW, "driver_id"], "left")
     w = Window.partitionBy(*VIEW).orderBy(F.desc("total"), F.col("points_ordinal").asc_nulls_last(),
                                           "driver_name", "driver_id")

@@ -34,13 +34,17 @@ def status_rows(feeds: DataFrame) -> DataFrame:
 
 
 def car_rows(feeds: DataFrame) -> DataFrame:
-    """One row per car of every usable document, with the fields the live jobs keep."""
+    """One row per car of every usable document, with the fields the live jobs keep.
+
+    Repeated documents are not removed here: every consumer reduces with
+    min/max-style aggregates, which repeats do not change.
+    """
     c = cars(usable(feeds), "series_id", "race_id", "feed_type", "captured_at", "landed_at", "lap_number")
     return c.select("series_id", "race_id", "feed_type", "captured_at", "landed_at", "lap_number",
                     F.col("v.driver.driver_id").alias("driver_id"),
                     F.col("v.running_position").alias("running_position"),
                     F.col("v.starting_position").alias("starting_position"),
-                    laps_led_from_spans(F.col("v.laps_led")).alias("laps_led")).distinct()
+                    laps_led_from_spans(F.col("v.laps_led")).alias("laps_led"))
 
 
 def _slice() -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paddock.operators import field, standings as st
 from paddock.operators.results import SEASON, is_eligible
-from paddock.session import materialize
 from paddock.sources.sinks import csv_field, csv_line
 
 
@@ -20,14 +19,15 @@ def grid_points(scored: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("race_number", "p"))).alias("race_points"))
 
 
-def points_table(scored: DataFrame, rules: DataFrame, waivers: DataFrame) -> DataFrame:
-    """Points table per season at its current race: label, delta, total, behind, cutoff, points per race."""
-    cur = st.standings(scored, st.current_views(scored))
-    cur = st.with_behind(st.with_tie_labels(cur))
-    prev = st.standings(scored, st.views_at(scored, -1))
-    cur = materialize(st.movement(cur, prev, list(SEASON), "driver_id", st.seasons_with_previous(scored)))
-    info = materialize(field.season_info(scored, rules))
-    members = materialize(field.playoff_field(scored, rules, waivers))
+def points_table(scored: DataFrame, current: DataFrame, previous: DataFrame, has_previous: DataFrame,
+                 members: DataFrame, info: DataFrame) -> DataFrame:
+    """Points table per season at its current race: label, delta, total, behind, cutoff, points per race.
+
+    ``current`` and ``previous`` are the standings at N and N-1, ``members`` the
+    playoff field (with candidates) at min(N, R), ``info`` the season facts.
+    """
+    cur = st.with_behind(st.with_tie_labels(current))
+    cur = st.movement(cur, previous, list(SEASON), "driver_id", has_previous)
     margin = field.cutoff_margin(cur.select(*SEASON, "driver_id", "total"), members, info).select(
         *SEASON, "driver_id", F.col("margin").alias("cutoff"), F.col("margin_text").alias("cutoff_text"), "in_field")
     out = cur.join(margin, [*SEASON, "driver_id"], "left").join(grid_points(scored), [*SEASON, "driver_id"], "left")

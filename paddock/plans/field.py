@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from paddock.operators import field, standings as st
 from paddock.operators.results import SEASON, result_rows
 from paddock.plans.scoring import SCORED_ROWS_SQL_BASE, _MAKE_ROWS, _scored, standings_sql
-from paddock.session import materialize
+from paddock.plans.context import SeasonContext
 from paddock.sources.tables import Tables
 
 
 def _field(t: Tables) -> DataFrame:
-    return field.playoff_field(_scored(t, keep=True), t.series_rules, t.waivers)
+    return SeasonContext(t).field
 
 
 def attendance_or_waiver(spark: SparkSession, root: str) -> DataFrame:
@@ -106,11 +106,8 @@ FROM f GROUP BY ALL
 
 def cutoff_margin(spark: SparkSession, root: str) -> DataFrame:
     """Points above or below the regular-season playoff cut for every driver in the standings."""
-    t = Tables(spark, root)
-    scored = _scored(t, keep=True)
-    info = materialize(field.season_info(scored, t.series_rules))
-    cur = st.standings(scored, st.current_views(scored))
-    out = field.cutoff_margin(cur, field.playoff_field(scored, t.series_rules, t.waivers), info)
+    ctx = SeasonContext(Tables(spark, root))
+    out = field.cutoff_margin(ctx.current, ctx.field, ctx.info)
     return out.select(*SEASON, "driver_id", "ordinal", "in_field", "via", "margin", "margin_text")
 
 
@@ -133,21 +130,17 @@ WHERE st.ordinal <= len(sr.bonus)
 """
 
 
-def _points_views(scored: DataFrame, info: DataFrame) -> DataFrame:
+def _points_views(scored: DataFrame) -> DataFrame:
     cur = st.current_views(scored)
     return cur.unionByName(cur.withColumn("as_of", F.col("as_of") - 1))
 
 
 def _tables_now_and_before(t: Tables):
-    scored = _scored(t, keep=True)
-    info = materialize(field.season_info(scored, t.series_rules))
-    bonus = field.regular_season_bonus(scored, info)
-    views = _points_views(scored, info)
-    table = field.playoff_points_table(scored, info, views, bonus)
-    table = materialize(table.join(info.select(*SEASON, "n"), list(SEASON)))
+    ctx = SeasonContext(t)
+    table = ctx.playoff_points
     cur = table.where(F.col("as_of") == F.col("n"))
     prev = table.where(F.col("as_of") == F.col("n") - 1)
-    return scored, info, cur, prev
+    return ctx.scored, ctx.info, cur, prev
 
 
 def playoff_point_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +158,7 @@ def playoff_points_rank(spark: SparkSession, root: str) -> DataFrame:
 def new_playoff_scorers(spark: SparkSession, root: str) -> DataFrame:
     """Drivers with playoff points now and none one race earlier (bonus not counted)."""
     scored = _scored(Tables(spark, root))
-    views = _points_views(scored, None)
+    views = _points_views(scored)
     earned = field.earned_playoff_points(scored, views).join(
         st.current_views(scored).withColumnRenamed("as_of", "n"), list(SEASON))
     now = earned.where((F.col("as_of") == F.col("n")) & (F.col("earned") > 0)).select(*SEASON, "driver_id")

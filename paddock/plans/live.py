@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import live as live_ops
-from paddock.operators import reports
 from paddock.operators.results import SEASON, scored_rows
 from paddock.plans import jobs
+from paddock.plans.context import SeasonContext
 from paddock.session import fresh_path
 from paddock.sources.tables import Tables, table_path
 from paddock.streaming import ingest, live
@@ -183,7 +183,7 @@ def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
         wh.write("results", live_ops.store_settled(rows, corrections, finish))
         results = wh.read("results").join(seasons, list(SEASON), "left_semi")
         scored = scored_rows(results, wh.read("races"), wh.read("drivers"), t.points_scale, t.series_rules)
-        table = reports.points_table(scored, t.series_rules, t.waivers)
+        table = SeasonContext(t, scored).points_table
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*SEASON).parquet(standings_path))
 

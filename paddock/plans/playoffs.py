@@ -5,44 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import field, playoffs as po, standings as st
+from paddock.operators import playoffs as po
 from paddock.operators.results import SEASON, is_eligible
 from paddock.operators.standings import VIEW
-from paddock.plans.scoring import _scored
-from paddock.session import materialize
+from paddock.plans.context import SeasonContext
 from paddock.sources.tables import Tables
 
 
 class PlayoffRun:
     """The playoff table of every season at its current race and at the race before."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, context: SeasonContext | None = None):
         t = Tables(spark, root)
-        self.scored = _scored(t, keep=True)
-        self.info = materialize(field.season_info(self.scored, t.series_rules))
-        self.field = materialize(field.playoff_field(self.scored, t.series_rules, t.waivers))
-        self.bonus = materialize(field.regular_season_bonus(self.scored, self.info))
+        self.context = context or SeasonContext(t)
         self.max_rounds = po.max_three_race_rounds(t.series_rules)
-        cur = st.current_views(self.scored)
-        views = cur.unionByName(cur.withColumn("as_of", F.col("as_of") - 1))
-        table = po.playoffs(self.scored, self.info, self.field, self.bonus, views, self.max_rounds)
-        table = materialize(table.join(self.info.select(*SEASON, "n"), list(SEASON)))
-        self.table = table
-        self.current = table.where(F.col("as_of") == F.col("n")).drop("n")
-        self.previous = table.where(F.col("as_of") == F.col("n") - 1).drop("n")
+        self.info = self.context.info
+        self.field = self.context.field
+        self.current = self.context.playoffs_now
 
     def with_delta(self) -> DataFrame:
-        has_prev = self.previous.select(*SEASON).distinct()
-        return st.movement(self.current, self.previous.select(*SEASON, "driver_id", "ordinal"),
-                           list(SEASON), "driver_id", has_prev)
+        return self.context.playoffs_with_delta()
 
 
 def playoff_race_points(spark: SparkSession, root: str) -> DataFrame:
     """Points each playoff driver earns per race after the regular season (stages 1, 2, finish, less penalty)."""
-    t = Tables(spark, root)
-    scored = _scored(t, keep=True)
-    info = field.season_info(scored, t.series_rules)
-    members = field.playoff_field(scored, t.series_rules, t.waivers).where("in_field").select(*SEASON, "driver_id")
+    ctx = SeasonContext(Tables(spark, root))
+    scored, info = ctx.scored, ctx.info
+    members = ctx.field.where("in_field").select(*SEASON, "driver_id")
     rows = scored.where(is_eligible()).join(info.select(*SEASON, "r"), list(SEASON))
     rows = rows.where(F.col("race_number") > F.col("r")).join(members, [*SEASON, "driver_id"], "left_semi")
     return rows.groupBy(*SEASON, "driver_id", "race_number").agg(

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from paddock.operators import field, makes, reports, season, standings as st
 from paddock.operators.results import SEASON
-from paddock.plans.field import _tables_now_and_before
+from paddock.plans.context import SeasonContext
 from paddock.plans.playoffs import PlayoffRun
-from paddock.plans.scoring import _make_rows, _scored
-from paddock.session import fresh_path, materialize
+from paddock.plans.scoring import _make_rows
+from paddock.session import fresh_path
 from paddock.sources.sinks import csv_line, write_lines
 from paddock.sources.tables import Tables
 
 
 def points_standings(spark: SparkSession, root: str) -> DataFrame:
     """Points table per season: position label, delta, driver, total, behind leader, cutoff, points per race."""
-    t = Tables(spark, root)
-    return reports.points_table(_scored(t, keep=True), t.series_rules, t.waivers)
+    return SeasonContext(Tables(spark, root)).points_table
 
 
 def _long(df: DataFrame, report: str, entity_id: str | None, entity: str) -> DataFrame:
@@ -33,13 +32,14 @@ def season_report(spark: SparkSession, root: str) -> DataFrame:
     regular-season views: points, playoff points, statistics, playoffs and manufacturers,
     in one long table (report, ordinal, position label, entity, total)."""
     t = Tables(spark, root)
-    scored = _scored(t, keep=True)
-    pts = materialize(reports.points_table(scored, t.series_rules, t.waivers))
-    _, _, pp, _ = _tables_now_and_before(t)
+    ctx = SeasonContext(t)
+    scored = ctx.scored
+    pts = ctx.points_table
+    pp = ctx.playoff_points.where(F.col("as_of") == F.col("n"))
     pp = st.with_tie_labels(pp.drop("n")).withColumnRenamed("label", "position")
     stats = season.driver_stats(scored).join(pts.select(*SEASON, "as_of", "driver_id", "driver_name", "ordinal",
                                                         "position", "total"), [*SEASON, "driver_id"])
-    playoff = PlayoffRun(spark, root).current
+    playoff = ctx.playoffs_now
     mk_rows = _make_rows(t)
     mk = makes.make_standings(makes.make_race_points(mk_rows), st.current_views(mk_rows)).withColumn(
         "position", F.col("ordinal").cast("string"))
@@ -53,11 +53,12 @@ def season_report(spark: SparkSession, root: str) -> DataFrame:
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines of every season's export files: five standings tables and two summaries."""
     t = Tables(spark, root)
-    scored = _scored(t, keep=True)
-    pts = materialize(reports.points_table(scored, t.series_rules, t.waivers))
+    ctx = SeasonContext(t)
+    scored = ctx.scored
+    pts = ctx.points_table
     out = reports.points_lines(pts).withColumn("report", F.lit("points"))
 
-    _, _, pp, _ = _tables_now_and_before(t)
+    pp = ctx.playoff_points.where(F.col("as_of") == F.col("n"))
     pp = st.with_tie_labels(pp.drop("n"))
     out = out.unionByName(pp.select(*SEASON, F.col("ordinal").alias("line"), F.concat_ws(
         ",", csv_line(F.col("label"), F.col("driver_name"), F.col("total"), reports.blank_zero(F.col("earned")),
@@ -73,7 +74,7 @@ def export_lines(spark: SparkSession, root: str) -> DataFrame:
         reports.blank_zero(F.col("top_fives")), reports.blank_zero(F.col("laps_led"))).alias("text"),
         F.lit("stats").alias("report")))
 
-    run = PlayoffRun(spark, root)
+    run = PlayoffRun(spark, root, ctx)
     pl = run.with_delta()
     out = out.unionByName(pl.select(*SEASON, F.col("ordinal").alias("line"), F.concat_ws(
         ",", csv_line(F.col("position"), F.col("delta"), F.col("driver_name"), F.col("total"), F.col("cutoff_text"),

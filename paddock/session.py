@@ -62,14 +62,18 @@ def work_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 
     Used where one intermediate feeds many branches of a plan: the branches then
-    start from stored files instead of re-deriving (and re-planning) it, and an
-    executor lost later does not force recomputation from the source tables.
+    start from stored files instead of re-deriving (and re-planning) it, an
+    executor lost later does not force recomputation from the source tables, and
+    the optimizer sees the table's real size. Unlike ``checkpoint()``, the rows are
+    computed once, by the write itself.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:

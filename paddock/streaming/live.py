@@ -5,8 +5,8 @@ status, and car positions) written under its epoch, so a replayed epoch
 overwrites its own log instead of adding to it. The outputs of every race the
 batch touched are then recomputed from the logs with the batch operators of
 ``paddock.operators.live`` and written with dynamic partition overwrite, one
-partition per race. A late document therefore changes exactly the races it
-belongs to, and the final tables equal the batch result over all documents.
+partition per race bucket. A late document therefore rewrites only its race's
+bucket, and the final tables equal the batch result over all documents.
 """
 
 from __future__ import annotations
@@ -43,9 +43,14 @@ OUTPUT_SCHEMAS = {
 }
 
 
+# The logs each output is computed from.
+NEEDS = {"lap_changes": {"status"}, "stage_transitions": {"status"}, "stage_ends": {"status"},
+         "settled": {"status"}, "stage_corrections": {"status", "cars"}, "lap_history": {"cars"}}
+
+
 def _outputs(status: DataFrame, cars: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    ends = live.stage_ends(status)
-    settled = live.settled_snapshots(status, ends)
+    ends = live.stage_ends(status) if status is not None else None
+    settled = live.settled_snapshots(status, ends) if status is not None else None
     return {
         "lap_changes": lambda: live.lap_changes(status),
         "stage_transitions": lambda: live.stage_transitions(status),
@@ -63,37 +68,55 @@ def read_log(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """An output table written by :func:`follow_races` (empty when nothing was produced)."""
     schema = StructType.fromDDL(OUTPUT_SCHEMAS[name])
-    df = spark.read.schema(schema).parquet(f"{out_root}/{name}")
+    df = spark.read.schema(OUTPUT_SCHEMAS[name] + ", race_bucket INT").parquet(f"{out_root}/{name}")
     return df.select(*[f.name for f in schema.fields])
 
 
+def race_bucket(n: int, race_id=None):
+    """The output partition of a race: a stable hash bucket of its id."""
+    return F.pmod(F.xxhash64(F.col("race_id") if race_id is None else race_id), F.lit(n)).cast("int")
+
+
 def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: tuple[str, ...] = tuple(OUTPUT_SCHEMAS),
                  max_files: int | None = None, on_batch: Callable | None = None,
-                 available_now: bool = True):
+                 available_now: bool = True, buckets_n: int = 64):
     """Run the live-race stream from ``feeds_path`` into ``out_root``.
 
-    ``outputs`` names the tables to maintain. ``on_batch(status, cars, touched,
+    ``outputs`` names the tables to maintain; each is partitioned into
+    ``buckets_n`` race buckets, and a batch rewrites the buckets of the races it
+    touched (recomputing every race in them, so a bucket is always whole). ``on_batch(status, cars, touched,
     epoch)`` runs after them, for work such as storing settled stages and
     rescoring. With ``available_now`` the stream processes what has landed and
     stops; otherwise the running query is returned.
     """
+    logs = set().union(*[NEEDS[name] for name in outputs])
+    if on_batch is not None:
+        logs |= {"status", "cars"}
     for name in outputs:
-        empty = spark.createDataFrame([], StructType.fromDDL(OUTPUT_SCHEMAS[name]))
-        empty.write.mode("append").partitionBy("race_id").parquet(f"{out_root}/{name}")
+        empty = spark.createDataFrame([], OUTPUT_SCHEMAS[name] + ", race_bucket INT")
+        empty.write.mode("append").partitionBy("race_bucket").parquet(f"{out_root}/{name}")
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            for name, rows in (("status", live.status_rows(batch)), ("cars", live.car_rows(batch))):
-                rows.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
-                    f"{out_root}/_log/{name}/epoch={epoch}")
+            for name, build in (("status", live.status_rows), ("cars", live.car_rows)):
+                if name in logs:
+                    build(batch).withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
+                        f"{out_root}/_log/{name}/epoch={epoch}")
             touched = batch.select("race_id").distinct()
-            status = read_log(spark, out_root, "status").join(touched, "race_id", "left_semi").distinct()
-            cars = read_log(spark, out_root, "cars").join(touched, "race_id", "left_semi").distinct()
+            buckets = touched.select(race_bucket(buckets_n).alias("_b")).distinct()
+
+            def log(name: str):
+                rows = read_log(spark, out_root, name)
+                return rows.join(buckets, race_bucket(buckets_n, rows["race_id"]) == buckets["_b"], "left_semi")
+
+            status = log("status").distinct() if "status" in logs else None
+            cars = log("cars") if "cars" in logs else None
             built = _outputs(status, cars)
             for name in outputs:
-                (built[name]().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("race_id").parquet(f"{out_root}/{name}"))
+                (built[name]().withColumn("race_bucket", race_bucket(buckets_n))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("race_bucket").parquet(f"{out_root}/{name}"))
             if on_batch is not None:
                 on_batch(status, cars, touched, epoch)
         finally:

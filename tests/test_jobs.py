@@ -52,3 +52,15 @@ def test_practice_files_have_titles(spark, small_root):
     sessions = spark.read.text(f"{out}/sessions")
     titles = sessions.where(F.col("value").endswith(" Practice Results"))
     assert titles.count() == sessions.select("race_id", "session").distinct().count()
+
+
+def test_race_files(spark, small_root):
+    from paddock.plans import files
+    out = tempfile.mkdtemp(prefix="paddock-files-") + "/files"
+    lines = files.write_race_files(spark, small_root, out)
+    back = spark.read.text(out)
+    assert back.count() == lines.count()
+    heads = lines.where((F.col("file") == "laps_led") & (F.col("line") == 0)).collect()
+    assert heads and all(r.text == ",driver_name,laps_led" for r in heads)
+    first = lines.where((F.col("file") == "laps_led") & (F.col("line") == 1)).collect()
+    assert all(r.text.startswith("0,") for r in first)

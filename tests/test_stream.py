@@ -79,3 +79,22 @@ def test_ingest_lands_each_usable_document_once(spark, odd_root):
     quarantined = ingest.read_quarantine(spark, out)
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     assert quarantined.select("reason").distinct().count() >= 1
+
+
+def test_json_documents_with_a_corrupt_file(spark, small_root):
+    feeds = read_table(spark, small_root, "race_feeds").limit(20)
+    work = tempfile.mkdtemp(prefix="paddock-json-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    for i, doc in enumerate(feeds.toJSON().collect()):
+        with open(f"{landing}/doc{i:03d}.json", "w") as fh:
+            fh.write(doc)
+    # A made-up truncated document, as a failed download would leave it.
+    with open(f"{landing}/broken.json", "w") as fh:
+        fh.write('{"race_id": 1, "vehicles": [')
+    ingest.ingest(spark, landing, f"{work}/out", fmt="json")
+    q = ingest.read_quarantine(spark, f"{work}/out")
+    assert q.where(F.col("reason") == "unparsable").count() == 1
+    usable = feeds.where(F.col("vehicles").isNotNull() & (F.size("vehicles") > 0)
+                         & ~F.col("flag_state").eqNullSafe(F.lit(9))).distinct()
+    assert ingest.read_snapshots(spark, f"{work}/out").count() == usable.count()
