@@ -184,7 +184,7 @@ def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
         results = wh.read("results").join(seasons, list(SEASON), "left_semi")
         scored = scored_rows(results, wh.read("races"), wh.read("drivers"), t.points_scale, t.series_rules)
         table = SeasonContext(t, scored).points_table
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (table.hint("rebalance", *SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*SEASON).parquet(standings_path))
 
     live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=("settled",),

@@ -115,6 +115,7 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
             built = _outputs(status, cars)
             for name in outputs:
                 (built[name]().withColumn("race_bucket", race_bucket(buckets_n))
+                 .hint("rebalance", "race_bucket")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("race_bucket").parquet(f"{out_root}/{name}"))
             if on_batch is not None:
