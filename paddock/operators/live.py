@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.feed import FLAG_GREEN, laps_led_from_spans
-from paddock.operators.feed import cars, usable, usable_live
+from paddock.operators.feed import cars, doc_key, usable, usable_live
 
 STATUS_COLS = ("series_id", "race_id", "captured_at", "landed_at", "lap_number", "flag_state", "stage_end",
                "laps_in_race")
@@ -47,6 +47,33 @@ def car_rows(feeds: DataFrame) -> DataFrame:
                     laps_led_from_spans(F.col("v.laps_led")).alias("laps_led"))
 
 
+def key_docs(feeds: DataFrame) -> DataFrame:
+    """The documents the table merges read: per race its earliest and latest usable live
+    documents and its latest usable document of any kind, and per driver the earliest usable
+    document listing the driver.
+
+    Every merge picks one document per key (race, track or driver) by capture and landing
+    time, so merging over the key documents of every micro-batch gives the same tables as
+    merging over all documents, while a batch keeps only a few documents per race and driver.
+    Documents sharing a picked key (same race, kind and times) are all kept, so ties resolve
+    as they would over all documents.
+    """
+    ok = usable(feeds)
+    live_docs = ok.where(F.col("feed_type") == 0)
+    doc_id = ["race_id", "feed_type", "captured_at", "landed_at"]
+    ident = F.struct(*[F.col(c) for c in doc_id])
+    picks = [
+        live_docs.groupBy("race_id").agg(F.min_by(ident, doc_key()).alias("_k")),
+        live_docs.groupBy("race_id").agg(F.max_by(ident, doc_key()).alias("_k")),
+        ok.groupBy("race_id").agg(F.max_by(ident, doc_key()).alias("_k")),
+        cars(ok, *doc_id).groupBy(F.col("v.driver.driver_id")).agg(F.min_by(ident, doc_key()).alias("_k")),
+    ]
+    keys = picks[0].select("_k.*")
+    for p in picks[1:]:
+        keys = keys.unionByName(p.select("_k.*"))
+    return ok.join(keys.distinct(), doc_id, "left_semi")
+
+
 def _slice() -> Column:
     return F.floor(F.unix_seconds("captured_at") / F.lit(SLICE_SECONDS)).cast("bigint")
 

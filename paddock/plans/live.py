@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import live as live_ops
+from paddock.operators import live as live_ops, merge
 from paddock.operators.results import SEASON, scored_rows
 from paddock.plans import jobs
 from paddock.plans.context import SeasonContext
@@ -164,23 +164,32 @@ WHERE vehicles IS NOT NULL AND len(vehicles) > 0 AND flag_state IS DISTINCT FROM
 
 
 def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Follow the races as a stream; after each micro-batch store settled stage positions
-    (the official stage feed winning over live capture), the settled finish and laps led
-    into the warehouse results, and rescore the seasons touched. Returns the points
-    tables of those seasons as the stream left them."""
+    """Follow the races as a stream. After each micro-batch: add unseen drivers, upsert the
+    tracks and races of the touched races, seed their new entrants (existing rows get
+    qualifying refreshed), store settled stage positions (the official stage feed winning
+    over live capture), the settled finish and laps led, and rescore the touched seasons.
+    Returns the points tables of those seasons as the stream left them."""
     t = Tables(spark, root)
     base = fresh_path(spark, "live-updates")
     wh = jobs.load_warehouse(spark, root, f"{base}/warehouse")
     standings_path = f"{base}/standings"
 
-    def on_batch(status: DataFrame, cars: DataFrame, touched: DataFrame, epoch: int) -> None:
+    def on_batch(status: DataFrame, cars: DataFrame, docs: DataFrame, touched: DataFrame, epoch: int) -> None:
         settled = live_ops.settled_snapshots(status, live_ops.stage_ends(status))
         corrections = live_ops.stage_corrections(settled, cars)
         finish = live_ops.settled_finish(settled, cars)
-        stored = wh.read("results")
-        seasons = wh.read("races").join(touched, "race_id", "left_semi").select(*SEASON).distinct()
-        rows = stored.join(seasons, list(SEASON), "left_semi")
-        wh.write("results", live_ops.store_settled(rows, corrections, finish))
+        drivers, _ = merge.insert_drivers(wh.read("drivers"), docs)
+        tracks = merge.upsert_tracks(wh.read("tracks"), docs)
+        races = merge.upsert_races(wh.read("races"), docs)
+        seasons = races.join(touched, "race_id", "left_semi").select(*SEASON).distinct()
+        rows = wh.read("results").join(seasons, list(SEASON), "left_semi")
+        # Entrants of races missing from the calendar have no season to be stored under.
+        seeded = merge.seed_results(rows, docs, races).where(F.col("series_id").isNotNull())
+        # Results first: their plan reads the races table, which is replaced next.
+        wh.write("results", live_ops.store_settled(seeded, corrections, finish))
+        wh.write("races", races)
+        wh.write("tracks", tracks)
+        wh.write("drivers", drivers)
         results = wh.read("results").join(seasons, list(SEASON), "left_semi")
         scored = scored_rows(results, wh.read("races"), wh.read("drivers"), t.points_scale, t.series_rules)
         table = SeasonContext(t, scored).points_table

@@ -1,7 +1,8 @@
 """Follow running races as a stream.
 
 Each micro-batch of landed documents is reduced to two narrow logs (document
-status, and car positions) written under its epoch, so a replayed epoch
+status, and car positions), plus the few key documents the table merges need
+when a per-batch hook is given, written under its epoch, so a replayed epoch
 overwrites its own log instead of adding to it. The outputs of every race the
 batch touched are then recomputed from the logs with the batch operators of
 ``paddock.operators.live`` and written with dynamic partition overwrite, one
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock import schemas
 from paddock.operators import live
 from paddock.sources.feeds import stream_feeds
 
@@ -28,6 +30,8 @@ LOG_SCHEMAS = {
         "series_id BIGINT, race_id BIGINT, feed_type INT, captured_at TIMESTAMP, landed_at TIMESTAMP, "
         "lap_number INT, driver_id BIGINT, running_position INT, starting_position INT, laps_led INT, "
         "epoch BIGINT"),
+    # Whole documents, but only those the table merges pick (see ``live.key_docs``).
+    "docs": schemas.ddl("race_feeds") + ", epoch BIGINT",
 }
 
 OUTPUT_SCHEMAS = {
@@ -84,14 +88,14 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
 
     ``outputs`` names the tables to maintain; each is partitioned into
     ``buckets_n`` race buckets, and a batch rewrites the buckets of the races it
-    touched (recomputing every race in them, so a bucket is always whole). ``on_batch(status, cars, touched,
-    epoch)`` runs after them, for work such as storing settled stages and
-    rescoring. With ``available_now`` the stream processes what has landed and
+    touched (recomputing every race in them, so a bucket is always whole). ``on_batch(status, cars, docs,
+    touched, epoch)`` runs after them, for work such as seeding entrants, storing settled stages
+    and rescoring; ``docs`` holds the key documents of the touched races. With ``available_now`` the stream processes what has landed and
     stops; otherwise the running query is returned.
     """
     logs = set().union(*[NEEDS[name] for name in outputs])
     if on_batch is not None:
-        logs |= {"status", "cars"}
+        logs |= {"status", "cars", "docs"}
     for name in outputs:
         empty = spark.createDataFrame([], OUTPUT_SCHEMAS[name] + ", race_bucket INT")
         empty.write.mode("append").partitionBy("race_bucket").parquet(f"{out_root}/{name}")
@@ -99,7 +103,7 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            for name, build in (("status", live.status_rows), ("cars", live.car_rows)):
+            for name, build in (("status", live.status_rows), ("cars", live.car_rows), ("docs", live.key_docs)):
                 if name in logs:
                     build(batch).withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
                         f"{out_root}/_log/{name}/epoch={epoch}")
@@ -119,7 +123,7 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("race_bucket").parquet(f"{out_root}/{name}"))
             if on_batch is not None:
-                on_batch(status, cars, touched, epoch)
+                on_batch(status, cars, log("docs"), touched, epoch)
         finally:
             batch.unpersist()
 

@@ -5,10 +5,13 @@ across a restart from the checkpoint."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators import live as live_ops
-from paddock.sources.tables import read_table
+from paddock.operators import live as live_ops, merge
+from paddock.operators.results import SEASON
+from paddock.plans import live as live_plans
+from paddock.sources.tables import Tables, read_table
 from paddock.streaming import ingest, live
 
 OUTPUTS = ("lap_changes", "stage_transitions", "stage_ends", "settled", "stage_corrections", "lap_history")
@@ -98,3 +101,49 @@ def test_json_documents_with_a_corrupt_file(spark, small_root):
     usable = feeds.where(F.col("vehicles").isNotNull() & (F.size("vehicles") > 0)
                          & ~F.col("flag_state").eqNullSafe(F.lit(9))).distinct()
     assert ingest.read_snapshots(spark, f"{work}/out").count() == usable.count()
+
+
+def _merges(t, docs, results):
+    drivers, rejects = merge.insert_drivers(t.racers, docs)
+    return {"drivers": drivers, "rejects": rejects, "tracks": merge.upsert_tracks(t.circuits, docs),
+            "races": merge.upsert_races(t.race_calendar, docs),
+            "seeded": merge.seed_results(results, docs, t.race_calendar)}
+
+
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+def test_key_documents_of_each_batch_give_the_same_merges(spark, request, folder):
+    t = Tables(spark, request.getfixturevalue(folder))
+    feeds = t.race_feeds
+    cut = feeds.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0]
+    early = feeds.where(F.unix_micros("landed_at") <= cut)
+    late = feeds.where(F.unix_micros("landed_at") > cut)
+    keyed = live_ops.key_docs(early).unionByName(live_ops.key_docs(late))
+    assert keyed.count() < feeds.count()
+    want = _merges(t, feeds, t.race_results)
+    got = _merges(t, keyed, t.race_results)
+    for name, df in want.items():
+        assert _rows(got[name], df.columns) == _rows(df, df.columns), name
+
+
+def test_live_updates_seed_a_race_without_stored_rows(spark, small_root):
+    t = Tables(spark, small_root)
+    usable_races = live_ops.status_rows(t.race_feeds).select("race_id").distinct()
+    race_id, number = (t.race_results.join(usable_races, "race_id", "left_semi")
+                       .join(t.race_calendar.where("race_number >= 1"), "race_id")
+                       .agg(F.min_by(F.struct("race_id", "race_number"), "race_id")).first()[0])
+    root = tempfile.mkdtemp(prefix="paddock-root-")
+    for f in os.listdir(small_root):
+        if f.endswith(".parquet") and f != "race_results.parquet":
+            os.symlink(f"{small_root}/{f}", f"{root}/{f}")
+    rest = t.race_results.where(F.col("race_id") != race_id)
+    rest.write.parquet(f"{root}/race_results.parquet")
+    table = live_plans.live_race_updates(spark, root)
+    season = t.race_calendar.where(F.col("race_id") == race_id).select(*SEASON)
+    entrants = (merge.seed_results(rest, t.race_feeds, t.race_calendar)
+                .where((F.col("race_id") == race_id) & F.col("ineligible").isNull())
+                .join(t.racers, "driver_id", "left_semi").select("driver_id"))
+    assert entrants.count() > 0
+    # Each entrant's points cell for the race exists, so the race was seeded and scored.
+    shown = (table.join(season, list(SEASON), "left_semi")
+             .where(F.map_contains_key("race_points", F.lit(number))).select("driver_id"))
+    assert entrants.join(shown, "driver_id", "left_anti").count() == 0
