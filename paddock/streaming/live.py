@@ -2,8 +2,9 @@
 
 Each micro-batch of landed documents is reduced to two narrow logs (document
 status, and car positions), plus the few key documents the table merges need
-when a per-batch hook is given, written under its epoch, so a replayed epoch
-overwrites its own log instead of adding to it. The outputs of every race the
+when a per-batch hook is given, written under its epoch and split by race bucket,
+so a replayed epoch overwrites its own log instead of adding to it and a batch
+reads back only the buckets of the races it touched. The outputs of every race the
 batch touched are then recomputed from the logs with the batch operators of
 ``paddock.operators.live`` and written with dynamic partition overwrite, one
 partition per race bucket. A late document therefore rewrites only its race's
@@ -65,8 +66,12 @@ def _outputs(status: DataFrame, cars: DataFrame) -> dict[str, Callable[[], DataF
     }
 
 
-def read_log(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMAS[name]).parquet(f"{out_root}/_log/{name}").drop("epoch")
+def read_log(spark: SparkSession, out_root: str, name: str, buckets: list[int] | None = None) -> DataFrame:
+    """A log of every epoch; with ``buckets``, only those race buckets' folders are read."""
+    rows = spark.read.schema(LOG_SCHEMAS[name] + ", race_bucket INT").parquet(f"{out_root}/_log/{name}")
+    if buckets is not None:
+        rows = rows.where(F.col("race_bucket").isin(buckets))
+    return rows.drop("epoch", "race_bucket")
 
 
 def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
@@ -105,14 +110,17 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
         try:
             for name, build in (("status", live.status_rows), ("cars", live.car_rows), ("docs", live.key_docs)):
                 if name in logs:
-                    build(batch).withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
-                        f"{out_root}/_log/{name}/epoch={epoch}")
+                    (build(batch).withColumns({"epoch": F.lit(epoch).cast("bigint"),
+                                               "race_bucket": race_bucket(buckets_n)})
+                     .hint("rebalance", "race_bucket")
+                     .write.mode("overwrite").partitionBy("race_bucket")
+                     .parquet(f"{out_root}/_log/{name}/epoch={epoch}"))
             touched = batch.select("race_id").distinct()
-            buckets = touched.select(race_bucket(buckets_n).alias("_b")).distinct()
+            # At most ``buckets_n`` small integers: the folders this batch must read back.
+            buckets = [r[0] for r in touched.select(race_bucket(buckets_n)).distinct().collect()]
 
             def log(name: str):
-                rows = read_log(spark, out_root, name)
-                return rows.join(buckets, race_bucket(buckets_n, rows["race_id"]) == buckets["_b"], "left_semi")
+                return read_log(spark, out_root, name, buckets)
 
             status = log("status").distinct() if "status" in logs else None
             cars = log("cars") if "cars" in logs else None

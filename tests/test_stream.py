@@ -147,3 +147,15 @@ def test_live_updates_seed_a_race_without_stored_rows(spark, small_root):
     shown = (table.join(season, list(SEASON), "left_semi")
              .where(F.map_contains_key("race_points", F.lit(number))).select("driver_id"))
     assert entrants.join(shown, "driver_id", "left_anti").count() == 0
+
+
+def test_log_reads_prune_to_the_touched_buckets(spark, small_root):
+    out = tempfile.mkdtemp(prefix="paddock-stream-") + "/out"
+    live.follow_races(spark, f"{small_root}/race_feeds.parquet", out, outputs=("lap_changes",))
+    whole = live.read_log(spark, out, "status")
+    some = live.read_log(spark, out, "status", [0, 1])
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "race_bucket" in plan
+    got = {r[0] for r in some.select("race_id").distinct().collect()}
+    want = {r[0] for r in whole.where(live.race_bucket(64).isin(0, 1)).select("race_id").distinct().collect()}
+    assert got == want
