@@ -12,7 +12,7 @@ import tempfile
 
 import pytest
 
-from paddock.plans import playoffs
+from paddock.plans import field, playoffs
 from paddock.schemas import ddl
 
 SERIES = 1
@@ -22,7 +22,7 @@ FINISH = [40, 35, 34, 33, 32, 31, 30, 29]
 NAMES = {1: "Ann", 2: "Bob", 3: "Cat", 4: "Dan", 5: "Eve", 6: "Fay", 7: "Gus"}
 # year -> (races with results, whether the last of them is finished)
 SEASONS = {2030: (9, True), 2031: (9, False), 2032: (8, True), 2033: (5, True), 2034: (4, True),
-           2035: (5, False)}
+           2035: (5, False), 2036: (2, True), 2037: (1, True)}
 
 
 def _season_rows(year, n, last_done):
@@ -71,8 +71,8 @@ def _at(scale, pos):
     return scale[pos - 1] if pos is not None and 1 <= pos <= len(scale) else 0
 
 
-def _expected(year):
-    """Rounds, finalists and table totals of one season at its current race, by the rules."""
+def _facts(year):
+    """Season facts by the rules: rows, N, standings, the field, the bonus and earned playoff points."""
     n_races, last_done = SEASONS[year]
     rows = list({(r["race_id"], r["driver_id"]): r for r in _season_rows(year, n_races, last_done)}.values())
     for r in rows:
@@ -101,10 +101,20 @@ def _expected(year):
     winners = winners[:FIELD]
     field = winners + [d for d in cands if d not in winners][:FIELD - len(winners)]
     started = N > R or (N == R and finished[R])
-    if not started:
-        return [], [], {}
-    bonus = {d: (BONUS[i] if i < len(BONUS) else 0) for i, d in enumerate(standings(R))}
+    bonus = {d: (BONUS[i] if i < len(BONUS) else 0) for i, d in enumerate(standings(R))} if started else {}
     earned = lambda d, x: sum(pp(r) for r in elig if r["driver_id"] == d and 1 <= r["n"] <= x)
+    return {"rows": rows, "elig": elig, "N": N, "M": M, "finished": finished, "standings": standings,
+            "pts": pts, "race_pts": race_pts, "field": field, "cands": cands, "winners": winners,
+            "started": started, "bonus": bonus, "earned": earned}
+
+
+def _expected(year):
+    """Rounds, finalists and table totals of one season at its current race, by the rules."""
+    f = _facts(year)
+    rows, N, finished, field, bonus, earned = f["rows"], f["N"], f["finished"], f["field"], f["bonus"], f["earned"]
+    race_pts = f["race_pts"]
+    if not f["started"]:
+        return [], [], {}
     L = len(LADDER)
     c = max(1, math.ceil((N - R) / 3))
     c = L if c > L - 1 else c
@@ -177,3 +187,58 @@ def test_table_totals_match_the_rules(spark, season_root):
     got = playoffs.playoff_standings(spark, season_root).select("year", "driver_id", "total").collect()
     want = {(y, d): t for y in SEASONS for d, t in _expected(y)[2].items()}
     assert {(r[0], r[1]): r[2] for r in got} == want
+
+
+def _total(f, d, m):
+    return sum(f["pts"](r) for r in f["elig"] if r["driver_id"] == d and r["n"] <= m)
+
+
+def _expected_margins(year):
+    """Margin to the playoff cut of every driver in the current standings ('-' once N > R or for winners)."""
+    f = _facts(year)
+    N, M, field, winners = f["N"], f["M"], f["field"], f["winners"]
+    at_m = f["standings"](M)
+    on_points = [d for d in field if d not in winners]
+    last_in = max(on_points, key=at_m.index) if on_points else None
+    outside = [d for d in f["cands"] if d not in field]
+    first_out = outside[0] if outside else None
+    out = []
+    for i, d in enumerate(f["standings"](N)):
+        via = "win" if d in winners else "points" if d in field else None
+        total = _total(f, d, N)
+        if N > R or via == "win":
+            margin = None
+        elif via == "points":
+            margin = None if first_out is None else total - _total(f, first_out, M)
+        else:
+            margin = None if last_in is None else total - _total(f, last_in, M)
+        text = "-" if (N > R or via == "win") else (None if margin is None else str(margin))
+        out.append((year, d, i + 1, d in field, via, margin, text))
+    return out
+
+
+def _expected_playoff_points(year):
+    """Playoff points (earned plus the bonus once the regular season is over), positive totals, ranked."""
+    f = _facts(year)
+    N = f["N"]
+    ordinal = {d: i + 1 for i, d in enumerate(f["standings"](N))}
+    drivers = {r["driver_id"] for r in f["elig"] if 1 <= r["n"] <= N} | set(f["bonus"])
+    tot = {d: f["earned"](d, N) + f["bonus"].get(d, 0) for d in drivers}
+    kept = sorted((d for d in drivers if tot[d] > 0),
+                  key=lambda d: (-tot[d], ordinal.get(d, math.inf), NAMES[d], d))
+    return [(year, d, tot[d], ordinal.get(d), i + 1) for i, d in enumerate(kept)]
+
+
+def test_cutoff_margins_match_the_rules(spark, season_root):
+    got = field.cutoff_margin(spark, season_root).select(
+        "year", "driver_id", "ordinal", "in_field", "via", "margin", "margin_text")
+    want = [row for y in SEASONS for row in _expected_margins(y)]
+    assert any(r[5] is not None for r in want) and any(r[5] is not None and r[5] < 0 for r in want)
+    assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
+
+
+def test_playoff_points_rank_matches_the_rules(spark, season_root):
+    got = field.playoff_points_rank(spark, season_root).select(
+        "year", "driver_id", "total", "points_ordinal", "ordinal")
+    want = [row for y in SEASONS for row in _expected_playoff_points(y)]
+    assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
