@@ -9,7 +9,7 @@ runs over seasons or races.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.results import SEASON, is_eligible
@@ -60,20 +60,33 @@ def in_views(per_race: DataFrame, views: DataFrame) -> DataFrame:
     return per_race.join(views, list(SEASON)).where(F.col("race_number") <= F.col("as_of"))
 
 
-def standings(scored: DataFrame, views: DataFrame) -> DataFrame:
+def _countback(race_number: str = "race_number", finishes: str = "finishes") -> Column:
+    return F.sort_array(F.flatten(F.collect_list(F.when(F.col(race_number) >= 1, F.col(finishes)))))
+
+
+def standings(scored: DataFrame, views: DataFrame, countback_scope: str = "view") -> DataFrame:
     """Ranked standings of each view.
 
     Drivers are those with an eligible row in races 0..as_of; total sums their
     eligible points. Order: total descending, then the countback (ascending
     lists of finishes in races 1..as_of compared element by element, lower
     first, a prefix winning), then driver name and id. ordinal is 1, 2, 3 ...
+
+    ``countback_scope="season"`` compares the finishes of the whole season in
+    every view instead, so races after a view can reorder its ties; at a
+    season's current race both scopes agree.
     """
-    rows = in_views(driver_races(scored), views)
-    agg = rows.groupBy(*VIEW, "driver_id", "driver_name").agg(
-        F.max("eligible").alias("_in"),
-        F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("total"),
-        F.sort_array(F.flatten(F.collect_list(
-            F.when(F.col("race_number") >= 1, F.col("finishes"))))).alias("countback"))
+    if countback_scope not in ("view", "season"):
+        raise ValueError(f"countback_scope must be 'view' or 'season', not {countback_scope!r}")
+    per_race = driver_races(scored)
+    rows = in_views(per_race, views)
+    aggs = [F.max("eligible").alias("_in"), F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("total")]
+    if countback_scope == "view":
+        aggs.append(_countback().alias("countback"))
+    agg = rows.groupBy(*VIEW, "driver_id", "driver_name").agg(*aggs)
+    if countback_scope == "season":
+        whole = per_race.groupBy(*SEASON, "driver_id").agg(_countback().alias("countback"))
+        agg = agg.join(whole, [*SEASON, "driver_id"], "left")
     ranked = agg.where(F.col("_in")).drop("_in")
     return ranked.withColumn("ordinal", F.row_number().over(
         Window.partitionBy(*VIEW).orderBy(F.desc("total"), F.asc("countback"), F.asc("driver_name"),

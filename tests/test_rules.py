@@ -92,6 +92,23 @@ def test_countback_order_and_labels(spark):
     assert order == [("Lead", "1"), ("B", "T-2"), ("A", "T-2"), ("D", "T-2"), ("C", "T-2")]
 
 
+def test_countback_scope_of_an_earlier_view(spark):
+    # Tied on points after race 1; B finished better there, A wins race 2 for no points.
+    rows = [(1, 2000, 1, "A", 1, None, 30, 3), (1, 2000, 2, "B", 1, None, 30, 2),
+            (1, 2000, 1, "A", 2, None, 0, 1), (1, 2000, 2, "B", 2, None, 0, 4)]
+    scored = _scored_rows(spark, rows)
+    first = st.every_view(scored).where("as_of = 1")
+
+    def order(views, scope):
+        out = st.standings(scored, views, countback_scope=scope)
+        return [r.driver_name for r in out.orderBy("ordinal").collect()]
+
+    assert order(first, "view") == ["B", "A"]
+    assert order(first, "season") == ["A", "B"]
+    now = st.current_views(scored)
+    assert order(now, "view") == order(now, "season") == ["A", "B"]
+
+
 def test_movement_with_newcomer(spark):
     prev = spark.createDataFrame([(1, 2000, "A", 1), (1, 2000, "B", 2), (1, 2000, "C", 3)],
                                  "series_id bigint, year int, who string, ordinal int")
