@@ -1,4 +1,5 @@
-"""Playoff rounds, resets and the finale against a plain-Python reading of the rules.
+"""The points table, cutoff margins, playoff points, playoff rounds, resets and the finale
+against a plain-Python reading of the rules.
 
 The test builds small seasons (made-up drivers and results) that stop at every phase: a round
 open, a round just ended, the last three-race round ended, the finale running and the finale
@@ -12,7 +13,7 @@ import tempfile
 
 import pytest
 
-from paddock.plans import field, playoffs
+from paddock.plans import field, playoffs, reports
 from paddock.schemas import ddl
 
 SERIES = 1
@@ -242,3 +243,37 @@ def test_playoff_points_rank_matches_the_rules(spark, season_root):
         "year", "driver_id", "total", "points_ordinal", "ordinal")
     want = [row for y in SEASONS for row in _expected_playoff_points(y)]
     assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
+
+
+def _expected_points_table(year):
+    """The points table at the current race: order, tie labels, movement, gap to the leader, cells."""
+    f = _facts(year)
+    N = f["N"]
+    cur = f["standings"](N)
+    totals = {d: _total(f, d, N) for d in cur}
+    has_prev = min(r["n"] for r in f["rows"]) <= N - 1
+    prev = {d: i + 1 for i, d in enumerate(f["standings"](N - 1))} if has_prev else {}
+    newcomers = [d for d in cur if d not in prev]
+    margins = {row[1]: row[5] for row in _expected_margins(year)}
+    out = []
+    for i, d in enumerate(cur):
+        tied = [j + 1 for j, x in enumerate(cur) if totals[x] == totals[d]]
+        label = f"T-{min(tied)}" if len(tied) >= 2 else str(i + 1)
+        before = prev.get(d, len(prev) + newcomers.index(d) + 1 if d in newcomers else None)
+        delta = (before - (i + 1)) or None if has_prev else None
+        behind = None if i == 0 else totals[d] - totals[cur[0]]
+        cells = {}
+        for r in f["elig"]:
+            if r["driver_id"] == d:
+                cells[r["n"]] = cells.get(r["n"], 0) + f["pts"](r)
+        out.append((year, N, i + 1, label, delta, d, totals[d], behind, margins[d], tuple(sorted(cells.items()))))
+    return out
+
+
+def test_points_table_matches_the_rules(spark, season_root):
+    got = reports.points_standings(spark, season_root).select(
+        "year", "as_of", "ordinal", "position", "delta", "driver_id", "total", "behind", "cutoff", "race_points")
+    got = [(*r[:9], tuple(sorted(r[9].items()))) for r in got.collect()]
+    want = [row for y in SEASONS for row in _expected_points_table(y)]
+    assert any(r[4] is not None for r in want)
+    assert _sorted(got) == _sorted(want)
