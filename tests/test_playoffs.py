@@ -218,16 +218,38 @@ def _expected_margins(year):
     return out
 
 
+def _playoff_points_at(f, m):
+    """Playoff points after race m (earned plus the bonus once the regular season is over there),
+    positive totals only, ranked by total, then points position, name and id."""
+    ordinal = {d: i + 1 for i, d in enumerate(f["standings"](m))}
+    over = m > R or (m == R and f["finished"].get(R, False))
+    bonus = f["bonus"] if over else {}
+    drivers = {r["driver_id"] for r in f["elig"] if 1 <= r["n"] <= m} | set(bonus)
+    tot = {d: f["earned"](d, m) + bonus.get(d, 0) for d in drivers}
+    kept = sorted((d for d in drivers if tot[d] > 0),
+                  key=lambda d: (-tot[d], ordinal.get(d, math.inf), NAMES[d], d))
+    return [(d, tot[d], ordinal.get(d), i + 1) for i, d in enumerate(kept)]
+
+
 def _expected_playoff_points(year):
-    """Playoff points (earned plus the bonus once the regular season is over), positive totals, ranked."""
+    return [(year, *row) for row in _playoff_points_at(_facts(year), _facts(year)["N"])]
+
+
+def _expected_playoff_points_delta(year):
+    """Places gained in the playoff-points table since the race before; 'New' for new scorers."""
     f = _facts(year)
     N = f["N"]
-    ordinal = {d: i + 1 for i, d in enumerate(f["standings"](N))}
-    drivers = {r["driver_id"] for r in f["elig"] if 1 <= r["n"] <= N} | set(f["bonus"])
-    tot = {d: f["earned"](d, N) + f["bonus"].get(d, 0) for d in drivers}
-    kept = sorted((d for d in drivers if tot[d] > 0),
-                  key=lambda d: (-tot[d], ordinal.get(d, math.inf), NAMES[d], d))
-    return [(year, d, tot[d], ordinal.get(d), i + 1) for i, d in enumerate(kept)]
+    cur = [row[0] for row in _playoff_points_at(f, N)]
+    has_prev = min(r["n"] for r in f["rows"]) <= N - 1
+    prev = {row[0]: row[3] for row in _playoff_points_at(f, N - 1)}
+    newcomers = [d for d in cur if d not in prev]
+    out = []
+    for i, d in enumerate(cur):
+        before = prev[d] if d in prev else len(prev) + newcomers.index(d) + 1
+        delta = (before - (i + 1)) or None if has_prev else None
+        new = f["earned"](d, N) > 0 and f["earned"](d, N - 1) == 0
+        out.append((year, d, delta, "New" if new else (None if delta is None else str(delta))))
+    return out
 
 
 def test_cutoff_margins_match_the_rules(spark, season_root):
@@ -277,3 +299,10 @@ def test_points_table_matches_the_rules(spark, season_root):
     want = [row for y in SEASONS for row in _expected_points_table(y)]
     assert any(r[4] is not None for r in want)
     assert _sorted(got) == _sorted(want)
+
+
+def test_playoff_points_delta_matches_the_rules(spark, season_root):
+    got = field.playoff_points_delta(spark, season_root).select("year", "driver_id", "delta", "delta_text")
+    want = [row for y in SEASONS for row in _expected_playoff_points_delta(y)]
+    assert any(r[3] == "New" for r in want) and any(r[2] is not None for r in want)
+    assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
