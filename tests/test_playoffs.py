@@ -115,7 +115,7 @@ def _expected(year):
     rows, N, finished, field, bonus, earned = f["rows"], f["N"], f["finished"], f["field"], f["bonus"], f["earned"]
     race_pts = f["race_pts"]
     if not f["started"]:
-        return [], [], {}
+        return [], [], {}, []
     L = len(LADDER)
     c = max(1, math.ceil((N - R) / 3))
     c = L if c > L - 1 else c
@@ -139,10 +139,12 @@ def _expected(year):
         for i, d in enumerate(order):
             rounds.append((year, r, d, 1000 * (r + 1), fig[d]["points"], fig[d]["seed"], fig[d]["total"],
                            fig[d]["win"], i + 1, d in nxt))
-            last[d] = (r, fig[d]["total"])
+            last[d] = (r, fig[d]["total"], i + 1, fig[d]["win"])
         prev_rank = {d: i + 1 for i, d in enumerate(order)}
         alive = nxt
-    totals = {d: t for d, (_, t) in last.items()}
+    totals = {d: t for d, (_, t, _, _) in last.items()}
+    stage = {d: lr for d, (lr, _, _, _) in last.items()}
+    finish_key, special = {}, set()
     final = []
     if c == L:
         fr = R + 3 * (L - 1) + 1
@@ -158,10 +160,35 @@ def _expected(year):
         for i, d in enumerate(order):
             final.append((year, d, fig[d][1], fig[d][2], fig[d][0], i + 1, done and i == 0))
             totals[d] = fig[d][0]
+            stage[d], finish_key[d] = L, (fig[d][1] if done else None)
+            special.add(d)
     elif ended:
         for d in alive:
             totals[d] = FINAL_BASE if c == L - 1 else 1000 * (c + 2) + bonus.get(d, 0) + earned(d, R + 3 * c)
-    return rounds, final, totals
+            stage[d] = c + 1
+            special.add(d)
+    # The table: later stages first, then (finalists and survivors of a reset) total, the finale's
+    # finish, the rank in the driver's last round, name and id.
+    inf = math.inf
+    order = sorted(field, key=lambda d: (-stage[d], -totals[d] if d in special else inf,
+                                         finish_key.get(d) or inf, last[d][2], NAMES[d], d))
+    ordinal = {d: i + 1 for i, d in enumerate(order)}
+    at = {i + 1: totals[d] for i, d in enumerate(order)}
+    open_round = c < L and not ended
+    line = c if open_round else (c + 1 if ended and c < L - 1 else None)
+    table = []
+    for d in order:
+        k = ordinal[d]
+        win = last[d][0] == min(c, L - 1) and last[d][3]
+        dash = (line is None and k <= LADDER[L - 1]) or (open_round and win)
+        margin = None
+        if line is not None:
+            adv, size = LADDER[line], LADDER[line - 1]
+            ref = at.get(adv + 1) if k <= adv else at.get(adv) if k <= size else None
+            margin = None if ref is None else totals[d] - ref
+        cutoff = None if dash else margin
+        table.append((year, d, k, totals[d], cutoff, "-" if dash else None if cutoff is None else str(cutoff)))
+    return rounds, final, totals, table
 
 
 def _sorted(rows):
@@ -306,3 +333,11 @@ def test_playoff_points_delta_matches_the_rules(spark, season_root):
     want = [row for y in SEASONS for row in _expected_playoff_points_delta(y)]
     assert any(r[3] == "New" for r in want) and any(r[2] is not None for r in want)
     assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
+
+
+def test_table_order_and_cutoff_match_the_rules(spark, season_root):
+    got = playoffs.playoff_cutoff(spark, season_root).select(
+        "year", "driver_id", "ordinal", "total", "cutoff", "cutoff_text")
+    want = [row for y in SEASONS for row in _expected(y)[3]]
+    assert any(r[5] == "-" for r in want) and any(r[4] is not None and r[4] < 0 for r in want)
+    assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
