@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from paddock.plans import jobs, practice, reports
+from paddock.plans import field, jobs, playoffs, practice, reports
 from paddock.sources.tables import read_table
 
 
@@ -64,3 +64,21 @@ def test_race_files(spark, small_root):
     assert heads and all(r.text == ",driver_name,laps_led" for r in heads)
     first = lines.where((F.col("file") == "laps_led") & (F.col("line") == 1)).collect()
     assert all(r.text.startswith("0,") for r in first)
+
+
+def test_season_report_agrees_with_the_tables(spark, small_root):
+    report = reports.season_report(spark, small_root)
+
+    def part(name):
+        rows = report.where(F.col("report") == name).select("series_id", "year", "entity_id", "ordinal", "total")
+        return _table_rows(rows)
+
+    points = reports.points_standings(spark, small_root).select(
+        "series_id", "year", "driver_id", "ordinal", "total")
+    assert part("points") == _table_rows(points)
+    pp = field.playoff_points_standings(spark, small_root).select(
+        "series_id", "year", "driver_id", "ordinal", "total")
+    assert part("playoff_points") == _table_rows(pp)
+    table = playoffs.playoff_standings(spark, small_root).select(
+        "series_id", "year", "driver_id", "ordinal", "total")
+    assert part("playoffs") == _table_rows(table)
