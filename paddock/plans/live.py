@@ -105,6 +105,48 @@ def stage_corrections(spark: SparkSession, root: str) -> DataFrame:
     return _follow(spark, root, "stage_corrections")
 
 
+STAGE_CORRECTIONS_SQL = _ENDS + """,
+due AS (SELECT race_id, stage_end_lap, stage_end_lap >= x.laps_in_race AS is_finish,
+               x.captured_at + CASE WHEN stage_end_lap >= x.laps_in_race
+                 THEN INTERVAL 60 SECOND ELSE INTERVAL 15 SECOND END AS due FROM ends),
+settled AS (
+  SELECT d.race_id, d.stage_end_lap, d.is_finish, arg_min({'c': o.captured_at, 'l': o.landed_at}, o.k) AS doc
+  FROM due d JOIN o ON o.race_id = d.race_id AND o.captured_at >= d.due
+  GROUP BY ALL
+),
+numbered AS (
+  SELECT race_id, doc, row_number() OVER (PARTITION BY race_id, is_finish ORDER BY stage_end_lap) AS stage
+  FROM settled WHERE is_finish IS DISTINCT FROM true
+),
+car AS (
+  SELECT race_id, feed_type, captured_at, landed_at, v.driver.driver_id AS driver_id, v.running_position AS pos
+  FROM (SELECT race_id, feed_type, captured_at, landed_at, unnest(vehicles) AS v FROM race_feeds
+        WHERE vehicles IS NOT NULL AND len(vehicles) > 0 AND flag_state IS DISTINCT FROM 9)
+),
+live AS (
+  SELECT c.race_id, n.stage, c.driver_id, min(c.pos) AS live_position
+  FROM car c JOIN numbered n ON n.race_id = c.race_id AND c.captured_at = n.doc.c AND c.landed_at = n.doc.l
+  WHERE c.feed_type = 0 AND n.stage BETWEEN 1 AND 3
+  GROUP BY ALL
+),
+latest AS (SELECT race_id, feed_type, max((captured_at, landed_at)) AS k FROM car
+           WHERE feed_type IN (1, 2, 3) GROUP BY ALL),
+official AS (
+  SELECT c.race_id, c.feed_type AS stage, c.driver_id, max(c.pos) AS official_position
+  FROM car c JOIN latest t ON t.race_id = c.race_id AND t.feed_type = c.feed_type
+    AND (c.captured_at, c.landed_at) = t.k
+  GROUP BY ALL
+)
+SELECT coalesce(l.race_id, f.race_id) AS race_id, CAST(coalesce(l.stage, f.stage) AS INTEGER) AS stage,
+       coalesce(l.driver_id, f.driver_id) AS driver_id, l.live_position, f.official_position,
+       coalesce(f.official_position, l.live_position) AS position,
+       CASE WHEN f.official_position IS NOT NULL THEN 'stage feed' ELSE 'live' END AS source,
+       (f.official_position IS NOT NULL AND l.live_position IS NOT NULL
+        AND f.official_position <> l.live_position) AS corrected
+FROM live l FULL JOIN official f ON f.race_id = l.race_id AND f.stage = l.stage AND f.driver_id = l.driver_id
+"""
+
+
 def live_lap_chart(spark: SparkSession, root: str) -> DataFrame:
     """Each race's lap-by-lap position history kept from the live stream, seeded from the grid."""
     return _follow(spark, root, "lap_history")
