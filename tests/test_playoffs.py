@@ -72,12 +72,16 @@ def _at(scale, pos):
     return scale[pos - 1] if pos is not None and 1 <= pos <= len(scale) else 0
 
 
-def _facts(year):
-    """Season facts by the rules: rows, N, standings, the field, the bonus and earned playoff points."""
+def _facts(year, upto=None):
+    """Season facts by the rules: rows, N, standings, the field, the bonus and earned playoff points.
+
+    With ``upto`` the season is seen after that race (rows of later races left out).
+    """
     n_races, last_done = SEASONS[year]
     rows = list({(r["race_id"], r["driver_id"]): r for r in _season_rows(year, n_races, last_done)}.values())
     for r in rows:
         r["n"] = r["race_id"] % 100
+    rows = [r for r in rows if upto is None or r["n"] <= upto]
     N = max(r["n"] for r in rows)
     finished = {k: any((r["finish"] or 0) > 0 for r in rows if r["n"] == k) for k in range(1, N + 1)}
     elig = [r for r in rows if r["ineligible"] is None]
@@ -109,9 +113,9 @@ def _facts(year):
             "started": started, "bonus": bonus, "earned": earned}
 
 
-def _expected(year):
-    """Rounds, finalists and table totals of one season at its current race, by the rules."""
-    f = _facts(year)
+def _expected(year, upto=None):
+    """Rounds, finalists, table totals and the table of one season at its current race, by the rules."""
+    f = _facts(year, upto)
     rows, N, finished, field, bonus, earned = f["rows"], f["N"], f["finished"], f["field"], f["bonus"], f["earned"]
     race_pts = f["race_pts"]
     if not f["started"]:
@@ -341,3 +345,24 @@ def test_table_order_and_cutoff_match_the_rules(spark, season_root):
     want = [row for y in SEASONS for row in _expected(y)[3]]
     assert any(r[5] == "-" for r in want) and any(r[4] is not None and r[4] < 0 for r in want)
     assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
+
+
+def _expected_playoff_delta(year):
+    """Places gained in the playoff table since the race before (newcomers behind the old table)."""
+    n = SEASONS[year][0]
+    cur = [(row[1], row[2]) for row in _expected(year)[3]]
+    has_prev = n >= 2
+    prev = {row[1]: row[2] for row in (_expected(year, n - 1)[3] if n >= 2 else [])}
+    newcomers = [d for d, _ in cur if d not in prev]
+    out = []
+    for d, k in cur:
+        before = prev[d] if d in prev else len(prev) + newcomers.index(d) + 1
+        out.append((year, d, (before - k) or None if has_prev else None))
+    return out
+
+
+def test_playoff_delta_matches_the_rules(spark, season_root):
+    got = playoffs.playoff_delta(spark, season_root).select("year", "driver_id", "delta")
+    want = [row for y in SEASONS for row in _expected_playoff_delta(y)]
+    assert any(r[2] is not None for r in want)
+    assert _sorted(tuple(r) for r in got.collect()) == _sorted(want)
