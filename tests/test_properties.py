@@ -1,5 +1,6 @@
-"""Properties of the standings: ordinals run 1..n in every view, results do not depend on how the
-stored rows are ordered or split into files, and later races never change an earlier view."""
+"""Properties: standings ordinals run 1..n in every view, results do not depend on how the stored
+rows are ordered or split into files, later races never change an earlier view, and every keyed
+merge applied twice changes nothing."""
 
 import os
 import tempfile
@@ -7,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators import merge
 from paddock.plans import reports, scoring
-from paddock.sources.tables import read_table
+from paddock.sources.tables import Tables, read_table
 
 SEASON = ["series_id", "year"]
 
@@ -67,3 +69,22 @@ def test_later_races_do_not_change_an_earlier_view(spark, request, folder):
     cols = [*SEASON, "driver_id", "total", "ordinal"]
     assert early.count() > 0
     assert _bag(history.select(*cols)) == _bag(early.select(*cols))
+
+
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+def test_merges_applied_twice_change_nothing(spark, request, folder):
+    t = Tables(spark, request.getfixturevalue(folder))
+    feeds = t.race_feeds
+    steps = {
+        "drivers": (t.racers, lambda x: merge.insert_drivers(x, feeds)[0]),
+        "tracks": (t.circuits, lambda x: merge.upsert_tracks(x, feeds)),
+        "races": (t.race_calendar, lambda x: merge.upsert_races(x, feeds)),
+        "seeded": (t.race_results, lambda x: merge.seed_results(x, feeds, t.race_calendar)),
+        "stages": (t.race_results, lambda x: merge.apply_stage_positions(x, feeds)),
+        "laps_led": (t.race_results, lambda x: merge.replace_laps_led(x, feeds)),
+        "penalties": (t.race_results, lambda x: merge.apply_penalties(x, t.racers, t.penalty_notices)[0]),
+    }
+    for name, (table, step) in steps.items():
+        once = step(table)
+        twice = step(once).select(*once.columns)
+        assert _bag(twice) == _bag(once), name
