@@ -2,11 +2,12 @@
 
 import pytest
 
-from paddock.plans import feeds, field, maintenance, scoring
+from paddock.plans import feeds, field, live, maintenance, practice, reports, scoring
 
 QUERIES = [feeds.leaderboard, feeds.running_order, scoring.countback_rank, scoring.standings_history,
            scoring.driver_stats, scoring.manufacturer_delta, field.playoff_field, maintenance.backfill_races,
-           maintenance.seed_results]
+           maintenance.seed_results, feeds.qualifying_order, practice.practice_session_report, live.lap_chart,
+           maintenance.upsert_tracks, maintenance.apply_penalties, reports.points_standings]
 
 
 @pytest.mark.parametrize("fn", QUERIES, ids=lambda f: f.__name__)
