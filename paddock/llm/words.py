@@ -45,6 +45,7 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     first: np.ndarray
+    offset: np.ndarray  # where each document begins in data
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and document of every run of ``size`` words inside one document."""
@@ -84,7 +85,8 @@ def _words(rows: range, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarr
     begins[offsets[:-1][full]] = inside[offsets[:-1][full]]
     ends[offsets[1:][full] - 1] = inside[offsets[1:][full] - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(rows, padded[:len(data)], start, end, span_hashes(padded, start, end), np.searchsorted(start, offsets))
+    return Words(rows, padded[:len(data)], start, end, span_hashes(padded, start, end), np.searchsorted(start, offsets),
+                 offsets)
 
 
 def span_hashes(padded: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
