@@ -63,8 +63,8 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def fit(cls, rows: list, penalty: float = 1.0, least: int = 3, epochs: int = 12, rate: float = 0.5, batch: int = 64,
-            sparsity: float = 3e-3, seed: int = 7) -> ToxicityModel:
+    def fit(cls, rows: list, penalty: float = 1.0, least: int = 3, epochs: int = 40, rate: float = 0.1, batch: int = 512,
+            sparsity: float = 2e-3, seed: int = 7) -> ToxicityModel:
         """Fit on (label, buckets, _); buckets in fewer than ``least`` texts get no weight.
 
         Each step adds ``penalty`` times the squared difference between the score of a text
@@ -72,7 +72,7 @@ class ToxicityModel:
         """
         rnd, swaps = np.random.default_rng(seed), _swaps()
         weight, seen, bias = np.zeros(1 << BITS), np.full(1 << BITS, 1e-6), 0.0
-        common = np.zeros(1 << BITS, np.int32)
+        names, common = list(swaps), np.zeros(1 << BITS, np.int32)
         for _, found, _ in rows:
             common[found] += 1
         rows = [(label, found[common[found] >= least]) for label, found, _ in rows]
@@ -84,20 +84,17 @@ class ToxicityModel:
                 doc = np.repeat(np.arange(len(part)), size)
                 z = np.clip(np.bincount(doc, weight[found], len(part)) + bias, -30, 30)
                 error = 1 / (1 + np.exp(-z)) - np.array([label for label, _ in part])
-                slope = error[doc]
-                extra, extra_slope = [], []
-                for name in set(swaps) & set(found.tolist()):
-                    own, other = swaps[name][rnd.integers(len(swaps[name]))]
-                    gap = weight[own].sum() - weight[other].sum()
-                    n = int((found == name).sum())
-                    extra += [own, other]
-                    extra_slope += [np.full(len(own), 2 * penalty * n * gap), np.full(len(other), -2 * penalty * n * gap)]
-                touched, place = np.unique(np.concatenate([found, *extra]), return_inverse=True)
-                gradient = np.bincount(place, np.concatenate([slope, *extra_slope])) / len(part)
-                seen[touched] += gradient ** 2
-                step = rate / np.sqrt(seen[touched])
-                moved = weight[touched] - step * gradient
-                weight[touched] = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
+                gradient = np.bincount(found, error[doc], len(weight)) / len(part)
+                for name, times in zip(names, np.bincount(found, minlength=len(weight))[names]):
+                    if times:
+                        own, other = swaps[name][rnd.integers(len(swaps[name]))]
+                        gap = 2 * penalty * times / len(part) * (weight[own].sum() - weight[other].sum())
+                        np.add.at(gradient, own, gap)
+                        np.add.at(gradient, other, -gap)
+                seen += gradient ** 2
+                step = rate / np.sqrt(seen)
+                weight -= step * gradient
+                weight = np.sign(weight) * np.maximum(np.abs(weight) - step * sparsity * (gradient != 0), 0)
                 bias -= 0.1 * error.mean()
         return cls(weight.astype(np.float32), bias)
 
@@ -111,8 +108,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-z))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 8000, penalty: float = 1.0) -> ToxicityModel:
-    """Fit on at most about ``most`` documents that ``labels`` covers."""
+def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 6000, penalty: float = 1.0) -> ToxicityModel:
+    """Fit on about ``most`` of the documents that ``labels`` covers."""
     return ToxicityModel.fit(labelled_features(docs, labels, label, _document, most, ALPHANUMERIC, True), penalty)
 
 
