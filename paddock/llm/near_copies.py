@@ -124,13 +124,14 @@ def components(edges: DataFrame) -> DataFrame:
         edges = materialize(small.select("e.*").where("a <> b").distinct())
 
 
-def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of ``docs``.
 
     Two texts link when their sets of ``size``-word runs have at least ``percent`` % in
     common; component_id is the smallest doc_id that links lead to. Words are compared in
     lower case. A text with fewer words is one run. A NULL, empty or blank text links with
-    nothing and keeps its own doc_id; rows that repeat are copies of each other.
+    nothing and keeps its own doc_id; rows that repeat are copies of each other. Lists get a
+    pivot ``rounds`` times before the rest is compared in pairs; that changes the cost alone.
     """
     texts = docs.select("doc_id", "text")
     sets = materialize(texts.mapInArrow(_rows(size, None), f"doc_id {dict(docs.dtypes)['doc_id']}, name bigint, n bigint"))
@@ -148,18 +149,27 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         return materialize(pairs.join(one, "a").join(two, "b").mapInArrow(_compared(size), "a bigint, b bigint, same double"))
 
     least = percent / 100 - 1e-12
-    direct = compare(lists.where("name <> pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b")))
-    links = direct.where(F.col("same") >= least)
-    group = components(links)
-    placed = (lists.join(direct.select(F.col("a").alias("name"), F.col("b").alias("pivot"), "same"), ["name", "pivot"])
-              .join(group.withColumnRenamed("node", "name"), "name", "left")
-              .select("key", "name", "same", F.coalesce("component", "name").alias("component")))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("key")
-    placed = materialize(placed.join(mixed, "key"))
+    compared, group, pivot = None, None, F.col("pivot")
+    for turn in range(rounds):
+        new = compare(lists.withColumn("pivot", pivot).where("name <> pivot").select(
+            F.greatest("name", "pivot").alias("a"), F.least("name", "pivot").alias("b")))
+        compared = new if compared is None else compared.union(new)
+        group = materialize(components(compared.where(F.col("same") >= least).select("a", "b")))
+        # What is left are lists that hold sets of several groups; the next turn compares them with another member.
+        placed = lists.select("key", "name").join(group.withColumnRenamed("node", "name"), "name", "left").withColumn(
+            "component", F.coalesce("component", "name"))
+        mixed = placed.groupBy("key").agg(
+            F.min("component").alias("c"), F.max("component").alias("d"),
+            F.min(F.struct(F.xxhash64("name", F.lit(turn)), "name"))["name"].alias("pivot")).where("c < d").select("key", "pivot")
+        lists, pivot = materialize(placed.join(mixed, "key")), F.col("pivot")
+
+    known = compared.select("a", "b", "same").union(compared.select("b", "a", "same")).toDF("name", "pivot", "same")
+    placed = materialize(lists.join(known.groupBy("name", "pivot").agg(F.max("same").alias("same")), ["name", "pivot"], "left"))
     x, y = placed.alias("x"), placed.alias("y")
-    open_pairs = x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND abs(x.same - y.same) <= {1 - least}"))
-    more = compare(open_pairs.select(F.expr("greatest(x.name, y.name)").alias("a"), F.expr("least(x.name, y.name)").alias("b")))
-    group = components(links.union(more.where(F.col("same") >= least)).select("a", "b"))
+    open_pairs = x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND coalesce(abs(x.same - y.same), 0) <= {1 - least}"))
+    more = compare(open_pairs.select(F.expr("greatest(x.name, y.name)").alias("a"), F.expr("least(x.name, y.name)").alias("b"))
+                   .distinct().join(compared, ["a", "b"], "left_anti"))
+    group = components(compared.union(more).where(F.col("same") >= least).select("a", "b"))
 
     grouped = sets.join(group.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     lowest = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.words import Words, batch_words, run_hashes
+from paddock.session import materialize
 
 #: A perfect difference set: each distance below PERIOD is the difference of exactly one pair.
 PERIOD = 31
@@ -123,8 +124,9 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     hits = anchors.select("anchor", "doc_id").join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list("anchor").alias("hits"))
 
-    windows = (texts.join(hits.join(copies, "doc_id", "left_anti"), "doc_id")
-               .mapInArrow(_window_rows(window), f"found bigint, doc_id {doc_type}"))
+    # Stored, since two branches read it and each would shuffle the texts anew.
+    windows = materialize(texts.join(hits.join(copies, "doc_id", "left_anti"), "doc_id")
+                          .mapInArrow(_window_rows(window), f"found bigint, doc_id {doc_type}"))
     earliest = windows.groupBy("found").agg(F.min("doc_id").alias("lowest"))
     repeated = (windows.join(earliest, "found").where("doc_id > lowest")
                 .groupBy("doc_id").agg(F.collect_list("found").alias("hits")))
