@@ -223,7 +223,8 @@ def settled_finish(settled: DataFrame, car: DataFrame) -> DataFrame:
         fin.select("race_id", F.col("settled_at").alias("captured_at"), F.col("settled_landed_at").alias("landed_at")),
         ["race_id", "captured_at", "landed_at"])
     return c.groupBy("race_id", "driver_id").agg(
-        F.min_by(F.struct("running_position", "laps_led"), "running_position").alias("_f")).select(
+        F.min_by(F.struct("running_position", "laps_led"),
+                 F.struct(F.col("running_position").isNull(), "running_position", "laps_led")).alias("_f")).select(
         "race_id", "driver_id", F.col("_f.running_position").alias("finish"), F.col("_f.laps_led").alias("laps_led"))
 
 

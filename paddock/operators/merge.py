@@ -189,7 +189,8 @@ def backfill_results(feeds: DataFrame) -> DataFrame:
     fin = cars(checkered, "race_id").select(
         "race_id", F.col("v.driver.driver_id").alias("driver_id"),
         F.col("v.running_position").alias("finish"), laps_led_from_spans(F.col("v.laps_led")).alias("laps_led"))
-    fin = fin.groupBy("race_id", "driver_id").agg(F.min_by(F.struct("finish", "laps_led"), "finish").alias("_f"))
+    fin = fin.groupBy("race_id", "driver_id").agg(F.min_by(
+        F.struct("finish", "laps_led"), F.struct(F.col("finish").isNull(), "finish", "laps_led")).alias("_f"))
     fin = fin.select("race_id", "driver_id", "_f.*")
     out = entry.join(stages, ["race_id", "driver_id"], "left").join(fin, ["race_id", "driver_id"], "left")
     return out.select("race_id", "driver_id", "qual", "pole", "stage1", "stage2", "stage3", "finish", "laps_led",
@@ -203,7 +204,10 @@ def merge_results(stored: DataFrame, rebuilt: DataFrame, calendar: DataFrame) ->
     """
     s = distinct_results(stored)
     keep = s.select("race_id", "driver_id", "penalty", "encumbered")
+    # A race whose latest document names no series stays in the season it is stored under.
+    season = s.groupBy("race_id").agg(F.max("series_id").alias("_series_id"), F.max("year").alias("_year"))
     new = (rebuilt.join(keep, ["race_id", "driver_id"], "left")
-           .join(calendar.select("race_id", "series_id", "year"), "race_id", "left"))
+           .join(calendar.select("race_id", "series_id", "year"), "race_id", "left").join(season, "race_id", "left")
+           .withColumns({c: F.coalesce(c, f"_{c}") for c in ("series_id", "year")}))
     untouched = s.join(rebuilt.select("race_id").distinct(), "race_id", "left_anti")
     return untouched.unionByName(new.select(*RESULT_SCHEMA_COLS))

@@ -88,7 +88,8 @@ def export_lines(spark: SparkSession, root: str) -> DataFrame:
     mk = makes.make_standings(per_race, views)
     mk = st.movement(mk, makes.make_standings(per_race, views.withColumn("as_of", F.col("as_of") - 1)),
                      list(SEASON), "manufacturer", views.where(F.col("as_of") >= 2).select(*SEASON))
-    cells = per_race.groupBy(*SEASON, "manufacturer").agg(
+    by_number = per_race.groupBy(*SEASON, "manufacturer", "race_number").agg(F.sum("points").alias("points"))
+    cells = by_number.groupBy(*SEASON, "manufacturer").agg(
         F.map_from_entries(F.collect_list(F.struct("race_number", F.col("points").cast("bigint")))).alias("cells"))
     mk = mk.join(cells.withColumnsRenamed({c: f"_c_{c}" for c in (*SEASON, "manufacturer")}),
                  [mk[c] == F.col(f"_c_{c}") for c in SEASON]

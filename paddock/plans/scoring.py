@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import makes, season, standings as st
-from paddock.operators.results import SEASON, is_eligible, result_rows, scored_rows
+from paddock.operators.results import SEASON, distinct_results, is_eligible, result_rows, scored_rows
 from paddock.session import materialize
 from paddock.sources.tables import Tables
 
@@ -415,7 +415,8 @@ WHERE r.race_number > 0 AND r.laps_led IS NOT NULL
 
 def stage_results(spark: SparkSession, root: str) -> DataFrame:
     """Each race's driver names in the order of every stage code (-1 qual, 1-3 stages, 0 finish)."""
-    return season.stage_results(_rows(Tables(spark, root)))
+    t = Tables(spark, root)
+    return season.stage_results(distinct_results(t.race_results).join(t.racers.select("driver_id", "driver_name"), "driver_id"))
 
 
 STAGE_RESULTS_SQL = """

@@ -73,7 +73,7 @@ def test_ingest_lands_each_usable_document_once(spark, odd_root):
     ingest.ingest(spark, landing, out, max_files=1)
     _land(f"{work}/src", landing, ["part0", "part2", "repeat"])
     ingest.ingest(spark, landing, out, max_files=1)
-    snaps = ingest.read_snapshots(spark, out).drop("fp1", "fp2")
+    snaps = ingest.read_snapshots(spark, out).drop("digest")
     usable = feeds.where(F.col("vehicles").isNotNull() & (F.size("vehicles") > 0)
                          & ~F.col("flag_state").eqNullSafe(F.lit(9))).distinct()
     cols = ["race_id", "feed_type", "captured_at", "landed_at", "lap_number", "flag_state"]
