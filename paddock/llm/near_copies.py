@@ -124,7 +124,7 @@ def components(edges: DataFrame) -> DataFrame:
         edges = materialize(small.select("e.*").where("a <> b").distinct())
 
 
-def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
+def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int = 1) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of ``docs``.
 
     Two texts link when their sets of ``size``-word runs have at least ``percent`` % in
