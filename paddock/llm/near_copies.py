@@ -1,11 +1,12 @@
 """Groups of documents with nearly the same word n-grams: an exact Jaccard similarity join.
 
-The hash space of the n-grams is cut into blocks, one more than two similar sets can
-differ in, so similar sets agree on at least one whole block. An index list holds the sets
-that agree on a block, and every block in which a set stands alone is skipped. Within a
-list, each set is first compared with one pivot. Its further answers follow from that one:
-sets that the pivot links need no comparison, nor do sets whose distances from the pivot
-differ by more than two linked sets' can. Only what is left open is compared in pairs.
+Every set puts its n-grams in one common order, the rarest first. Two similar sets then
+share one of their first few, so an index list per n-gram holds only the sets that have it
+up front, with its position. Lists of one set are skipped, and so are pairs that cannot have
+enough in common behind their positions. Within a list, each set is first compared with
+one pivot. Its further answers follow from that one: sets that the pivot links need no
+comparison, nor do sets whose distances from the pivot differ by more than two linked
+sets' can. Only what is left open is compared in pairs.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from paddock.llm.words import NOT_SPACE, batch_words, mix, run_hashes
 from paddock.session import materialize
 
-WIDTH = 1.5  # ratio of the largest to the smallest set in a size class
-SMALL = 16  # blocks up to which an empty one matters
+CHUNK = 1 << 22  # n-grams looked through at a time for frequent ones
+ROOM = 1 << 21  # frequent n-grams whose frequency every task knows
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -41,53 +42,103 @@ def _name(found: np.ndarray) -> int:
     return int(mix(mix(found).sum(dtype=np.uint64) + np.uint64(len(found))).view(np.int64))
 
 
-def _blocks(found: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a set: one per block, for each size class in which it can have partners."""
-    n, keys = len(found), []
-    if not n:
-        return np.zeros(0, np.uint64)
-    level = int(math.log(n) / math.log(WIDTH) + 1e-9)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
-    for k in (level, level + 1):
-        if k > level and 100 * n < percent * math.ceil(WIDTH ** k - 1e-6):
-            continue
-        largest = math.ceil(WIDTH ** (k + 1) - 1e-6)
-        blocks = 2 * largest * (100 - percent) // (100 + percent) + 1
-        edge = np.searchsorted(found >> np.uint64(32), (np.arange(blocks + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(blocks))
-        edge[-1] = n
-        full = np.diff(edge) > 0
-        key = mix(total[edge[1:]] - total[edge[:-1]] + np.uint64(k * 1_000_003))
-        keys.append(key[full])
-        if blocks <= SMALL and not full.all():  # similar sets may agree on empty blocks alone: they share one of their first runs
-            keys.append(found[:n - -(-percent * n // 100) + 1])
-    return np.unique(np.concatenate(keys))
-
-
-def _rows(size: int, percent: int | None):
-    """The name of each text's set, with its index keys if ``percent`` is given."""
+def _repeated(size: int):
+    """N-grams that several of the different sets in a chunk of the texts have, and how many."""
+    def repeats(held: list[np.ndarray]) -> pa.RecordBatch:
+        gram, count = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
+        return pa.record_batch([pa.array(gram[count > 1].view(np.int64)), pa.array(count[count > 1])], ["gram", "sets"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, names, total = [], set(), 0
+        for batch in batches:
+            for found in _sets(batch["text"], size):
+                if (name := _name(found)) in names:
+                    continue
+                names.add(name)
+                held.append(found)
+                total += len(found)
+                if total > CHUNK:
+                    yield repeats(held)
+                    held, names, total = [], set(), 0
+        yield repeats(held)
+    return rows
+
+
+def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams, at most ROOM and sorted, with the magnitude of their frequency.
+
+    An n-gram of m sets meets itself in some chunk once m is a few times the root of the
+    number of chunks. Those that never do can't make more pairs than in proportion to the
+    input. What is known here only sets the order of n-grams: it changes the cost and not the result.
+    """
+    seen = texts.mapInArrow(_repeated(size), "gram bigint, sets bigint").groupBy("gram").agg(
+        F.floor(F.log2(F.sum("sets"))).cast("int").alias("level"))
+    seen, least, room = materialize(seen), None, ROOM
+    for level, count in sorted(seen.groupBy("level").count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            break
+        least = level
+    table = seen.where(F.col("level") >= least).toArrow() if least is not None else pa.table({"gram": pa.array([], pa.int64()), "level": pa.array([], pa.int32())})
+    gram, level = table["gram"].to_numpy().view(np.uint64), table["level"].to_numpy()
+    order = np.argsort(gram)
+    return gram[order], level[order].astype(np.int8)
+
+
+def _front(found: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The n-grams, rarest first, of which similar sets share at least one."""
+    gram, level = frequent
+    if len(gram):
+        at = np.minimum(np.searchsorted(gram, found), len(gram) - 1)
+        known = gram[at] == found
+        if known.any():
+            found = found[np.argsort(np.where(known, level[at], 0), kind="stable")]
+    return found[:len(found) - -(-percent * len(found) // 100) + 1]
+
+
+def _classes(n: int, percent: int) -> list[int]:
+    """Size classes in which a set of ``n`` can have partners; two similar sets share one."""
+    width = 130 / percent
+    k = int(math.log(n) / math.log(width) + 1e-9)
+    return [k, k + 1] if 100 * n >= percent * math.ceil(width ** (k + 1) - 1e-6) else [k]
+
+
+def _named(size: int):
+    """The name and size of each text's set."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(_name(s), len(s)) for s in _sets(batch["text"], size)]
+            names, counts = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.record_batch([batch["doc_id"], pa.array(names), pa.array(counts)], ["doc_id", "name", "n"])
+    return rows
+
+
+def _indexed(size: int, percent: int, frequent):
+    """List entries of each text's set: ``behind`` counts its n-grams from the entry's position on."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, counts, keys, held = [], [], [], 0
+            keys, sets, held = [], [], 0
             for found in _sets(batch["text"], size):
-                names.append(_name(found))
-                if percent is None:
-                    counts.append(len(found))
+                if not len(found):
                     continue
-                keys.append(_blocks(found, percent))
-                held += len(keys[-1])
+                front = _front(found, percent, frequent.value)
+                for k in _classes(len(found), percent):
+                    keys.append(mix(front + np.uint64(k * 1_000_003)))
+                    sets.append((_name(found), len(found), len(front)))
+                    held += len(front)
                 if held > 1 << 20:
-                    yield _keyed(names, keys)
-                    names, keys, held = [], [], 0
-            if percent is None:
-                yield pa.record_batch([batch["doc_id"], pa.array(names, pa.int64()), pa.array(counts, pa.int64())], ["doc_id", "name", "n"])
-            elif keys:
-                yield _keyed(names, keys)
+                    yield _entries(keys, sets)
+                    keys, sets, held = [], [], 0
+            if keys:
+                yield _entries(keys, sets)
     return rows
 
 
-def _keyed(names: list[int], keys: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(names), [len(k) for k in keys]))],
-                           ["key", "name"])
+def _entries(keys: list[np.ndarray], sets: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    name, n, front = np.array(sets, np.int64).T
+    behind = np.concatenate([np.arange(total, total - count, -1) for total, count in zip(n, front)])
+    return pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(name, front)),
+                            pa.array(np.repeat(n, front)), pa.array(behind)], ["key", "name", "n", "behind"])
 
 
 def _compared(size: int):
@@ -134,10 +185,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int =
     pivot ``rounds`` times before the rest is compared in pairs; that changes the cost alone.
     """
     texts = docs.select("doc_id", "text")
-    sets = materialize(texts.mapInArrow(_rows(size, None), f"doc_id {dict(docs.dtypes)['doc_id']}, name bigint, n bigint"))
+    sets = materialize(texts.mapInArrow(_named(size), f"doc_id {dict(docs.dtypes)['doc_id']}, name bigint, n bigint"))
     first = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
 
-    keys = texts.mapInArrow(_rows(size, percent), "key bigint, name bigint")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts, size))
+    keys = materialize(texts.mapInArrow(_indexed(size, percent, frequent), "key bigint, name bigint, n bigint, behind bigint"))
     pivots = keys.groupBy("key").agg(F.min("name").alias("pivot"), F.max("name").alias("other")).where("pivot < other").drop("other")
     lists = materialize(keys.join(pivots, "key").distinct())
 
@@ -156,7 +208,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int =
         compared = new if compared is None else compared.union(new)
         group = materialize(components(compared.where(F.col("same") >= least).select("a", "b")))
         # What is left are lists that hold sets of several groups; the next turn compares them with another member.
-        placed = lists.select("key", "name").join(group.withColumnRenamed("node", "name"), "name", "left").withColumn(
+        placed = lists.select("key", "name", "n", "behind").join(group.withColumnRenamed("node", "name"), "name", "left").withColumn(
             "component", F.coalesce("component", "name"))
         mixed = placed.groupBy("key").agg(
             F.min("component").alias("c"), F.max("component").alias("d"),
@@ -166,7 +218,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int =
     known = compared.select("a", "b", "same").union(compared.select("b", "a", "same")).toDF("name", "pivot", "same")
     placed = materialize(lists.join(known.groupBy("name", "pivot").agg(F.max("same").alias("same")), ["name", "pivot"], "left"))
     x, y = placed.alias("x"), placed.alias("y")
-    open_pairs = x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND coalesce(abs(x.same - y.same), 0) <= {1 - least}"))
+    open_pairs = x.join(y, F.expr(f"""x.key = y.key AND x.component < y.component AND coalesce(abs(x.same - y.same), 0) <= {1 - least}
+        AND {100 + percent} * least(x.behind, y.behind) >= {percent} * (x.n + y.n)"""))
     more = compare(open_pairs.select(F.expr("greatest(x.name, y.name)").alias("a"), F.expr("least(x.name, y.name)").alias("b"))
                    .distinct().join(compared, ["a", "b"], "left_anti"))
     group = components(compared.union(more).where(F.col("same") >= least).select("a", "b"))
