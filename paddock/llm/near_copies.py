@@ -6,7 +6,8 @@ up front, with its position. Lists of one set are skipped, and so are pairs that
 enough in common behind their positions. Within a list, each set is first compared with
 one pivot. Its further answers follow from that one: sets that the pivot links need no
 comparison, nor do sets whose distances from the pivot differ by more than two linked
-sets' can. Only what is left open is compared in pairs.
+sets' can. What is left open is compared in pairs, unless short parity marks already show
+that two sets differ in too many n-grams.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from paddock.session import materialize
 
 CHUNK = 1 << 22  # n-grams looked through at a time for frequent ones
 ROOM = 1 << 21  # frequent n-grams whose frequency every task knows
+MARKS = 16  # 64-bit words of parity marks for each set
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -39,7 +41,13 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _name(found: np.ndarray) -> int:
     """One number for a whole set."""
-    return int(mix(mix(found).sum(dtype=np.uint64) + np.uint64(len(found))).view(np.int64))
+    return int(mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
+
+
+def _marks(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each bit: marks differ in no more bits than sets do in n-grams."""
+    count = np.bincount((found & np.uint64(64 * MARKS - 1)).view(np.int64), minlength=64 * MARKS)
+    return np.packbits(count.astype(np.uint8) & 1).view(np.int64)
 
 
 def _repeated(size: int):
@@ -104,12 +112,13 @@ def _classes(n: int, percent: int) -> list[int]:
 
 
 def _named(size: int):
-    """The name and size of each text's set."""
+    """The name, size and marks of each text's set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(_name(s), len(s)) for s in _sets(batch["text"], size)]
-            names, counts = np.array(found, np.int64).reshape(-1, 2).T
-            yield pa.record_batch([batch["doc_id"], pa.array(names), pa.array(counts)], ["doc_id", "name", "n"])
+            found = [(_name(s), len(s), _marks(s)) for s in _sets(batch["text"], size)]
+            marks = pa.array([m for *_, m in found], pa.list_(pa.int64()))
+            yield pa.record_batch([batch["doc_id"], pa.array([name for name, *_ in found], pa.int64()),
+                                   pa.array([n for _, n, _ in found], pa.int64()), marks], ["doc_id", "name", "n", "marks"])
     return rows
 
 
@@ -185,7 +194,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int =
     pivot ``rounds`` times before the rest is compared in pairs; that changes the cost alone.
     """
     texts = docs.select("doc_id", "text")
-    sets = materialize(texts.mapInArrow(_named(size), f"doc_id {dict(docs.dtypes)['doc_id']}, name bigint, n bigint"))
+    sets = materialize(texts.mapInArrow(_named(size), f"doc_id {dict(docs.dtypes)['doc_id']}, name bigint, n bigint, marks array<bigint>"))
     first = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
 
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts, size))
@@ -217,9 +226,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int =
 
     known = compared.select("a", "b", "same").union(compared.select("b", "a", "same")).toDF("name", "pivot", "same")
     placed = materialize(lists.join(known.groupBy("name", "pivot").agg(F.max("same").alias("same")), ["name", "pivot"], "left"))
+    marks = sets.join(placed.select("name").distinct(), "name", "left_semi").select("name", "marks").dropDuplicates(["name"])
+    placed = placed.join(marks, "name")
     x, y = placed.alias("x"), placed.alias("y")
+    differ = " + ".join(f"bit_count(x.marks[{i}] ^ y.marks[{i}])" for i in range(MARKS))
     open_pairs = x.join(y, F.expr(f"""x.key = y.key AND x.component < y.component AND coalesce(abs(x.same - y.same), 0) <= {1 - least}
-        AND {100 + percent} * least(x.behind, y.behind) >= {percent} * (x.n + y.n)"""))
+        AND {100 + percent} * least(x.behind, y.behind) >= {percent} * (x.n + y.n)
+        AND {100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)"""))
     more = compare(open_pairs.select(F.expr("greatest(x.name, y.name)").alias("a"), F.expr("least(x.name, y.name)").alias("b"))
                    .distinct().join(compared, ["a", "b"], "left_anti"))
     group = components(compared.union(more).where(F.col("same") >= least).select("a", "b"))
