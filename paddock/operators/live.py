@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.feed import FLAG_GREEN, laps_led_from_spans
+from paddock.functions.feed import FLAG_CHECKERED, FLAG_GREEN, laps_led_from_spans
 from paddock.operators.feed import cars, doc_key, usable, usable_live
 
 STATUS_COLS = ("series_id", "race_id", "captured_at", "landed_at", "lap_number", "flag_state", "stage_end",
@@ -48,9 +48,9 @@ def car_rows(feeds: DataFrame) -> DataFrame:
 
 
 def key_docs(feeds: DataFrame) -> DataFrame:
-    """The documents the table merges read: per race its earliest and latest usable live
-    documents and its latest usable document of any kind, and per driver the earliest usable
-    document listing the driver.
+    """The documents the table merges read: per race its earliest usable live document and its
+    latest usable one of each kind, with and without the checkered flag, and per driver the
+    earliest usable document listing the driver.
 
     Every merge picks one document per key (race, track or driver) by capture and landing
     time, so merging over the key documents of every micro-batch gives the same tables as
@@ -64,8 +64,8 @@ def key_docs(feeds: DataFrame) -> DataFrame:
     ident = F.struct(*[F.col(c) for c in doc_id])
     picks = [
         live_docs.groupBy("race_id").agg(F.min_by(ident, doc_key()).alias("_k")),
-        live_docs.groupBy("race_id").agg(F.max_by(ident, doc_key()).alias("_k")),
-        ok.groupBy("race_id").agg(F.max_by(ident, doc_key()).alias("_k")),
+        ok.groupBy("race_id", "feed_type", F.col("flag_state").eqNullSafe(F.lit(FLAG_CHECKERED)))
+        .agg(F.max_by(ident, doc_key()).alias("_k")),
         cars(ok, *doc_id).groupBy(F.col("v.driver.driver_id")).agg(F.min_by(ident, doc_key()).alias("_k")),
     ]
     keys = picks[0].select("_k.*")
@@ -248,3 +248,46 @@ def store_settled(results: DataFrame, corrections: DataFrame, finish: DataFrame)
         "finish": F.when(F.col("_in"), F.col("_fin")).otherwise(F.col("finish")),
         "laps_led": F.when(F.col("_done"), F.col("_led")).otherwise(F.col("laps_led")),
     }).drop("_done", "_fin", "_led", "_in")
+
+
+def stage_results(settled: DataFrame, car: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Position and laps led of every car in the document that settles each stage (0: the finish).
+
+    The stage number is the stage's last lap over the race's stage length, rounded, so a capture
+    that starts late still numbers its stages right. Of several ends with one number the latest
+    lap counts. Ends that have no place in the results (another number than 1 to 3, or no stage
+    length in the calendar) are returned as rejects.
+    """
+    length = calendar.select("race_id", "stage_length")
+    known = F.coalesce(F.col("stage_length") >= 1, F.lit(False))
+    ends = settled.join(length, "race_id", "left").withColumn("stage", F.when(known, F.when(
+        F.col("is_finish"), F.lit(0)).otherwise(F.expr("(2 * stage_end_lap + stage_length) div (2 * stage_length)")))
+        .cast("int"))
+    placed = F.coalesce(F.col("stage").between(1, 3) | F.col("is_finish") & known, F.lit(False))
+    rejects = ends.where(~placed).select(
+        "race_id", "stage_end_lap", "stage", "settled_at",
+        F.when(known, F.lit("no such stage")).otherwise(F.lit("no stage length in the calendar")).alias("reason"))
+    one = ends.where(placed).groupBy("race_id", "stage").agg(F.max_by(
+        F.struct(F.col("settled_at").alias("captured_at"), F.col("settled_landed_at").alias("landed_at")),
+        "stage_end_lap").alias("_d")).select("race_id", "stage", "_d.*")
+    c = car.where((F.col("feed_type") == 0) & F.col("driver_id").isNotNull()).join(
+        one, ["race_id", "captured_at", "landed_at"])
+    rows = c.groupBy("race_id", "stage", "driver_id", F.col("captured_at").alias("settled_at")).agg(F.min_by(
+        F.struct("running_position", "laps_led"),
+        F.struct(F.col("running_position").isNull(), "running_position", "laps_led")).alias("_c"))
+    return rows.select("race_id", "stage", "driver_id", F.col("_c.running_position").alias("position"),
+                       F.col("_c.laps_led").alias("laps_led"), "settled_at"), rejects
+
+
+def store_stage_results(results: DataFrame, staged: DataFrame) -> DataFrame:
+    """Write the rows of :func:`stage_results` into stored rows; laps led come from the latest stage settled."""
+    columns = {1: "stage1", 2: "stage2", 3: "stage3", 0: "finish"}
+    seen = F.struct(F.lit(True).alias("seen"), F.col("position").alias("p"))
+    latest = F.when(F.col("stage") == 0, F.lit(4)).otherwise(F.col("stage"))
+    wide = staged.groupBy("race_id", "driver_id").agg(
+        *[F.max(F.when(F.col("stage") == k, seen)).alias(f"_{c}") for k, c in columns.items()],
+        F.max_by(F.struct("laps_led"), latest).alias("_led"))
+    j = results.join(wide, ["race_id", "driver_id"], "left").withColumns({
+        c: F.when(F.col(f"_{c}.seen"), F.col(f"_{c}.p")).otherwise(F.col(c)) for c in columns.values()})
+    return j.withColumn("laps_led", F.when(F.col("_led").isNotNull(), F.col("_led.laps_led")).otherwise(
+        F.col("laps_led"))).select(*results.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock import functions as PF
 from paddock.operators.feed import cars, doc_key, latest_doc, ineligible_flag, pole_flag, usable, usable_live
 from paddock.operators.results import distinct_results
-from paddock.functions.feed import laps_led_from_spans, car_number
+from paddock.functions.feed import FLAG_CHECKERED, laps_led_from_spans, car_number
 
 RESULT_SCHEMA_COLS = ("driver_id", "race_id", "qual", "pole", "stage1", "stage2", "stage3", "finish", "laps_led",
                       "ineligible", "encumbered", "penalty", "car_number", "manufacturer", "sponsor",
@@ -77,28 +77,22 @@ def upsert_races(calendar: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def _seed_cars(feeds: DataFrame) -> DataFrame:
-    """Cars of each race's earliest usable live document, one per driver."""
+    """Cars of each race's earliest usable live document, one per driver; cars without a driver id too."""
     seed = latest_doc(usable_live(feeds), ["race_id"], ["vehicles"], earliest=True)
     c = cars(seed, "race_id").select(
         "race_id", F.col("v.driver.driver_id").alias("driver_id"),
         F.col("v.starting_position").alias("qual"), F.col("v.driver.full_name").alias("full_name"),
         F.col("v.vehicle_number").alias("vehicle_number"),
         F.col("v.vehicle_manufacturer").alias("manufacturer"), F.col("v.sponsor_name").alias("sponsor"))
-    c = c.where(F.col("driver_id").isNotNull())
     one = c.groupBy("race_id", "driver_id").agg(F.min_by(F.struct(*[x for x in c.columns if x not in (
         "race_id", "driver_id")]), F.struct("qual", "vehicle_number")).alias("_c"))
     return one.select("race_id", "driver_id", "_c.*")
 
 
-def seed_results(results: DataFrame, feeds: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """Insert each race's new entrants from its first live document; existing rows get only qual.
-
-    Existing rows keep pole and ineligible (a re-seed refreshes qualifying only).
-    New rows get qual, pole, ineligible, car number, make and sponsor; when the
-    calendar is given they also get the race's season.
-    """
-    stored = distinct_results(results)
-    seed = _seed_cars(feeds).withColumn("_seen", F.lit(True))
+def _seeded(stored: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored rows with refreshed qualifying, new entrants, and cars that name no driver id."""
+    cars_seen = _seed_cars(feeds)
+    seed = cars_seen.where(F.col("driver_id").isNotNull()).withColumn("_seen", F.lit(True))
     j = stored.join(seed.select("race_id", "driver_id", F.col("qual").alias("_qual"), "_seen"),
                     ["race_id", "driver_id"], "left")
     existing = j.withColumn("qual", F.when(F.col("_seen"), F.col("_qual")).otherwise(F.col("qual"))) \
@@ -108,6 +102,17 @@ def seed_results(results: DataFrame, feeds: DataFrame, calendar: DataFrame | Non
         "race_id", "driver_id", "qual", pole_flag(F.col("qual")).alias("pole"),
         ineligible_flag(F.col("full_name")).alias("ineligible"),
         car_number(F.col("vehicle_number")).alias("car_number"), "manufacturer", "sponsor")
+    return existing, new, cars_seen.where(F.col("driver_id").isNull())
+
+
+def seed_results(results: DataFrame, feeds: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Insert each race's new entrants from its first live document; existing rows get only qual.
+
+    Existing rows keep pole and ineligible (a re-seed refreshes qualifying only).
+    New rows get qual, pole, ineligible, car number, make and sponsor; when the
+    calendar is given they also get the race's season.
+    """
+    existing, new, _ = _seeded(distinct_results(results), feeds)
     if calendar is not None:
         new = new.join(calendar.select("race_id", "series_id", "year"), "race_id", "left")
     return existing.unionByName(new, allowMissingColumns=True)
@@ -131,6 +136,16 @@ def apply_stage_positions(results: DataFrame, feeds: DataFrame) -> DataFrame:
         for k in (1, 2, 3)}).drop("_s1", "_s2", "_s3")
 
 
+def apply_finish(results: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Write the positions of each race's latest checkered live document as finishes; drivers it lacks keep theirs."""
+    checkered = latest_doc(usable_live(feeds).where(F.col("flag_state") == FLAG_CHECKERED), ["race_id"], ["vehicles"])
+    fin = cars(checkered, "race_id").groupBy("race_id", F.col("v.driver.driver_id").alias("driver_id")).agg(
+        F.max(F.struct(F.col("v.running_position").alias("p"))).alias("_fin"))
+    j = distinct_results(results).join(fin, ["race_id", "driver_id"], "left")
+    return j.withColumn("finish", F.when(F.col("_fin").isNotNull(), F.col("_fin.p")).otherwise(F.col("finish"))) \
+        .drop("_fin")
+
+
 def replace_laps_led(results: DataFrame, feeds: DataFrame) -> DataFrame:
     """Laps led of every stored row of a race with a live document, from its latest one."""
     stored = distinct_results(results)
@@ -162,6 +177,25 @@ def apply_penalties(results: DataFrame, racers: DataFrame, notices: DataFrame) -
     return merged, rejects
 
 
+def refresh_results(results: DataFrame, feeds: DataFrame, calendar: DataFrame, racers: DataFrame,
+                    notices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored results brought up to date from timing documents and penalty notices.
+
+    Returns the results, the entrants that can't be stored (no driver id, or a race that the
+    calendar lacks) and the notices that name no driver of ``racers``. Stored rows are never
+    lost, and a second run over the returned results changes nothing.
+    """
+    existing, new, unnamed = _seeded(distinct_results(results), feeds)
+    new = new.join(calendar.select("race_id", "series_id", "year", F.lit(True).alias("_known")), "race_id", "left")
+    rejects = new.where("_known IS NULL").select(
+        "race_id", "driver_id", "sponsor", F.lit("race not in the calendar").alias("reason")).unionByName(
+        unnamed.select("race_id", "driver_id", "sponsor", F.lit("no driver id").alias("reason")))
+    rows = existing.unionByName(new.where("_known").drop("_known"), allowMissingColumns=True)
+    rows = replace_laps_led(apply_finish(apply_stage_positions(rows, feeds), feeds), feeds)
+    rows, unknown = apply_penalties(rows, racers, notices)
+    return rows, rejects, unknown
+
+
 def backfill_results(feeds: DataFrame) -> DataFrame:
     """Result rows rebuilt from each race's documents, one per race and driver seen live.
 

@@ -37,6 +37,19 @@ def driver_stats(scored: DataFrame) -> DataFrame:
         F.coalesce(F.sum("laps_led"), F.lit(0)).cast("bigint").alias("laps_led"))
 
 
+FINISHES = "array<struct<race_id:bigint,finish:int>>"
+
+
+def race_finishes(rows: DataFrame) -> DataFrame:
+    """Every driver's known finishes in eligible rows of races 1..N, in race order."""
+    r = rows.where(is_eligible() & (F.col("race_number") >= 1) & F.col("finish").isNotNull())
+    agg = r.groupBy(*SEASON, "driver_id").agg(
+        F.sort_array(F.collect_list(F.struct("race_number", "race_id", "finish"))).alias("_f"))
+    return agg.select(*SEASON, "driver_id", F.transform(
+        "_f", lambda f: F.struct(f["race_id"].alias("race_id"), f["finish"].alias("finish")))
+        .cast(FINISHES).alias("finishes"))
+
+
 def full_attendance(rows: DataFrame) -> DataFrame:
     """Drivers with a row in every race number 1..N of their season (N >= 1)."""
     r = with_season_n(rows).where(F.col("race_number") >= 1)

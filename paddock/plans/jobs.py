@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import merge
-from paddock.operators.results import distinct_results
-from paddock.session import fresh_path
+from paddock.operators import live, merge, standings
+from paddock.operators.results import SEASON, distinct_results, scored_rows
+from paddock.session import fresh_path, materialize
 from paddock.sources.tables import Tables
 from paddock.sources.warehouse import Warehouse
 
@@ -80,3 +80,48 @@ def penalties_job(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     # A partition overwrite replaces whole seasons, so every row of a touched season is written.
     wh.write("results", results.join(seasons, ["series_id", "year"], "left_semi"))
     return rejects
+
+
+def refresh_job(spark: SparkSession, root: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """Bring the warehouse's results and drivers up to date; returns what could not be stored.
+
+    The timing documents are read once, for the few per race and driver that decide the outcome.
+    The rejects are stored before the tables they derive from are replaced.
+    """
+    t = Tables(spark, root)
+    docs = materialize(live.key_docs(t.race_feeds))
+    drivers, clashes = merge.insert_drivers(wh.read("drivers"), docs)
+    drivers = materialize(drivers)
+    results, entrants, notices = merge.refresh_results(
+        wh.read("results"), docs, wh.read("races"), drivers, t.penalty_notices)
+    rejects = {"drivers": materialize(clashes), "entrants": materialize(entrants), "notices": materialize(notices)}
+    wh.write("results", results)
+    wh.write("drivers", drivers)
+    return rejects
+
+
+def results_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The stored results after a refresh from all timing documents and penalty notices, as written."""
+    wh = load_warehouse(spark, root, fresh_path(spark, "refresh"))
+    refresh_job(spark, root, wh)
+    return wh.read("results").select(
+        "race_id", "driver_id", "series_id", "year", "qual", "pole", "stage1", "stage2", "stage3", "finish",
+        "laps_led", "ineligible", "encumbered", "penalty", "car_number", "manufacturer", "sponsor")
+
+
+def rescore_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's total and place in every season before and after a refresh of the results."""
+    t = Tables(spark, root)
+    wh = load_warehouse(spark, root, fresh_path(spark, "rescore"))
+    refresh_job(spark, root, wh)
+
+    def ranked(results: DataFrame, racers: DataFrame, tag: str) -> DataFrame:
+        scored = scored_rows(results, t.race_calendar, racers, t.points_scale, t.series_rules)
+        return standings.standings(scored, standings.current_views(scored)).select(
+            *SEASON, "driver_id", F.col("driver_name").alias(f"{tag}_name"), F.col("total").alias(f"{tag}_total"),
+            F.col("ordinal").alias(f"{tag}_ordinal"))
+
+    both = ranked(t.race_results, t.racers, "old").join(
+        ranked(wh.read("results"), wh.read("drivers"), "new"), [*SEASON, "driver_id"], "full")
+    return both.select(*SEASON, "driver_id", F.coalesce("new_name", "old_name").alias("driver_name"),
+                       "old_total", "new_total", "old_ordinal", "new_ordinal")

@@ -10,7 +10,7 @@ from paddock.operators import live as live_ops, merge
 from paddock.operators.results import SEASON, scored_rows
 from paddock.plans import jobs
 from paddock.plans.context import SeasonContext
-from paddock.session import fresh_path
+from paddock.session import fresh_path, materialize
 from paddock.sources.tables import Tables, table_path
 from paddock.streaming import ingest, live
 
@@ -241,3 +241,57 @@ def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
     live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=("settled",),
                       on_batch=on_batch)
     return spark.read.parquet(standings_path)
+
+
+def live_stage_results(spark: SparkSession, root: str) -> DataFrame:
+    """Positions and laps led after each settled stage and the finish, recorded while following the races.
+
+    Every micro-batch also stores them in the results of the touched seasons and keeps the
+    stages without a place there under ``rejects``. A replayed batch overwrites what it wrote.
+    """
+    t = Tables(spark, root)
+    base = fresh_path(spark, "stage-results")
+    wh = jobs.load_warehouse(spark, root, f"{base}/warehouse")
+    calendar = materialize(t.race_calendar.select("race_id", *SEASON, "stage_length"))
+
+    def write(rows: DataFrame, name: str) -> None:
+        (rows.withColumn("race_bucket", live.race_bucket(64)).hint("rebalance", "race_bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_bucket")
+         .parquet(f"{base}/{name}"))
+
+    def on_batch(status: DataFrame, cars: DataFrame, docs: None, touched: DataFrame, epoch: int) -> None:
+        settled = materialize(live_ops.settled_snapshots(status, live_ops.stage_ends(status)))
+        rows, rejects = live_ops.stage_results(settled, cars, calendar)
+        rows = materialize(rows)
+        write(rows, "rows")
+        write(rejects, "rejects")
+        seasons = calendar.join(touched, "race_id", "left_semi").select(*SEASON).distinct()
+        stored = wh.read("results").join(seasons, list(SEASON), "left_semi")
+        wh.write("results", live_ops.store_stage_results(stored, rows))
+
+    live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=(), on_batch=on_batch,
+                      keep_docs=False)
+    schema = "race_id BIGINT, stage INT, driver_id BIGINT, position INT, laps_led INT, settled_at TIMESTAMP"
+    return spark.read.schema(schema + ", race_bucket INT").parquet(f"{base}/rows").drop("race_bucket")
+
+
+LIVE_STAGE_RESULTS_SQL = _ENDS + """,
+due AS (SELECT race_id, stage_end_lap, stage_end_lap >= x.laps_in_race AS fin,
+               x.captured_at + CASE WHEN stage_end_lap >= x.laps_in_race
+                 THEN INTERVAL 60 SECOND ELSE INTERVAL 15 SECOND END AS due FROM ends),
+settled AS (SELECT d.race_id, d.stage_end_lap, coalesce(d.fin, false) AS fin,
+                   arg_min({'c': o.captured_at, 'l': o.landed_at}, o.k) AS d
+            FROM due d JOIN o ON o.race_id = d.race_id AND o.captured_at >= d.due GROUP BY ALL),
+numbered AS (SELECT s.race_id, s.d, s.stage_end_lap,
+                    CASE WHEN s.fin THEN 0 ELSE CAST(floor(s.stage_end_lap / c.stage_length + 0.5) AS INTEGER) END AS stage
+             FROM settled s JOIN race_calendar c ON c.race_id = s.race_id AND c.stage_length >= 1
+             WHERE s.fin OR floor(s.stage_end_lap / c.stage_length + 0.5) BETWEEN 1 AND 3),
+one AS (SELECT * FROM numbered QUALIFY row_number() OVER (PARTITION BY race_id, stage ORDER BY stage_end_lap DESC) = 1),
+v AS (SELECT DISTINCT one.race_id, one.stage, one.d.c AS settled_at, f.vehicles
+      FROM one JOIN race_feeds f ON f.race_id = one.race_id AND f.captured_at = one.d.c AND f.landed_at = one.d.l
+      WHERE f.feed_type = 0 AND f.vehicles IS NOT NULL AND f.flag_state IS DISTINCT FROM 9)
+SELECT race_id, stage, c.driver.driver_id AS driver_id, c.running_position AS position,
+       CAST(nullif(coalesce(list_sum([s.end_lap - greatest(s.start_lap, 1) + 1 FOR s IN c.laps_led
+         IF s.start_lap IS NOT NULL AND s.end_lap IS NOT NULL]), 0), 0) AS INTEGER) AS laps_led, settled_at
+FROM (SELECT race_id, stage, settled_at, unnest(vehicles) AS c FROM v)
+"""

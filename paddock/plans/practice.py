@@ -1,12 +1,12 @@
-"""Practice-session queries and the report job that writes their files."""
+"""Qualifying and practice documents, practice-session queries and the job that writes their files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import practice
-from paddock.session import fresh_path
+from paddock.operators import practice, sessions
+from paddock.session import fresh_path, materialize
 from paddock.sources.sinks import csv_line, write_lines
 from paddock.sources.tables import Tables
 
@@ -86,3 +86,47 @@ def write_practice_reports(spark: SparkSession, root: str, out: str) -> DataFram
 def practice_files(spark: SparkSession, root: str) -> DataFrame:
     """The lines of every session's titled practice CSV, as written."""
     return write_practice_reports(spark, root, fresh_path(spark, "practice"))
+
+
+def land_sessions(docs: DataFrame, out: str) -> None:
+    """Write typed ``qualifying`` and ``practice`` rows of each session's newest usable document under
+    ``out``, and the unusable documents with their reason under ``quarantine``."""
+    checked = materialize(sessions.check_documents(docs))
+    checked.where("reason IS NOT NULL").write.parquet(f"{out}/quarantine")
+    newest = materialize(sessions.newest_documents(checked.where("reason IS NULL")))
+    sessions.qualifying_rows(newest).write.parquet(f"{out}/qualifying")
+    sessions.practice_rows(newest).write.parquet(f"{out}/practice")
+
+
+def session_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every session's newest usable qualifying or practice document, as landed."""
+    out = fresh_path(spark, "sessions")
+    land_sessions(Tables(spark, root).session_documents, out)
+    grid = spark.read.parquet(f"{out}/qualifying").select(
+        "race_id", F.lit("qualifying").alias("kind"), "session", "item", "position", "driver_id",
+        F.col("qualifying_round").alias("round"), F.lit(None).cast("string").alias("driver_name"),
+        F.lit(None).cast("double").alias("best_lap_time"))
+    laps = spark.read.parquet(f"{out}/practice").select(
+        "race_id", F.lit("practice").alias("kind"), "session", "item", F.col("best_lap_rank").alias("position"),
+        F.lit(None).cast("bigint").alias("driver_id"), F.lit(None).cast("int").alias("round"), "driver_name",
+        "best_lap_time")
+    return grid.unionByName(laps)
+
+
+SESSION_INGEST_SQL = f"""
+WITH ok AS (SELECT * FROM session_documents
+            WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' AND json_array_length(body) > 0
+              AND len(list_filter(json_extract(body, '$[*]'), lambda x: json_type(x) <> 'OBJECT')) = 0 END),
+d AS (SELECT DISTINCT race_id, kind, session, body FROM ok QUALIFY rank() OVER (
+        PARTITION BY race_id, kind, session ORDER BY published_at DESC, body DESC) = 1),
+i AS (SELECT race_id, kind, session, unnest(json_extract(body, '$[*]')) AS car,
+             unnest(range(1, CAST(json_array_length(body) AS BIGINT) + 1)) AS item FROM d),
+n AS (SELECT *, kind = 'qualifying' AS q, kind = 'practice' AS p, car->>'FullName' AS full_name FROM i)
+SELECT race_id, kind, session, CAST(item AS INTEGER) AS item,
+       CAST(CASE WHEN q THEN car->>'position' WHEN p THEN car->>'BestLapRank' END AS INTEGER) AS position,
+       CAST(CASE WHEN q THEN car->>'driver_id' END AS BIGINT) AS driver_id,
+       CAST(CASE WHEN q THEN car->>'qualifying_round' END AS INTEGER) AS round,
+       CASE WHEN p THEN {_CLEAN} END AS driver_name,
+       CASE WHEN p THEN nullif(CAST(car->>'BestLapTime' AS DOUBLE), 999) END AS best_lap_time
+FROM n
+"""

@@ -50,6 +50,22 @@ def season_report(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(_long(mk, "manufacturers", None, "manufacturer")))
 
 
+def stats_report(spark: SparkSession, root: str) -> DataFrame:
+    """Full statistics table of every season: place, movement, points, averages and the finish in every race."""
+    ctx = SeasonContext(Tables(spark, root))
+    key = [*SEASON, "driver_id"]
+    table = st.movement(st.with_tie_labels(ctx.current), ctx.previous, list(SEASON), "driver_id", ctx.has_previous)
+    playoff = ctx.playoff_points.where("as_of = n").select(*key, F.col("total").alias("playoff_points"))
+    out = (table.join(playoff, key, "left").join(season.driver_stats(ctx.scored), key, "left")
+           .join(season.race_finishes(ctx.scored), key, "left"))
+    counts = ("playoff_points", "wins", "stage_wins", "poles", "top_fives", "laps_led")
+    out = out.withColumns({c: F.coalesce(c, F.lit(0)) for c in counts})
+    none = F.array().cast(season.FINISHES)
+    return out.select(*SEASON, "ordinal", F.col("label").alias("pos"), "delta", "driver_id", "driver_name",
+                      F.col("total").alias("points"), "playoff_points", "wins", "stage_wins", "poles", "avg_finish",
+                      "top_fives", "laps_led", F.coalesce("finishes", none).alias("finishes"))
+
+
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines of every season's export files: five standings tables and two summaries."""
     t = Tables(spark, root)

@@ -54,6 +54,9 @@ TABLE_DDL = {
         full_name STRING, best_lap_time DOUBLE, con5_lap DOUBLE, con10_lap DOUBLE,
         con15_lap DOUBLE, con20_lap DOUBLE, con25_lap DOUBLE, con30_lap DOUBLE,
         captured_at TIMESTAMP""",
+    "session_documents": """
+        race_id BIGINT, series_id BIGINT, year INT, kind STRING, session INT, body STRING,
+        published_at TIMESTAMP""",
 }
 
 

@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.session import work_root
+from paddock.session import materialize
 
 WAREHOUSE_DDL = {
     "results": ("""driver_id BIGINT, race_id BIGINT, qual INT, pole INT, stage1 INT, stage2 INT, stage3 INT,
@@ -53,14 +53,13 @@ class Warehouse:
     def write(self, table: str, df: DataFrame) -> None:
         """Replace the table's contents with ``df``: only touched partitions for facts.
 
-        The new rows are first checkpointed to the shared checkpoint folder, which
-        cuts their lineage from the table being replaced; the overwrite then reads
-        only the checkpoint. Partitioned tables use dynamic partition overwrite, so
+        The new rows are first stored in the shared checkpoint folder, which cuts
+        their lineage from the table being replaced; the overwrite then reads only
+        that copy. Partitioned tables use dynamic partition overwrite, so
         seasons absent from ``df`` stay as they are.
         """
         target = self.spark.table(self.name(table))
-        work_root(self.spark)
-        frozen = df.select(*target.columns).checkpoint(eager=True)
+        frozen = materialize(df.select(*target.columns))
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         frozen.write.mode("overwrite").insertInto(self.name(table), overwrite=True)
         self.spark.catalog.refreshTable(self.name(table))

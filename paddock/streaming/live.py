@@ -88,19 +88,19 @@ def race_bucket(n: int, race_id=None):
 
 def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: tuple[str, ...] = tuple(OUTPUT_SCHEMAS),
                  max_files: int | None = None, on_batch: Callable | None = None,
-                 available_now: bool = True, buckets_n: int = 64):
+                 available_now: bool = True, buckets_n: int = 64, keep_docs: bool = True):
     """Run the live-race stream from ``feeds_path`` into ``out_root``.
 
     ``outputs`` names the tables to maintain; each is partitioned into
     ``buckets_n`` race buckets, and a batch rewrites the buckets of the races it
     touched (recomputing every race in them, so a bucket is always whole). ``on_batch(status, cars, docs,
     touched, epoch)`` runs after them, for work such as seeding entrants, storing settled stages
-    and rescoring; ``docs`` holds the key documents of the touched races. With ``available_now`` the stream processes what has landed and
+    and rescoring; ``docs`` holds the key documents of the touched races (None without ``keep_docs``). With ``available_now`` the stream processes what has landed and
     stops; otherwise the running query is returned.
     """
     logs = set().union(*[NEEDS[name] for name in outputs])
     if on_batch is not None:
-        logs |= {"status", "cars", "docs"}
+        logs |= {"status", "cars", "docs"} if keep_docs else {"status", "cars"}
     for name in outputs:
         empty = spark.createDataFrame([], OUTPUT_SCHEMAS[name] + ", race_bucket INT")
         empty.write.mode("append").partitionBy("race_bucket").parquet(f"{out_root}/{name}")
@@ -131,7 +131,7 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("race_bucket").parquet(f"{out_root}/{name}"))
             if on_batch is not None:
-                on_batch(status, cars, log("docs"), touched, epoch)
+                on_batch(status, cars, log("docs") if keep_docs else None, touched, epoch)
         finally:
             batch.unpersist()
 

@@ -14,7 +14,8 @@ import pandas as pd
 import paddock.plans
 
 TABLES = ("race_feeds", "race_results", "race_calendar", "circuits", "racers", "points_scale",
-          "series_rules", "penalty_notices", "waivers", "qualifying_entries", "practice_laps")
+          "series_rules", "penalty_notices", "waivers", "qualifying_entries", "practice_laps",
+          "session_documents")
 
 
 def query_pairs() -> dict:
