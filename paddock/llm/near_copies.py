@@ -28,13 +28,21 @@ ROOM = 1 << 21  # frequent n-grams whose frequency every task knows
 MARKS = 16  # 64-bit words of parity marks for each set
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted hashes of the distinct ``size``-word runs of each text; a shorter text is one run."""
     for words in batch_words(texts, NOT_SPACE, lower=True):
         runs = run_hashes(words.hash, np.arange(max(len(words.hash) - size + 1, 0)), size)
         for a, b in zip(words.first, words.first[1:]):
             if b - a >= size:
-                yield np.unique(runs[a:b - size + 1])
+                yield _distinct(runs[a:b - size + 1])
             else:
                 yield run_hashes(words.hash[a:b], np.zeros(int(b > a), np.int64), b - a)
 
@@ -53,8 +61,9 @@ def _marks(found: np.ndarray) -> np.ndarray:
 def _repeated(size: int):
     """N-grams that several of the different sets in a chunk of the texts have, and how many."""
     def repeats(held: list[np.ndarray]) -> pa.RecordBatch:
-        gram, count = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
-        return pa.record_batch([pa.array(gram[count > 1].view(np.int64)), pa.array(count[count > 1])], ["gram", "sets"])
+        every = np.sort(np.concatenate(held or [np.zeros(0, np.uint64)]))
+        gram, more = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        return pa.record_batch([pa.array(gram.view(np.int64)), pa.array(more + 1)], ["gram", "sets"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, names, total = [], set(), 0
@@ -130,10 +139,10 @@ def _indexed(size: int, percent: int, frequent):
             for found in _sets(batch["text"], size):
                 if not len(found):
                     continue
-                front = _front(found, percent, frequent.value)
+                name, front = _name(found), _front(found, percent, frequent.value)
                 for k in _classes(len(found), percent):
                     keys.append(mix(front + np.uint64(k * 1_000_003)))
-                    sets.append((_name(found), len(found), len(front)))
+                    sets.append((name, len(found), len(front)))
                     held += len(front)
                 if held > 1 << 20:
                     yield _entries(keys, sets)
@@ -154,9 +163,9 @@ def _compared(size: int):
     """How much each pair of texts has in common."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [len(np.intersect1d(a, b, assume_unique=True)) / max(len(np.union1d(a, b)), 1)
+            both = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b))
                     for a, b in zip(_sets(batch["text_a"], size), _sets(batch["text_b"], size))]
-            same = pa.array(np.array(both, np.float64))
+            same = pa.array(np.array([common / max(total - common, 1) for common, total in both], np.float64))
             yield pa.record_batch([batch["a"], batch["b"], same], ["a", "b", "same"])
     return rows
 
