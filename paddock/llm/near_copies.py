@@ -209,7 +209,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int =
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts, size))
     keys = materialize(texts.mapInArrow(_indexed(size, percent, frequent), "key bigint, name bigint, n bigint, behind bigint"))
     # The set with the fewest rare n-grams of its own in front lies in the middle of its copies and links most of them.
-    pivots = keys.groupBy("key").agg(F.min("name").alias("c"), F.max("name").alias("d"), F.max_by("name", F.expr("behind / n")).alias("pivot")
+    # Thousandths are exact enough to find it, and whole numbers take far less room in the shuffle than fractions.
+    pivots = keys.groupBy("key").agg(F.min("name").alias("c"), F.max("name").alias("d"), F.max_by("name", F.expr("1000 * behind div n")).alias("pivot")
                                      ).where("c < d").select("key", "pivot")
     lists = materialize(keys.join(pivots, "key").distinct())
 
