@@ -3,7 +3,8 @@
 What is normal differs between languages and sources, so each such group gets its own
 centre and covariance of a few text statistics. Both come from the three quarters of the
 group that lie closest together (minimum covariance determinant), which junk can't sway.
-A text is dropped if its Mahalanobis distance from the centre is too large.
+A text is dropped if its Mahalanobis distance from the centre is too large. Where a group
+is too small for an estimate, that of all texts in its language counts, or of all texts.
 """
 
 from __future__ import annotations
@@ -80,15 +81,25 @@ def _factored(groups: DataFrame) -> DataFrame:
         for j in range(i + 1):
             rest = F.coalesce(F.col(f"c{i}{j}"), F.lit(0.0)) - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
             groups = groups.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[i] ** 2) if i == j else rest / F.col(f"l{j}{j}"))
-    return groups.select(*GROUP, "n", *[f"m{i}" for i in range(SIZE)], *[f"l{i}{j}" for i in range(SIZE) for j in range(i + 1)])
+    return groups.select("home", *[f"m{i}" for i in range(SIZE)], *[f"l{i}{j}" for i in range(SIZE) for j in range(i + 1)])
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    return _factored(rows.groupBy(*GROUP).agg(
-        F.count("*").alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in range(SIZE)],
+    return _factored(rows.groupBy("home").agg(
+        *[F.avg(f"x{i}").alias(f"m{i}") for i in range(SIZE)],
         *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(SIZE) for j in range(i + 1)]))
 
 
+def _homes(stats: DataFrame, enough: float) -> DataFrame:
+    """Each group with ``home``, the narrowest of it, its language and all texts that has ``enough`` good texts, and ``wider``, all three."""
+    sizes = materialize(stats.groupBy(*GROUP).agg(F.count_if(~F.col("base_failed")).alias("n")))
+    languages = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    own, language, every = F.xxhash64(F.lit(2), *GROUP), F.xxhash64(F.lit(1), "lang"), F.xxhash64(F.lit(0))
+    return materialize(sizes.join(languages, "lang").select(
+        *GROUP, F.when(F.col("n") >= enough, own).when(F.col("n_lang") >= enough, language).otherwise(every).alias("home"),
+        F.array(own, language, every).alias("wider")))
+
+
 def judge_quality(docs: DataFrame, limit: float = 25.0, steps: int = 3, core: float = 0.75, least: int = 50) -> DataFrame:
     """doc_id, the text statistics, base_failed, distance and kept of each row of ``docs`` (doc_id, text, lang, source).
 
@@ -96,20 +107,24 @@ def judge_quality(docs: DataFrame, limit: float = 25.0, steps: int = 3, core: fl
     repeated eight-word runs. ``kept`` is false for these and for texts whose squared
     distance exceeds ``limit``. Each step takes the share ``core`` of a group that is
     closest to the last estimate and estimates anew. Groups of under ``least`` such texts
-    reject nobody. A NULL text is empty; a NULL lang or source is a group like any other.
+    are judged by the estimate of their language, or of all texts if that is as small. A NULL text is empty; a NULL lang or source is a group like any other.
     """
     stats = docs.select("doc_id", *[F.coalesce(g, F.lit("")).alias(g) for g in GROUP],
                         text_statistics(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", *GROUP, "s.*")
     stats = stats.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     stats = materialize(stats.select("*", *[x.alias(f"x{i}") for i, x in enumerate(_vector())]))
-    good = stats.where("NOT base_failed")
-    middle = good.groupBy(*GROUP).agg(F.count("*").alias("n"), *[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(SIZE)])
+    homes = _homes(stats, least / core)
+    # A text counts for every estimate in use that covers it: its group's, its language's and that of all.
+    members = materialize(homes.select(*GROUP, F.explode("wider").alias("home")).join(homes.select("home").distinct(), "home"))
+    good = stats.where("NOT base_failed").join(members, GROUP).select("home", *[f"x{i}" for i in range(SIZE)])
+    middle = good.groupBy("home").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(SIZE)])
     groups = materialize(_factored(middle.select("*", *[F.lit(0.01 if i == j else 0.0).alias(f"c{i}{j}") for i in range(SIZE) for j in range(i + 1)])))
     for _ in range(steps):
-        placed = good.join(groups, GROUP).withColumn("d", _distance()).select(*GROUP, "d", *[f"x{i}" for i in range(SIZE)])
-        near = placed.groupBy(*GROUP).agg(F.percentile_approx("d", core).alias("most"))
-        groups = materialize(_estimate(placed.join(near, GROUP).where("d <= most")))
-    distance = F.when(F.col("n") >= least, _distance())
+        placed = good.join(groups, "home").select("home", _distance().alias("d"), *[f"x{i}" for i in range(SIZE)])
+        near = materialize(placed.groupBy("home").agg(F.percentile_approx("d", core).alias("most")))
+        groups = materialize(_estimate(placed.join(near, "home").where("d <= most")))
+    distance = _distance()
+    groups = materialize(homes.drop("wider").join(groups, "home"))
     return stats.join(groups, GROUP, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", distance.alias("distance"),
         (~F.col("base_failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"))

@@ -24,3 +24,14 @@ def test_statistics_and_outliers(spark):
     assert {i: tuple(r)[1:7] for i, r in got.items()} == {i: brute_force(t) for i, t, *_ in rows}
     assert all(got[i].kept for i in [*range(150), 900]) and not any(got[i].kept for i in range(150, 158))
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_small_groups_are_judged_by_wider_ones(spark):
+    """Invented texts: sources of a few texts each, one of them in a language of its own, with some full of symbols."""
+    rnd = random.Random(5)
+    plain = lambda: " ".join(rnd.choice(["sea", "tree", "road", "house", "window"]) for _ in range(rnd.randrange(60, 300)))
+    rows = [(i, plain(), "en", f"s{i % 20}") for i in range(200)] + [(i, plain(), "fr", "s") for i in range(200, 205)]
+    junk = [(300 + i, plain().replace("e", "#|"), lang, "s") for i, lang in enumerate(["en", "fr"])]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows + junk, "doc_id int, text string, lang string, source string")).collect()}
+    assert len(got) == 207 and all(r.distance is not None for r in got.values())
+    assert all(got[i].kept for i in range(205)) and not got[300].kept and not got[301].kept
