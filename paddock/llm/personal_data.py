@@ -4,7 +4,7 @@ Addresses and numbers are found by their form. Words near them can reveal them t
 that the corpus shows again and again beside one address tells a reader the address even
 when it is blacked out. How much a word discloses is its pointwise mutual information with
 the protected value, as a share of that value's own information content. Words above a
-threshold are removed as well.
+threshold are removed as well, wherever they stand.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from paddock.llm.spans import SPANS, count, matches, redact, written
 from paddock.session import materialize
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_WORD = r"[^\x20\x09-\x0D]+"
+_SIGN = r"[\p{L}\p{M}\p{N}]"
+#: A word runs up to white space, without the punctuation around it.
+_WORD = rf"{_SIGN}(?:[^\x20\x09-\x0D]*{_SIGN})?"
 
 
 def _digits(value: Column) -> Column:
@@ -45,27 +47,46 @@ KINDS = {
 }
 
 
-def _contexts(found: DataFrame, reach: int) -> DataFrame:
-    """One row per word near each protected value: row, value, context, word, start, end."""
-    spans = found.select("row", F.explode("base").alias("s"))
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower)
+    return F.array_distinct(F.filter(found, lambda w: F.length(w) > 2))
 
-    def words(side: str, shift: Column) -> Column:
-        found = matches(F.col(f"s.{side}"), "term", rf"(?<=\s){_WORD}(?=\s)", ".", lambda v: F.length(v) > 2)
-        return F.transform(found, lambda t: F.struct((t["start"] + shift).alias("start"), (t["end"] + shift).alias("end"),
-                                                     F.lower(t["value"]).alias("word")))
 
-    near = F.concat(words("before", F.greatest(F.col("s.start") - reach, F.lit(0))), words("after", F.col("s.end")))
-    return (spans.select("row", F.lower("s.value").alias("entity"), F.xxhash64("s.before", "s.after").alias("context"),
-                         F.explode(near).alias("t")).select("row", "entity", "context", "t.*"))
+def _contexts(found: DataFrame, reach: int) -> DataFrame:
+    """One row per protected value in a text: copy (equal for equal texts), entity, context and the whole words near it."""
+    spans = found.select("copy", "size", F.explode("base").alias("s"))
+    # The ends of a text close a word as white space does; the ends of a window don't.
+    before = F.concat(F.when(F.col("s.start") <= reach, " ").otherwise(""), "s.before")
+    after = F.concat("s.after", F.when(F.col("size") - F.col("s.end") <= reach, " ").otherwise(""))
+    whole = lambda side: F.regexp_extract_all(side, F.lit(r"(?<=\s)\S+(?=\s)"), F.lit(0))
+    return spans.select("copy", F.lower("s.value").alias("entity"), F.xxhash64("s.before", "s.after").alias("context"),
+                        _words(F.array_join(F.concat(whole(before), whole(after)), " ")).alias("words"))
+
+
+def _telling(docs: DataFrame, found: DataFrame, reach: int, least: int, disclosure: float) -> DataFrame:
+    """The words that disclose a protected value. All counts are of different texts, so copies weigh nothing in any of them."""
+    near = _contexts(found, reach)
+    seen = [F.countDistinct("copy").alias("n"), F.countDistinct("context").alias("contexts")]
+    values = near.groupBy("entity").agg(*seen).where(F.col("contexts") >= least).select("entity", F.col("n").alias("n_value"))
+    pairs = near.select("entity", "copy", "context", F.explode("words").alias("word")).groupBy("entity", "word").agg(*seen)
+    both = materialize(pairs.where(F.col("contexts") >= least).select("entity", "word", F.col("n").alias("n_both")).join(values, "entity"))
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("copy"), _words(F.col("text")).alias("words")).dropDuplicates(["copy"])
+    words = (texts.select(F.explode("words").alias("word")).join(both.select("word").distinct(), "word")
+             .groupBy("word").agg(F.count("*").alias("n_word")))
+    total = found.agg(F.countDistinct("copy").alias("n"))
+    told = F.log(F.col("n") * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
+    return (both.join(words, "word").join(F.broadcast(total))  # a single row
+            .where((told > 0) & (told >= disclosure * F.log(F.col("n") / F.col("n_value")))).select("word").distinct())
 
 
 def find_personal_data(docs: DataFrame, reach: int = 60, least: int = 3, disclosure: float = 0.8) -> DataFrame:
     """doc_id, ``row``, ``base`` and ``terms`` of each row of ``docs``; other columns than doc_id and text are ignored.
 
-    ``base`` holds the spans found by form, by kind and start; ``terms`` the words within
-    ``reach`` characters of a protected value that disclose at least the share
-    ``disclosure`` of it. Only words that ``least`` different contexts of the value hold
-    count, so copied passages are no evidence. ``row`` identifies equal rows. A NULL or
+    ``base`` holds the spans found by form, by kind and start; ``terms`` every occurrence, in
+    any text, of words that disclose at least the share ``disclosure`` of a protected value.
+    What stands within ``reach`` characters of a value counts as beside it. Only words that
+    ``least`` different contexts of the value hold count, so copied passages are no evidence. ``row`` identifies equal rows. A NULL or
     empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
@@ -74,20 +95,17 @@ def find_personal_data(docs: DataFrame, reach: int = 60, least: int = 3, disclos
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
         F.substring(text, F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))).alias("before"),
         F.substring(text, s["end"] + 1, F.lit(reach)).alias("after")))
-    found = materialize(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), around.alias("base"),
+    found = materialize(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("copy"), around.alias("base"),
                                     F.length(text).alias("size")))
 
-    near = _contexts(found, reach)
-    values = near.groupBy("entity").agg(F.countDistinct("context").alias("n_value")).where(F.col("n_value") >= least)
-    both = (near.groupBy("entity", "word").agg(F.countDistinct("context").alias("n_both"))
-            .where(F.col("n_both") >= least))
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).groupBy("word").count()
-    contexts = found.agg((F.sum("size") / (2 * reach)).alias("n"))
-    telling = (both.join(values, "entity").join(words, "word").join(F.broadcast(contexts))  # a single row
-               .where(F.log(F.col("n") * F.col("n_both") / (F.col("count") * F.col("n_value")))
-                      >= disclosure * F.log(F.col("n") / F.col("n_value"))).select("entity", "word"))
-    terms = (near.join(telling, ["entity", "word"]).groupBy("row").agg(F.array_sort(F.collect_set(F.struct(
-        F.lit("term").alias("kind"), "start", "end", F.col("word").alias("value")))).alias("terms")))
+    telling = materialize(_telling(docs, found, reach, least, disclosure))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    told = materialize(keyed.select("row", F.explode(_words(F.col("text"))).alias("word")).join(telling, "word")
+                       .groupBy("row").agg(F.collect_set("word").alias("words")))
+    places = matches(F.col("text"), "term", _WORD, ".", lambda v: F.array_contains("words", F.lower(v)))
+    terms = keyed.join(told, "row").select("row", F.transform(places, lambda t: F.struct(
+        t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end"), F.lower(t["value"]).alias("value"))).alias("terms"))
+    terms = terms.dropDuplicates(["row"])
     return found.join(terms, "row", "left").select("doc_id", "row", F.col("base").cast(
         "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>").alias("base"),
         F.coalesce("terms", F.array().cast(SPANS)).alias("terms"))

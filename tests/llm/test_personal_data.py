@@ -50,3 +50,15 @@ def test_telling_words_and_odd_rows(spark):
         assert cut[i, "x"] == texts[i].replace("Zuckmayer", "<term>").replace("z@mail.example.com", "<email>")
     assert cut[9, "x"] == texts[9]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_telling_words_are_found_in_copies_and_everywhere(spark):
+    """Invented people: 'Zuckmayer' stands beside one address, in passages of which one is copied many times."""
+    rnd = random.Random(2)
+    fill = lambda n=40: " ".join(rnd.choice(["the", "and", "off", "sea", "tree", "from"]) for _ in range(n))
+    beside = [f"Zuckmayer {i} z@mail.example.com {fill()}" for i in range(4)] + [f"{fill()} z@mail.example.com Zuckmayer"]
+    far = f"{beside[0]} {fill(60)} (Zuckmayer), {fill()}"
+    texts = [*beside, far, f"{fill()} Zuckmayer."] + [beside[1]] * 300 + [fill() for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in remove_personal_data(docs).collect()}
+    assert got == {i: t.replace("Zuckmayer", "<term>").replace("z@mail.example.com", "<email>") for i, t in enumerate(texts)}
