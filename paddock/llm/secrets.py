@@ -4,7 +4,8 @@ Some parts of a credential show what they are: a value assigned to ``password``,
 access key's prefix, a long hexadecimal string. Others are weak evidence alone: an
 address, a user name, a random-looking string. Each part has a role (identifier, secret
 or endpoint), and a weak one is reported only if a part that complements it lies within
-the same scope, a number of characters either side.
+the same scope, a number of characters either side. A part is no evidence for one that it
+overlaps, and the path of a link none for any link; a key in a link's query or login is.
 """
 
 from __future__ import annotations
@@ -44,33 +45,67 @@ WEAK = {
 }
 
 
-def _role(kind: Column) -> Column:
-    of = lambda role: [k for k, (r, *_) in {**STRONG, **WEAK}.items() if r == role]
-    return (F.when(kind.isin(of("secret")), "secret").when(kind.isin(of("identifier")), "identifier").otherwise("endpoint"))
+#: What a random string inside a link is taken for while parts are linked.
+_INSIDE = {"path": "secret", "key": "secret"}
+_ROLES = {**{kind: role for kind, (role, *_) in {**STRONG, **WEAK}.items()}, **_INSIDE}
+_COMPLEMENTS = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
+
+
+def _span(kind: Column, part: Column) -> Column:
+    return F.struct(kind.alias("kind"), part["start"].alias("start"), part["end"].alias("end"), part["value"].alias("value"))
+
+
+def _inside_links(parts: Column) -> Column:
+    """The parts, in order of their start, with random strings inside a link renamed to ``key`` or ``path``."""
+    def add(state: Column, part: Column) -> Column:
+        link = state["link"]
+        before = F.substring(link["value"], F.lit(1), part["start"] - link["start"])
+        login = link["value"].rlike("://[^/?#]*@") & ~before.rlike("://[^/?#]*@")
+        kind = F.when((part["kind"] != "random") | (part["start"] >= link["end"]), part["kind"]).when(
+            before.rlike("[?#]") | login, "key").otherwise("path")
+        return F.struct(F.when(part["kind"] == "endpoint", part).otherwise(link).alias("link"),
+                        F.concat(state["spans"], F.array(_span(kind, part))).alias("spans"))
+
+    none = F.struct(F.lit("").alias("kind"), F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit("").alias("value"))
+    return F.aggregate(parts, F.struct(none.alias("link"), F.array().cast(SPANS).alias("spans")), add, lambda s: s["spans"])
 
 
 def _linked(parts: Column, scope: int) -> Column:
     """The weak ones of the parts, which are in order of their start, that a part before complements.
 
-    One sweep: it remembers where the latest part of each role ended, so the cost is in
-    proportion to the parts and not to their pairs.
+    One sweep: it remembers where the last two parts of each kind ended, so the cost is in
+    proportion to the parts and not to their pairs. Parts of one kind don't overlap, so if the
+    last one reaches into a part, the one before it doesn't.
     """
     def add(state: Column, part: Column) -> Column:
-        role, near = _role(part["kind"]), lambda r: part["start"] - state[r] <= scope
-        joined = F.when(role == "secret", near("identifier") | near("endpoint")).otherwise(near("secret"))
-        return F.struct(*[F.when(role == r, F.greatest(state[r], part["end"])).otherwise(state[r]).alias(r)
-                          for r in ("identifier", "secret", "endpoint")],
-                        F.when(joined & part["kind"].isin(*WEAK), F.concat(state["spans"], F.array(part)))
+        def near(kind: str) -> Column:
+            last, start = state[kind], part["start"]
+            clear = F.when(last <= start, last).otherwise(state[f"{kind}_before"])
+            own = {"key": "endpoint", "endpoint": "key"}.get(kind)  # a link and the key that it carries
+            return start - (clear if own is None else F.when(part["kind"] == own, last).otherwise(clear)) <= scope
+
+        def any_near(role: str) -> Column:
+            found = F.lit(False)
+            for kind, of in _ROLES.items():
+                if of in _COMPLEMENTS[role]:
+                    apart = {"path": "endpoint", "endpoint": "path"}.get(kind)
+                    found = found | (near(kind) if apart is None else near(kind) & (part["kind"] != apart))
+            return found
+
+        role = lambda r: part["kind"].isin([k for k, of in _ROLES.items() if of == r])
+        joined = F.when(role("secret"), any_near("secret")).when(role("identifier"), any_near("identifier")).otherwise(any_near("endpoint"))
+        ends = [c for k in _ROLES for c in (F.when(part["kind"] == k, part["end"]).otherwise(state[k]).alias(k),
+                                            F.when(part["kind"] == k, state[k]).otherwise(state[f"{k}_before"]).alias(f"{k}_before"))]
+        return F.struct(*ends, F.when(joined & part["kind"].isin(*WEAK, *_INSIDE), F.concat(state["spans"], F.array(part)))
                         .otherwise(state["spans"]).alias("spans"))
 
     never = F.lit(-(1 << 30))
-    start = F.struct(never.alias("identifier"), never.alias("secret"), never.alias("endpoint"),
-                     F.array().cast(SPANS).alias("spans"))
+    start = F.struct(*[never.alias(name) for k in _ROLES for name in (k, f"{k}_before")], F.array().cast(SPANS).alias("spans"))
     return F.aggregate(parts, start, add, lambda s: s["spans"])
 
 
 def _by_start(spans: Column) -> Column:
-    order = F.array(*[F.lit(k) for k in (*STRONG, *WEAK)])
+    order = F.array(*[F.lit(k) for k in (*STRONG, *_INSIDE, *WEAK)])
     keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("a"), F.array_position(order, s["kind"]).alias("b"), s.alias("s")))
     return F.transform(F.array_sort(keyed), lambda k: k["s"])
 
@@ -89,8 +124,13 @@ def find_secrets(docs: DataFrame, scope: int = 300, strong: str = "strong", ever
     # A mirrored copy of the spans lets the same sweep look for complements behind a part.
     mirror = lambda spans: F.transform(spans, lambda s: F.struct(
         s["kind"].alias("kind"), (-s["end"]).alias("start"), (-s["start"]).alias("end"), s["value"].alias("value")))
-    both = F.array_union(_linked(_by_start(F.col(every)), scope), mirror(_linked(_by_start(mirror(F.col(every))), scope)))
-    return out.withColumn(every, F.when(F.size(every) > F.size(strong), _by_start(F.concat(strong, both)))
+
+    def linked(parts: Column) -> Column:
+        both = F.array_union(_linked(parts, scope), mirror(_linked(_by_start(mirror(parts)), scope)))
+        return F.transform(both, lambda s: _span(F.when(s["kind"].isin(*_INSIDE), "random").otherwise(s["kind"]), s))
+
+    weak = F.transform(F.array(_inside_links(_by_start(F.col(every)))), linked)[0]
+    return out.withColumn(every, F.when(F.size(every) > F.size(strong), _by_start(F.concat(strong, weak)))
                           .otherwise(F.col(strong)))
 
 
