@@ -93,9 +93,9 @@ def _mark(phrases: Phrases, ids: list[str], cut: bool):
                         [(s["start"], s["end"]) for s in old["_spans"][k].as_py()], np.int64).reshape(-1, 2)]))
                     n_words.append(b - a)
                     spans.append([{"start": s, "end": e} for s, e in mine])
-                    if cut and len(edge):
+                    if cut and mine:
                         raw, base = text.as_py().encode(), words.offset[k]
-                        ends = [0, *(p for s, e in edge.reshape(-1, 2) for p in (words.start[a + s] - base, words.end[a + e - 1] - base)), len(raw)]
+                        ends = [0, *(p for s, e in mine for p in (words.start[a + s] - base, words.end[a + e - 1] - base)), len(raw)]
                         texts.append(b"".join(raw[s:e] for s, e in zip(ends[::2], ends[1::2])).decode())
                     elif cut:
                         texts.append(text.as_py())
@@ -124,7 +124,7 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
     Adds ``_n_words``, ``_spans`` (merged runs of words, start and end) and ``_items`` (ids
     as strings, sorted). Words are compared in lower case. With ``cut``, the passages are
-    also taken out of ``text``; spans then count words of the text before each block. Items
+    also taken out of ``text``, after all items are searched; spans count words of the whole text. Items
     go to every task in blocks of about ``block_bytes``, each searched in a pass of its own,
     so their number has no limit. A NULL or empty text has no words and stays; rows are
     judged one by one.
@@ -140,7 +140,8 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         if phrases is None or not phrases.by_length:
             phrases = Phrases(np.zeros(1, np.uint64), np.zeros(int(_PROBE) + 1, bool), {}, {})
         shared = docs.sparkSession.sparkContext.broadcast((phrases, table["item_id"].to_pylist()))
-        out = out.mapInArrow(lambda batches, shared=shared: _mark(*shared.value, cut)(batches), out.schema)
+        last = block == max(blocks, 1) - 1
+        out = out.mapInArrow(lambda batches, shared=shared, last=last: _mark(*shared.value, cut and last)(batches), out.schema)
     return out
 
 

@@ -56,3 +56,12 @@ def test_cut_and_odd_tables(spark):
     assert [r.text for r in cut.collect()] == ["Before: , after", "one two", None]
     assert mark_benchmark_passages(docs, benchmark.limit(0)).where("size(_items) > 0").count() == 0
     assert mark_benchmark_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_cut_does_not_depend_on_blocks(spark):
+    """Invented items whose passages overlap in the text."""
+    words = [f"w{i}" for i in range(60)]
+    items = spark.createDataFrame([(i, " ".join(words[i:i + 14])) for i in range(5, 40, 7)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "none of them"), (3, None)], "doc_id int, text string")
+    one, many = (sorted(map(str, mark_benchmark_passages(docs, items, cut=True, block_bytes=b).collect())) for b in (1 << 20, 40))
+    assert one == many and "w4  w47" in one[0]
