@@ -20,42 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.words import NOT_SPACE, batch_words, mix, run_hashes
+from paddock.llm.similar_sets import link_groups, named_rows, set_name, text_sets, word_runs
+from paddock.llm.words import mix
 from paddock.session import materialize
 
 CHUNK = 1 << 22  # n-grams looked through at a time for frequent ones
 ROOM = 1 << 21  # frequent n-grams whose frequency every task knows
-MARKS = 16  # 64-bit words of parity marks for each set
-
-
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    """The different values, sorted."""
-    hashes = np.sort(hashes)
-    new = np.ones(len(hashes), bool)
-    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
-    return hashes[new]
-
-
-def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Sorted hashes of the distinct ``size``-word runs of each text; a shorter text is one run."""
-    for words in batch_words(texts, NOT_SPACE, lower=True):
-        runs = run_hashes(words.hash, np.arange(max(len(words.hash) - size + 1, 0)), size)
-        for a, b in zip(words.first, words.first[1:]):
-            if b - a >= size:
-                yield _distinct(runs[a:b - size + 1])
-            else:
-                yield run_hashes(words.hash[a:b], np.zeros(int(b > a), np.int64), b - a)
-
-
-def _name(found: np.ndarray) -> int:
-    """One number for a whole set."""
-    return int(mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
-
-
-def _marks(found: np.ndarray) -> np.ndarray:
-    """Whether an odd number of n-grams falls on each bit: marks differ in no more bits than sets do in n-grams."""
-    count = np.bincount((found & np.uint64(64 * MARKS - 1)).view(np.int64), minlength=64 * MARKS)
-    return np.packbits(count.astype(np.uint8) & 1).view(np.int64)
 
 
 def _repeated(size: int):
@@ -68,8 +38,8 @@ def _repeated(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, names, total = [], set(), 0
         for batch in batches:
-            for found in _sets(batch["text"], size):
-                if (name := _name(found)) in names:
+            for found in word_runs(batch["text"], size):
+                if (name := set_name(found)) in names:
                     continue
                 names.add(name)
                 held.append(found)
@@ -120,26 +90,15 @@ def _classes(n: int, percent: int) -> list[int]:
     return [k, k + 1] if 100 * n >= percent * math.ceil(width ** (k + 1) - 1e-6) else [k]
 
 
-def _named(size: int):
-    """The name, size and marks of each text's set."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(_name(s), len(s), _marks(s)) for s in _sets(batch["text"], size)]
-            marks = pa.array([m for *_, m in found], pa.list_(pa.int64()))
-            yield pa.record_batch([batch["doc_id"], pa.array([name for name, *_ in found], pa.int64()),
-                                   pa.array([n for _, n, _ in found], pa.int64()), marks], ["doc_id", "name", "n", "marks"])
-    return rows
-
-
 def _indexed(size: int, percent: int, frequent):
     """List entries of each text's set: ``behind`` counts its n-grams from the entry's position on."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sets, held = [], [], 0
-            for found in _sets(batch["text"], size):
+            for found in word_runs(batch["text"], size):
                 if not len(found):
                     continue
-                name, front = _name(found), _front(found, percent, frequent.value)
+                name, front = set_name(found), _front(found, percent, frequent.value)
                 for k in _classes(len(found), percent):
                     keys.append(mix(front + np.uint64(k * 1_000_003)))
                     sets.append((name, len(found), len(front)))
@@ -159,100 +118,36 @@ def _entries(keys: list[np.ndarray], sets: list[tuple[int, int, int]]) -> pa.Rec
                             pa.array(np.repeat(n, front)), pa.array(behind)], ["key", "name", "n", "behind"])
 
 
-def _compared(size: int):
-    """How much each pair of texts has in common."""
+def _named(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b))
-                    for a, b in zip(_sets(batch["text_a"], size), _sets(batch["text_b"], size))]
-            same = pa.array(np.array([common / max(total - common, 1) for common, total in both], np.float64))
-            yield pa.record_batch([batch["a"], batch["b"], same], ["a", "b", "same"])
+            yield named_rows(batch, list(word_runs(batch["text"], size)))
     return rows
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of ``edges`` (a, b): every node and the smallest one that it reaches.
-
-    Alternates large-star and small-star steps until the edges stay as they are; each node
-    only ever meets the minimum of its neighbours.
-    """
-    edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        state = now
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                                                                F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-        edges = materialize(small.select("e.*").where("a <> b").distinct())
+def copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of near copies as ``near_copies`` returns them, with what ``keep_one_of_each`` needs."""
+    sets = text_sets(docs, _named(size))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs.select("text"), size))
+    # Most n-grams stand in one set alone, so the index isn't stored: it is made once to find the shared ones and again for their rows.
+    keys = docs.select("text").mapInArrow(_indexed(size, percent, frequent), "key bigint, name bigint, n bigint, behind bigint")
+    # The set with the fewest rare n-grams of its own in front lies in the middle of its copies and links most of them.
+    # Thousandths are exact enough to find it, and whole numbers take far less room in the shuffle than fractions.
+    pivots = materialize(keys.groupBy("key").agg(
+        F.min("name").alias("c"), F.max("name").alias("d"), F.max_by("name", F.expr("1000 * behind div n")).alias("pivot")).where("c < d").select("key", "pivot"))
+    lists = materialize(keys.join(pivots, "key").distinct())
+    return link_groups(docs, sets, lists, size, percent)
 
 
-def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, rounds: int = 1) -> DataFrame:
+def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of ``docs``.
 
     Two texts link when their sets of ``size``-word runs have at least ``percent`` % in
     common; component_id is the smallest doc_id that links lead to. Words are compared in
     lower case. A text with fewer words is one run. A NULL, empty or blank text links with
-    nothing and keeps its own doc_id; rows that repeat are copies of each other. Lists get a
-    pivot ``rounds`` times before the rest is compared in pairs; that changes the cost alone.
+    nothing and keeps its own doc_id; rows that repeat are copies of each other.
     """
-    texts = docs.select("doc_id", "text")
-    sets = materialize(texts.mapInArrow(_named(size), f"doc_id {dict(docs.dtypes)['doc_id']}, name bigint, n bigint, marks array<bigint>"))
-    first = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts, size))
-    keys = materialize(texts.mapInArrow(_indexed(size, percent, frequent), "key bigint, name bigint, n bigint, behind bigint"))
-    # The set with the fewest rare n-grams of its own in front lies in the middle of its copies and links most of them.
-    # Thousandths are exact enough to find it, and whole numbers take far less room in the shuffle than fractions.
-    pivots = keys.groupBy("key").agg(F.min("name").alias("c"), F.max("name").alias("d"), F.max_by("name", F.expr("1000 * behind div n")).alias("pivot")
-                                     ).where("c < d").select("key", "pivot")
-    lists = materialize(keys.join(pivots, "key").distinct())
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.distinct())
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(first, "name")
-        found = texts.join(wanted, "doc_id").dropDuplicates(["name"]).select("name", "text")
-        one, two = (found.select(F.col("name").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-        return materialize(pairs.join(one, "a").join(two, "b").mapInArrow(_compared(size), "a bigint, b bigint, same double"))
-
-    least = percent / 100 - 1e-12
-    compared, group, pivot = None, None, F.col("pivot")
-    for turn in range(rounds):
-        new = compare(lists.withColumn("pivot", pivot).where("name <> pivot").select(
-            F.greatest("name", "pivot").alias("a"), F.least("name", "pivot").alias("b")))
-        compared = new if compared is None else compared.union(new)
-        group = materialize(components(compared.where(F.col("same") >= least).select("a", "b")))
-        # What is left are lists that hold sets of several groups; the next turn compares them with another member.
-        placed = lists.select("key", "name", "n", "behind").join(group.withColumnRenamed("node", "name"), "name", "left").withColumn(
-            "component", F.coalesce("component", "name"))
-        mixed = placed.groupBy("key").agg(
-            F.min("component").alias("c"), F.max("component").alias("d"),
-            F.min(F.struct(F.xxhash64("name", F.lit(turn)), "name"))["name"].alias("pivot")).where("c < d").select("key", "pivot")
-        lists, pivot = materialize(placed.join(mixed, "key")), F.col("pivot")
-
-    known = compared.select("a", "b", "same").union(compared.select("b", "a", "same")).toDF("name", "pivot", "same")
-    placed = materialize(lists.join(known.groupBy("name", "pivot").agg(F.max("same").alias("same")), ["name", "pivot"], "left"))
-    marks = sets.join(placed.select("name").distinct(), "name", "left_semi").select("name", "marks").dropDuplicates(["name"])
-    placed = placed.join(marks, "name")
-    x, y = placed.alias("x"), placed.alias("y")
-    differ = " + ".join(f"bit_count(x.marks[{i}] ^ y.marks[{i}])" for i in range(MARKS))
-    open_pairs = x.join(y, F.expr(f"""x.key = y.key AND x.component < y.component AND coalesce(abs(x.same - y.same), 0) <= {1 - least}
-        AND {100 + percent} * least(x.behind, y.behind) >= {percent} * (x.n + y.n)
-        AND {100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)"""))
-    more = compare(open_pairs.select(F.expr("greatest(x.name, y.name)").alias("a"), F.expr("least(x.name, y.name)").alias("b"))
-                   .distinct().join(compared, ["a", "b"], "left_anti"))
-    group = components(compared.union(more).where(F.col("same") >= least).select("a", "b"))
-
-    grouped = sets.join(group.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
-    lowest = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(lowest, "component", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return copy_groups(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
