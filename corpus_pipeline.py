@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.benchmark_passages import mark_benchmark_passages
-from paddock.llm.near_copies import near_copies
+from paddock.llm.near_copies import copy_groups
 from paddock.llm.packing import pack, read_ranks
 from paddock.llm.quality import train_quality, with_score
 from paddock.llm.secrets import remove_secrets
+from paddock.llm.similar_sets import keep_one_of_each
 from paddock.session import materialize
 
 
@@ -21,32 +22,36 @@ def _same_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model, fitted on the labelled ones, scores under 0.3."""
+    """Drop documents that the quality model, fitted on the labelled ones, scores under 0.3.
+
+    NULL and empty texts are scored like any other, and equal texts get equal scores.
+    """
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_score(docs, model).where("score >= 0.3").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whatever the columns are called
+    return with_score(rows, model).where("score >= 0.3").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, and one of rows that share it."""
-    groups = materialize(near_copies(docs))
-    first = groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("kept")).agg(F.count("*").alias("rows"))
-    kept = docs.join(first, F.expr("doc_id <=> kept"))
-    single, repeated = kept.where("rows = 1"), kept.where("rows > 1").dropDuplicates(["kept"])
-    return single.union(repeated).select(*docs.columns)
+    """Keep the document with the smallest doc_id of each group of near copies.
+
+    Of rows with the same doc_id and text one stays. Documents without words all stay, and so do
+    different texts that share a doc_id or have none.
+    """
+    return keep_one_of_each(docs, materialize(copy_groups(docs)))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages of the benchmark out of the texts."""
+    """Take passages of the benchmark out of the texts; NULL and empty texts and repeated rows stay as they are."""
     return _same_columns(mark_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), cut=True), docs)
 
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by their kind."""
+    """Replace secrets in the texts by their kind; NULL and empty texts and repeated rows stay as they are."""
     return _same_columns(remove_secrets(docs), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents in training sequences of 1024 tokens."""
+    """Places of all documents in training sequences of 1024 tokens; a NULL text counts as empty."""
     return pack(docs, read_ranks())
 
 
