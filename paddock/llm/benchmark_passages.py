@@ -126,13 +126,13 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     as strings, sorted). Words are compared in lower case. With ``cut``, the passages are
     also taken out of ``text``, after all items are searched; spans count words of the whole text. Items
     go to every task in blocks of about ``block_bytes``, each searched in a pass of its own,
-    so their number has no limit. A NULL or empty text has no words and stays; rows are
+    so their number has no limit. Columns with the names of the three are replaced. A NULL or empty text has no words and stays; rows are
     judged one by one.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes)
-    out = docs.selectExpr("*", "0L AS _n_words", "CAST(array() AS array<struct<start:bigint,end:bigint>>) AS _spans",
+    out = docs.drop("_n_words", "_spans", "_items").selectExpr("*", "0L AS _n_words", "CAST(array() AS array<struct<start:bigint,end:bigint>>) AS _spans",
                           "CAST(array() AS array<string>) AS _items")
     for block in range(max(blocks, 1)):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))) == block).toArrow()

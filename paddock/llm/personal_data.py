@@ -116,9 +116,10 @@ def remove_personal_data(docs: DataFrame, **options) -> DataFrame:
     bare = lambda c: F.transform(c, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     found = (find_personal_data(docs, **options).dropDuplicates(["row"])
              .select(F.col("row").alias("_row"), F.concat(bare("base"), bare("terms")).alias("_spans")).where(F.size("_spans") > 0))
-    joined = docs.join(found, F.xxhash64("doc_id", "text") == F.col("_row"), "left")
-    cut = F.when(F.col("_row").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_spans")))
-    return joined.withColumn("text", cut).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64("doc_id", "text").alias("_key"))
+    joined = rows.join(found, F.expr("_key = _row"), "left").withColumn("_text", F.col("_doc")["text"])
+    cut = F.when(F.col("_row").isNull(), F.col("_text")).otherwise(redact(F.col("_text"), F.col("_spans")))
+    return joined.select(*[(cut if c == "text" else F.col("_doc")[c]).alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

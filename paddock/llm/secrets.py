@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.spans import SPANS, count, matches, redact, written
+from paddock.llm.spans import SPANS, bind, count, matches, redact, sweep, written
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGN = rf"(?i:password|passwd|secret|token|api_?key){_VALUE}[A-Za-z0-9+/_.=-]+"
@@ -57,17 +57,14 @@ def _span(kind: Column, part: Column) -> Column:
 
 def _inside_links(parts: Column) -> Column:
     """The parts, in order of their start, with random strings inside a link renamed to ``key`` or ``path``."""
-    def add(state: Column, part: Column) -> Column:
-        link = state["link"]
+    def named(link: Column, part: Column) -> Column:
         before = F.substring(link["value"], F.lit(1), part["start"] - link["start"])
         login = link["value"].rlike("://[^/?#]*@") & ~before.rlike("://[^/?#]*@")
-        kind = F.when((part["kind"] != "random") | (part["start"] >= link["end"]), part["kind"]).when(
-            before.rlike("[?#]") | login, "key").otherwise("path")
-        return F.struct(F.when(part["kind"] == "endpoint", part).otherwise(link).alias("link"),
-                        F.concat(state["spans"], F.array(_span(kind, part))).alias("spans"))
+        return _span(F.when((part["kind"] != "random") | (part["start"] >= link["end"]), part["kind"]).when(
+            before.rlike("[?#]") | login, "key").otherwise("path"), part)
 
     none = F.struct(F.lit("").alias("kind"), F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit("").alias("value"))
-    return F.aggregate(parts, F.struct(none.alias("link"), F.array().cast(SPANS).alias("spans")), add, lambda s: s["spans"])
+    return sweep(parts, none, lambda link, part: F.when(part["kind"] == "endpoint", part).otherwise(link), named, SPANS)
 
 
 def _linked(parts: Column, scope: int) -> Column:
@@ -77,7 +74,7 @@ def _linked(parts: Column, scope: int) -> Column:
     proportion to the parts and not to their pairs. Parts of one kind don't overlap, so if the
     last one reaches into a part, the one before it doesn't.
     """
-    def add(state: Column, part: Column) -> Column:
+    def joined(state: Column, part: Column) -> Column:
         def near(kind: str) -> Column:
             last, start = state[kind], part["start"]
             clear = F.when(last <= start, last).otherwise(state[f"{kind}_before"])
@@ -93,15 +90,16 @@ def _linked(parts: Column, scope: int) -> Column:
             return found
 
         role = lambda r: part["kind"].isin([k for k, of in _ROLES.items() if of == r])
-        joined = F.when(role("secret"), any_near("secret")).when(role("identifier"), any_near("identifier")).otherwise(any_near("endpoint"))
-        ends = [c for k in _ROLES for c in (F.when(part["kind"] == k, part["end"]).otherwise(state[k]).alias(k),
-                                            F.when(part["kind"] == k, state[k]).otherwise(state[f"{k}_before"]).alias(f"{k}_before"))]
-        return F.struct(*ends, F.when(joined & part["kind"].isin(*WEAK, *_INSIDE), F.concat(state["spans"], F.array(part)))
-                        .otherwise(state["spans"]).alias("spans"))
+        found = F.when(role("secret"), any_near("secret")).when(role("identifier"), any_near("identifier")).otherwise(any_near("endpoint"))
+        return F.when(found & part["kind"].isin(*WEAK, *_INSIDE), part)
+
+    def step(state: Column, part: Column) -> Column:
+        return F.struct(*[c for k in _ROLES for c in (F.when(part["kind"] == k, part["end"]).otherwise(state[k]).alias(k),
+                                                      F.when(part["kind"] == k, state[k]).otherwise(state[f"{k}_before"]).alias(f"{k}_before"))])
 
     never = F.lit(-(1 << 30))
-    start = F.struct(*[never.alias(name) for k in _ROLES for name in (k, f"{k}_before")], F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(parts, start, add, lambda s: s["spans"])
+    start = F.struct(*[never.alias(name) for k in _ROLES for name in (k, f"{k}_before")])
+    return F.filter(sweep(parts, start, step, joined, SPANS), lambda s: s.isNotNull())
 
 
 def _by_start(spans: Column) -> Column:
@@ -126,10 +124,14 @@ def find_secrets(docs: DataFrame, scope: int = 300, strong: str = "strong", ever
         s["kind"].alias("kind"), (-s["end"]).alias("start"), (-s["start"]).alias("end"), s["value"].alias("value")))
 
     def linked(parts: Column) -> Column:
-        both = F.array_union(_linked(parts, scope), mirror(_linked(_by_start(mirror(parts)), scope)))
-        return F.transform(both, lambda s: _span(F.when(s["kind"].isin(*_INSIDE), "random").otherwise(s["kind"]), s))
-
-    weak = F.transform(F.array(_inside_links(_by_start(F.col(every)))), linked)[0]
+        both = _by_start(F.concat(_linked(parts, scope), mirror(_linked(_by_start(mirror(parts)), scope))))
+        # A part linked both ways is there twice, one after the other.
+        again = lambda last, part: F.when((last["start"] < part["start"]) | (last["kind"] != part["kind"]), part)
+        once = F.filter(sweep(both, _span(F.lit(""), F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit("").alias("value"))),
+                              lambda last, part: part, again, SPANS), lambda s: s.isNotNull())
+        return F.transform(once, lambda s: _span(F.when(s["kind"].isin(*_INSIDE), "random").otherwise(s["kind"]), s))
+
+    weak = bind(_inside_links(_by_start(F.col(every))), linked)
     return out.withColumn(every, F.when(F.size(every) > F.size(strong), _by_start(F.concat(strong, weak)))
                           .otherwise(F.col(strong)))
 

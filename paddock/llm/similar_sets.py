@@ -108,7 +108,8 @@ def link_groups(docs: DataFrame, sets: DataFrame, lists: DataFrame, size: int, p
         pairs = materialize(pairs.distinct())
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(first, "name").select("name", "first.*")
         texts = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("key"))
-        found = texts.join(wanted, F.expr("key = copy AND id <=> doc_id")).dropDuplicates(["name"]).select("name", "text")
+        # Stored, so that the joins of a pivot with many partners can be split.
+        found = materialize(texts.join(wanted, F.expr("key = copy AND id <=> doc_id")).dropDuplicates(["name"]).select("name", "text"))
         one, two = (found.select(F.col("name").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         return materialize(pairs.join(one, "a").join(two, "b").mapInArrow(_compared(size), "a bigint, b bigint, same double"))
 
