@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,16 @@ from paddock.llm.similar_sets import keep_one_of_each
 from paddock.session import materialize
 
 
-def _same_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with n_chars brought up to date where it exists."""
+def _with_texts(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the texts that ``change`` makes, and n_chars brought up to date where it exists.
+
+    ``change`` sees the text and the row as it was, so columns may have any names.
+    """
+    changed = change(docs.select(F.struct("*").alias("row"), "text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +49,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages of the benchmark out of the texts; NULL and empty texts and repeated rows stay as they are."""
-    return _same_columns(mark_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), cut=True), docs)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _with_texts(docs, lambda rows: mark_benchmark_passages(rows, benchmark, cut=True))
 
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind; NULL and empty texts and repeated rows stay as they are."""
-    return _same_columns(remove_secrets(docs), docs)
+    return _with_texts(docs, remove_secrets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
