@@ -193,29 +193,43 @@ def stage_corrections(settled: DataFrame, car: DataFrame) -> DataFrame:
                      & (F.col("official_position") != F.col("live_position"))).alias("corrected"))
 
 
-def lap_history(car: DataFrame) -> DataFrame:
-    """Position of each tracked driver at each lap seen; the race's first document seeds lap 0.
-
-    All parts are order-free aggregates (first document, latest entry per lap),
-    which is what lets a stream merge them batch by batch and match the batch result.
-    """
+def lap_parts(car: DataFrame) -> DataFrame:
+    """Each driver's latest position on each lap, and the grid of the race's first document as lap NULL."""
     live = car.where(F.col("feed_type") == 0)
-    key = F.struct("captured_at", "landed_at")
-    seed_key = live.groupBy("race_id").agg(F.min(key).alias("_seed"))
-    seed = live.join(seed_key, "race_id").where(key == F.col("_seed"))
-    seed = seed.where(F.col("driver_id").isNotNull()).groupBy("race_id", "driver_id").agg(
-        F.min("starting_position").alias("seed_position"))
-    entries = live.where(F.col("driver_id").isNotNull() & F.col("lap_number").isNotNull()).groupBy(
-        "race_id", "driver_id", F.col("lap_number").alias("lap")).agg(
-        F.max_by("running_position", F.struct("captured_at", "landed_at", "running_position")).alias("position"))
-    tracked = entries.join(seed.select("race_id", "driver_id"), ["race_id", "driver_id"], "left_semi")
-    tracked = tracked.withColumn("_entry", F.lit(True))
-    lap0 = seed.select("race_id", "driver_id", F.lit(0).alias("lap"), F.col("seed_position").alias("_seed_pos"))
-    j = tracked.join(lap0, ["race_id", "driver_id", "lap"], "full")
+    at = ["race_id", "driver_id", "captured_at", "landed_at"]
+    return merge_lap_parts(live.where(F.col("driver_id").isNotNull() & F.col("lap_number").isNotNull()).select(
+        *at, F.col("lap_number").alias("lap"), F.col("running_position").alias("position")).union(
+        live.select(*at, F.lit(None).cast("int"), "starting_position")))
+
+
+def merge_lap_parts(parts: DataFrame) -> DataFrame:
+    """The parts of several sets of documents as those of all of them together."""
+    latest = F.max(F.struct("captured_at", "landed_at", "position")).alias("_l")
+    laps = parts.where(F.col("lap").isNotNull()).groupBy("race_id", "driver_id", "lap").agg(latest).select(
+        "race_id", "driver_id", "_l.captured_at", "_l.landed_at", "lap", "_l.position")
+    grid = parts.where(F.col("lap").isNull())
+    first = grid.groupBy("race_id").agg(F.min(F.struct("captured_at", "landed_at")).alias("_f"))
+    grid = grid.join(first, "race_id").where(F.struct("captured_at", "landed_at").eqNullSafe(F.col("_f")))
+    return laps.union(grid.groupBy("race_id", "driver_id", "captured_at", "landed_at", "lap").agg(
+        F.min("position").alias("position")))
+
+
+def lap_positions(parts: DataFrame) -> DataFrame:
+    """Position of each tracked driver at each lap seen; the race's first document seeds lap 0."""
+    seed = parts.where(F.col("lap").isNull() & F.col("driver_id").isNotNull()).select(
+        "race_id", "driver_id", F.lit(0).alias("lap"), F.col("position").alias("_seed_pos"))
+    tracked = parts.where(F.col("lap").isNotNull()).join(seed.select("race_id", "driver_id"), ["race_id", "driver_id"], "left_semi")
+    j = tracked.select("race_id", "driver_id", "lap", "position", F.lit(True).alias("_entry")).join(
+        seed, ["race_id", "driver_id", "lap"], "full")
     return j.select("race_id", "driver_id", F.col("lap").cast("int"),
                     F.when(F.col("_entry"), F.col("position")).otherwise(F.col("_seed_pos")).alias("position"))
 
 
+def lap_history(car: DataFrame) -> DataFrame:
+    """Lap by lap positions from car rows; see :func:`lap_positions`."""
+    return lap_positions(lap_parts(car))
+
+
 def settled_finish(settled: DataFrame, car: DataFrame) -> DataFrame:
     """Finishing position and laps led of each car in the document that settles a race's finish."""
     fin = numbered_stages(settled).where(F.col("stage") == 0)

@@ -254,17 +254,12 @@ def live_stage_results(spark: SparkSession, root: str) -> DataFrame:
     wh = jobs.load_warehouse(spark, root, f"{base}/warehouse")
     calendar = materialize(t.race_calendar.select("race_id", *SEASON, "stage_length"))
 
-    def write(rows: DataFrame, name: str) -> None:
-        (rows.withColumn("race_bucket", live.race_bucket(64)).hint("rebalance", "race_bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_bucket")
-         .parquet(f"{base}/{name}"))
-
     def on_batch(status: DataFrame, cars: DataFrame, docs: None, touched: DataFrame, epoch: int) -> None:
         settled = materialize(live_ops.settled_snapshots(status, live_ops.stage_ends(status)))
         rows, rejects = live_ops.stage_results(settled, cars, calendar)
         rows = materialize(rows)
-        write(rows, "rows")
-        write(rejects, "rejects")
+        live.write_races(rows, f"{base}/rows")
+        live.write_races(rejects, f"{base}/rejects")
         seasons = calendar.join(touched, "race_id", "left_semi").select(*SEASON).distinct()
         stored = wh.read("results").join(seasons, list(SEASON), "left_semi")
         wh.write("results", live_ops.store_stage_results(stored, rows))
@@ -272,7 +267,7 @@ def live_stage_results(spark: SparkSession, root: str) -> DataFrame:
     live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=(), on_batch=on_batch,
                       keep_docs=False)
     schema = "race_id BIGINT, stage INT, driver_id BIGINT, position INT, laps_led INT, settled_at TIMESTAMP"
-    return spark.read.schema(schema + ", race_bucket INT").parquet(f"{base}/rows").drop("race_bucket")
+    return spark.read.schema(schema).parquet(f"{base}/rows")
 
 
 LIVE_STAGE_RESULTS_SQL = _ENDS + """,

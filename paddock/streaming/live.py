@@ -1,14 +1,11 @@
 """Follow running races as a stream.
 
-Each micro-batch of landed documents is reduced to two narrow logs (document
-status, and car positions), plus the few key documents the table merges need
-when a per-batch hook is given, written under its epoch and split by race bucket,
-so a replayed epoch overwrites its own log instead of adding to it and a batch
-reads back only the buckets of the races it touched. The outputs of every race the
-batch touched are then recomputed from the logs with the batch operators of
-``paddock.operators.live`` and written with dynamic partition overwrite, one
-partition per race bucket. A late document therefore rewrites only its race's
-bucket, and the final tables equal the batch result over all documents.
+Each micro-batch of landed documents is reduced to narrow rows (document status, car positions,
+positions by lap), plus the few key documents the table merges need when a per-batch hook is given.
+They are merged into the stored state of the races that the batch touches (``paddock.streaming.state``),
+and the outputs of these races alone are then computed from it with the batch operators of
+``paddock.operators.live``. Outputs are stored by race, so a late document rewrites only its own
+race, and the final tables equal the batch result over all documents.
 """
 
 from __future__ import annotations
@@ -21,18 +18,21 @@ from pyspark.sql.types import StructType
 
 from paddock import schemas
 from paddock.operators import live
+from paddock.session import by_race
 from paddock.sources.feeds import stream_feeds
+from paddock.streaming.state import RaceState
 
-LOG_SCHEMAS = {
+STATE_SCHEMAS = {
     "status": (
         "series_id BIGINT, race_id BIGINT, captured_at TIMESTAMP, landed_at TIMESTAMP, lap_number INT, "
-        "flag_state INT, stage_end INT, laps_in_race INT, epoch BIGINT"),
+        "flag_state INT, stage_end INT, laps_in_race INT"),
     "cars": (
         "series_id BIGINT, race_id BIGINT, feed_type INT, captured_at TIMESTAMP, landed_at TIMESTAMP, "
-        "lap_number INT, driver_id BIGINT, running_position INT, starting_position INT, laps_led INT, "
-        "epoch BIGINT"),
+        "lap_number INT, driver_id BIGINT, running_position INT, starting_position INT, laps_led INT"),
+    # The latest position of each driver on each lap, and the grid as lap NULL.
+    "laps": "race_id BIGINT, driver_id BIGINT, captured_at TIMESTAMP, landed_at TIMESTAMP, lap INT, position INT",
     # Whole documents, but only those the table merges pick (see ``live.key_docs``).
-    "docs": schemas.ddl("race_feeds") + ", epoch BIGINT",
+    "docs": schemas.ddl("race_feeds"),
 }
 
 OUTPUT_SCHEMAS = {
@@ -48,12 +48,12 @@ OUTPUT_SCHEMAS = {
 }
 
 
-# The logs each output is computed from.
+# The state each output is computed from.
 NEEDS = {"lap_changes": {"status"}, "stage_transitions": {"status"}, "stage_ends": {"status"},
-         "settled": {"status"}, "stage_corrections": {"status", "cars"}, "lap_history": {"cars"}}
+         "settled": {"status"}, "stage_corrections": {"status", "cars"}, "lap_history": {"laps"}}
 
 
-def _outputs(status: DataFrame, cars: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _outputs(status: DataFrame, cars: DataFrame, laps: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     ends = live.stage_ends(status) if status is not None else None
     settled = live.settled_snapshots(status, ends) if status is not None else None
     return {
@@ -62,76 +62,63 @@ def _outputs(status: DataFrame, cars: DataFrame) -> dict[str, Callable[[], DataF
         "stage_ends": lambda: ends,
         "settled": lambda: settled,
         "stage_corrections": lambda: live.stage_corrections(settled, cars),
-        "lap_history": lambda: live.lap_history(cars),
+        "lap_history": lambda: live.lap_positions(laps),
     }
 
 
-def read_log(spark: SparkSession, out_root: str, name: str, buckets: list[int] | None = None) -> DataFrame:
-    """A log of every epoch; with ``buckets``, only those race buckets' folders are read."""
-    rows = spark.read.schema(LOG_SCHEMAS[name] + ", race_bucket INT").parquet(f"{out_root}/_log/{name}")
-    if buckets is not None:
-        rows = rows.where(F.col("race_bucket").isin(buckets))
-    return rows.drop("epoch", "race_bucket")
-
-
 def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """An output table written by :func:`follow_races` (empty when nothing was produced)."""
     schema = StructType.fromDDL(OUTPUT_SCHEMAS[name])
-    df = spark.read.schema(OUTPUT_SCHEMAS[name] + ", race_bucket INT").parquet(f"{out_root}/{name}")
+    df = spark.read.schema(schema).parquet(f"{out_root}/{name}")
     return df.select(*[f.name for f in schema.fields])
 
 
-def race_bucket(n: int, race_id=None):
-    """The output partition of a race: a stable hash bucket of its id."""
-    return F.pmod(F.xxhash64(F.col("race_id") if race_id is None else race_id), F.lit(n)).cast("int")
+def write_races(rows: DataFrame, path: str) -> None:
+    """Replace the stored rows of the races in ``rows``; each race has a folder."""
+    (by_race(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("race_id").parquet(path))
 
 
 def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: tuple[str, ...] = tuple(OUTPUT_SCHEMAS),
                  max_files: int | None = None, on_batch: Callable | None = None,
-                 available_now: bool = True, buckets_n: int = 64, keep_docs: bool = True):
+                 available_now: bool = True, keep_docs: bool = True):
     """Run the live-race stream from ``feeds_path`` into ``out_root``.
 
-    ``outputs`` names the tables to maintain; each is partitioned into
-    ``buckets_n`` race buckets, and a batch rewrites the buckets of the races it
-    touched (recomputing every race in them, so a bucket is always whole). ``on_batch(status, cars, docs,
-    touched, epoch)`` runs after them, for work such as seeding entrants, storing settled stages
-    and rescoring; ``docs`` holds the key documents of the touched races (None without ``keep_docs``). With ``available_now`` the stream processes what has landed and
-    stops; otherwise the running query is returned.
+    ``outputs`` names the tables to maintain; a batch rewrites the races it touched.
+    ``on_batch(status, cars, docs, touched, epoch)`` runs after them, for work such as seeding entrants,
+    storing settled stages and rescoring; it gets all that is known of the touched races, and ``docs`` holds
+    their key documents (None without ``keep_docs``). With ``available_now`` the stream processes what has
+    landed and stops; otherwise the running query is returned. A document without race_id belongs to no race.
     """
-    logs = set().union(*[NEEDS[name] for name in outputs])
+    needed = set().union(*[NEEDS[name] for name in outputs])
     if on_batch is not None:
-        logs |= {"status", "cars", "docs"} if keep_docs else {"status", "cars"}
+        needed |= {"status", "cars", "docs"} if keep_docs else {"status", "cars"}
     for name in outputs:
-        empty = spark.createDataFrame([], OUTPUT_SCHEMAS[name] + ", race_bucket INT")
-        empty.write.mode("append").partitionBy("race_bucket").parquet(f"{out_root}/{name}")
+        empty = spark.createDataFrame([], OUTPUT_SCHEMAS[name])
+        empty.write.mode("append").partitionBy("race_id").parquet(f"{out_root}/{name}")
+    made: set[str] = set()
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            for name, build in (("status", live.status_rows), ("cars", live.car_rows), ("docs", live.key_docs)):
-                if name in logs:
-                    (build(batch).withColumns({"epoch": F.lit(epoch).cast("bigint"),
-                                               "race_bucket": race_bucket(buckets_n)})
-                     .hint("rebalance", "race_bucket")
-                     .write.mode("overwrite").partitionBy("race_bucket")
-                     .parquet(f"{out_root}/_log/{name}/epoch={epoch}"))
-            touched = batch.select("race_id").distinct()
-            # At most ``buckets_n`` small integers: the folders this batch must read back.
-            buckets = [r[0] for r in touched.select(race_bucket(buckets_n)).distinct().collect()]
-
-            def log(name: str):
-                return read_log(spark, out_root, name, buckets)
-
-            status = log("status").distinct() if "status" in logs else None
-            cars = log("cars") if "cars" in logs else None
-            built = _outputs(status, cars)
+            races = [r[0] for r in batch.where("race_id IS NOT NULL").select("race_id").distinct().collect()]
+            state = RaceState(spark, f"{out_root}/_state", epoch, races, STATE_SCHEMAS, made)
+            known = {}
+            if "status" in needed:
+                known["status"] = state.merge("status", live.status_rows(batch), DataFrame.distinct)
+            if "laps" in needed:
+                known["laps"] = state.merge("laps", live.lap_parts(live.car_rows(batch)), live.merge_lap_parts)
+            if "docs" in needed:
+                known["docs"] = state.merge("docs", live.key_docs(batch), live.key_docs)
+            if "cars" in needed:
+                known["cars"] = state.append("cars", live.car_rows(batch))
+            built = _outputs(*[known.get(name) for name in ("status", "cars", "laps")])
             for name in outputs:
-                (built[name]().withColumn("race_bucket", race_bucket(buckets_n))
-                 .hint("rebalance", "race_bucket")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("race_bucket").parquet(f"{out_root}/{name}"))
+                write_races(built[name](), f"{out_root}/{name}")
             if on_batch is not None:
-                on_batch(status, cars, log("docs") if keep_docs else None, touched, epoch)
+                touched = spark.createDataFrame([(race,) for race in races], "race_id BIGINT")
+                on_batch(known["status"], known["cars"], known.get("docs"), touched, epoch)
+            state.commit()
         finally:
             batch.unpersist()
 

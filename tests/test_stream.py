@@ -12,7 +12,7 @@ from paddock.operators import live as live_ops, merge
 from paddock.operators.results import SEASON
 from paddock.plans import live as live_plans
 from paddock.sources.tables import Tables, read_table
-from paddock.streaming import ingest, live
+from paddock.streaming import ingest, live, state
 
 OUTPUTS = ("lap_changes", "stage_transitions", "stage_ends", "settled", "stage_corrections", "lap_history")
 
@@ -149,13 +149,27 @@ def test_live_updates_seed_a_race_without_stored_rows(spark, small_root):
     assert entrants.join(shown, "driver_id", "left_anti").count() == 0
 
 
-def test_log_reads_prune_to_the_touched_buckets(spark, small_root):
-    out = tempfile.mkdtemp(prefix="paddock-stream-") + "/out"
-    live.follow_races(spark, f"{small_root}/race_feeds.parquet", out, outputs=("lap_changes",))
-    whole = live.read_log(spark, out, "status")
-    some = live.read_log(spark, out, "status", [0, 1])
-    plan = some._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "race_bucket" in plan
-    got = {r[0] for r in some.select("race_id").distinct().collect()}
-    want = {r[0] for r in whole.where(live.race_bucket(64).isin(0, 1)).select("race_id").distinct().collect()}
-    assert got == want
+def test_a_batch_reads_only_the_races_it_touches(spark, small_root, tmp_path, monkeypatch):
+    """Documents of one race after the other, twelve times; the state stays whole and its files don't pile up."""
+    monkeypatch.setattr(state, "MOST_SEGMENTS", 3)
+    feeds = read_table(spark, small_root, "race_feeds")
+    races = [r[0] for r in feeds.groupBy("race_id").count().orderBy("count", "race_id").limit(2).collect()]
+    known, made, root = {name: live.STATE_SCHEMAS[name] for name in ("status", "cars")}, set(), str(tmp_path)
+    for epoch in range(12):
+        race = races[epoch % 5 == 4]  # the second race is touched now and then
+        part = feeds.where((F.col("race_id") == race) & (F.pmod(F.xxhash64("captured_at"), F.lit(12)) == epoch))
+        now = state.RaceState(spark, root, epoch, [race], known, made)
+        status = now.merge("status", live_ops.status_rows(part), lambda rows: rows.distinct())
+        cars = now.append("cars", live_ops.car_rows(part))
+        # Every file read belongs to the race, and there are no more of them than segments may be.
+        for rows, most in ((status, 1), (cars, 4)):
+            segments = {f.split("/segment=")[1].split("/")[0] for f in rows.inputFiles()}
+            assert len(segments) <= most
+            assert "PartitionFilters: [" in rows._jdf.queryExecution().executedPlan().toString()
+        now.commit()
+    seen = [e for e in range(12) if e % 5 != 4]
+    first = feeds.where((F.col("race_id") == races[0]) & F.pmod(F.xxhash64("captured_at"), F.lit(12)).isin(seen))
+    again = state.RaceState(spark, root, 12, [races[0]], known, made)
+    for name, want in (("status", live_ops.status_rows(first)), ("cars", live_ops.car_rows(first))):
+        assert _rows(again.merge(name, want.limit(0), lambda rows: rows), want.columns) == _rows(want, want.columns)
+    assert len(os.listdir(tmp_path / "status")) <= 4  # current and previous segments; older ones are removed
