@@ -16,9 +16,11 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _cars(body: Column) -> Column:
     """The elements of a document's array, or NULL when the text is anything else.
 
-    The text is read as the value of a key, so text behind the array's end is an error too.
+    Text behind an array's end is ignored when it is read alone. So the array is read as the value of a key, and the text
+    must also be the only element of a list: no text but a whole JSON value fits into both places.
     """
-    return F.from_json(F.concat(F.lit('{"cars":'), body, F.lit("}")), "cars array<variant>", STRICT)["cars"]
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<variant>", STRICT)) == 1
+    return F.when(alone, F.from_json(F.concat(F.lit('{"cars":'), body, F.lit("}")), "cars array<variant>", STRICT)["cars"])
 
 
 def check_documents(docs: DataFrame) -> DataFrame:

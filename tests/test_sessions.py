@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators.sessions import check_documents, practice_rows, qualifying_rows
 from paddock.sources.sessions import PRACTICE_FIELDS, read_practice, read_qualifying
 from paddock.sources.tables import read_table
 
@@ -49,3 +50,23 @@ def test_practice_round_trip(spark, request, folder):
     year = stored.agg(F.min("year")).first()[0]
     plan = got.where(F.col("year") == year)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
+
+
+def test_only_whole_arrays_of_objects_are_documents(spark):
+    """Made-up bodies as failed downloads and other services leave them."""
+    good = ['[{"position": 1}]', ' [ {"position":2} , {} ]\n']
+    bad = [None, "", "[]", "{}", "[{}", "[1]", "[{}, null]", "null", "<html>[{}]</html>", '[{}],"a":2', "[{}]} x", "[{}] [{}]", "[{}],[{}]", "[{}] x", '"[{}]"']
+    docs = spark.createDataFrame([(i, body) for i, body in enumerate(good + bad)], "race_id bigint, body string")
+    reasons = {r.race_id: r.reason for r in check_documents(docs).collect()}
+    assert [i for i, reason in reasons.items() if reason is None] == [0, 1], reasons
+    usable = docs.where("race_id < 2").selectExpr("*", "'qualifying' AS kind", "1 AS session", "timestamp'2024-01-01' AS published_at")
+    assert sorted(map(tuple, qualifying_rows(usable).select("race_id", "item", "position").collect())) == [(0, 1, 1), (1, 1, 2), (1, 2, None)]
+
+
+def test_practice_rows_by_hand(spark):
+    """A made-up session: 999 means no value, and a decorated name is cleaned."""
+    body = '[{"BestLapRank": 2, "FullName": "* Ann Lee (i)", "BestLapTime": 30.5, "Con5Lap": 999, "Other": [1]}]'
+    docs = spark.createDataFrame([(5, body)], "race_id bigint, body string").selectExpr(
+        "*", "'practice' AS kind", "1 AS session", "1L AS series_id", "2024 AS year", "timestamp'2024-01-01' AS published_at")
+    row = practice_rows(docs).first()
+    assert (row.best_lap_rank, row.driver_name.strip(), row.best_lap_time, row[9]) == (2, "Ann Lee", 30.5, None)
