@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import field, standings as st
@@ -46,12 +46,17 @@ def blank_zero(c: Column) -> Column:
     return F.nullif(c, F.lit(0))
 
 
+def first_race(cells: str) -> Column:
+    """The season's first race column: 0 where any driver has a value for an unfolded preliminary race, else 1."""
+    known = F.coalesce(F.map_contains_key(cells, F.lit(0)), F.lit(False))
+    return F.when(F.max(known).over(Window.partitionBy(*SEASON)), F.lit(0)).otherwise(F.lit(1))
+
+
 def points_lines(table: DataFrame) -> DataFrame:
-    first = F.lit(1)
-    return table.select(*SEASON, F.col("ordinal").alias("line"), F.concat_ws(
+    return table.withColumn("_first", first_race("race_points")).select(*SEASON, F.col("ordinal").alias("line"), F.concat_ws(
         ",", csv_line(F.col("position"), F.col("delta"), F.col("driver_name"), blank_zero(F.col("total")),
                       F.coalesce(F.col("behind").cast("string"), F.lit("-")), F.col("cutoff_text")),
-        race_cells(F.col("race_points"), first, F.col("as_of"))).alias("text"))
+        race_cells(F.col("race_points"), F.col("_first"), F.col("as_of"))).alias("text"))
 
 
 def summary_lines(items: list[Column]) -> Column:

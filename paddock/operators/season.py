@@ -50,6 +50,13 @@ def race_finishes(rows: DataFrame) -> DataFrame:
         .cast(FINISHES).alias("finishes"))
 
 
+def finish_cells(rows: DataFrame) -> DataFrame:
+    """Every driver's finishes in eligible rows as a map from race number to the best finish there."""
+    r = rows.where(is_eligible() & F.col("finish").isNotNull()).groupBy(*SEASON, "driver_id", "race_number").agg(F.min("finish").alias("finish"))
+    return r.groupBy(*SEASON, "driver_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("race_number", F.col("finish").cast("bigint")))).alias("finish_cells"))
+
+
 def full_attendance(rows: DataFrame) -> DataFrame:
     """Drivers with a row in every race number 1..N of their season (N >= 1)."""
     r = with_season_n(rows).where(F.col("race_number") >= 1)

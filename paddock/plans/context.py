@@ -84,6 +84,17 @@ class SeasonContext:
         table = field.playoff_points_table(self.scored, self.info, views, self.bonus, self.standings)
         return materialize(table.join(self.info.select(*SEASON, "n"), list(SEASON)))
 
+    def playoff_points_now(self) -> DataFrame:
+        """The current playoff-points table with labels and movement; ``delta_text`` is 'New' for who had earned none before."""
+        key = [*SEASON, "driver_id"]
+        table = st.with_tie_labels(self.playoff_points.where("as_of = n").drop("n"))
+        previous = self.playoff_points.where("as_of = n - 1")
+        table = st.movement(table, previous.drop("as_of", "n"), list(SEASON), "driver_id", self.has_previous)
+        earlier = previous.where("earned > 0").select(*key, F.lit(True).alias("_before"))
+        new = (F.col("earned") > 0) & F.col("_before").isNull()
+        return table.join(earlier, key, "left").withColumn(
+            "delta_text", F.when(new, F.lit("New")).otherwise(F.col("delta").cast("string"))).drop("_before")
+
     @cached_property
     def playoffs(self) -> DataFrame:
         """Playoff tables at N and N-1, with the season's N."""

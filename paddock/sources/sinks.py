@@ -23,6 +23,10 @@ def csv_line(*cols) -> F.Column:
 
 
 def write_lines(lines: DataFrame, path: str, keys: list[str], order: str = "line") -> None:
-    """Write ``text`` lines grouped into one folder per key value, in ``order`` within each."""
-    (lines.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, order)
-     .select(*keys, "text").write.mode("overwrite").partitionBy(*keys).text(path))
+    """Write ``text`` lines into one file per key value, in ``order``.
+
+    A file is written as one value: the lines of a report are few, and a partitioned write may sort rows anew by their keys alone.
+    """
+    rows = F.sort_array(F.collect_list(F.struct(order, "text")))
+    files = lines.groupBy(*keys).agg(F.array_join(F.transform(rows, lambda r: r["text"]), "\n").alias("text"))
+    files.write.mode("overwrite").partitionBy(*keys).text(path)

@@ -1,5 +1,6 @@
 """Write jobs: warehouse creation, repeated backfill, penalties, exports and practice files."""
 
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -82,3 +83,31 @@ def test_season_report_agrees_with_the_tables(spark, small_root):
     table = playoffs.playoff_standings(spark, small_root).select(
         "series_id", "year", "driver_id", "ordinal", "total")
     assert part("playoffs") == _table_rows(table)
+
+
+def test_race_columns_begin_at_an_unfolded_preliminary_race(spark):
+    """A made-up season: without a race 0 the cells begin at race 1, and a race without points stays blank."""
+    from paddock.operators.reports import points_lines
+    row = "1L AS series_id, 2024 AS year, {n} AS ordinal, '{n}' AS position, CAST(NULL AS INT) AS delta, 'A, B' AS driver_name, " \
+          "9L AS total, 0L AS behind, '' AS cutoff_text, 3 AS as_of, map({cells}) AS race_points"
+    table = lambda *cells: spark.sql(" UNION ALL ".join("SELECT " + row.format(n=n + 1, cells=c) for n, c in enumerate(cells)))
+    text = lambda t: [r.text for r in points_lines(t).orderBy("line").collect()]
+    assert text(table("1, 5L, 3, 4L")) == ['1,,"A, B",9,0,,5,,4']
+    assert text(table("1, 5L, 3, 4L", "0, 9L")) == ['1,,"A, B",9,0,,,5,,4', '2,,"A, B",9,0,,9,,,']
+
+
+def test_exported_cells_equal_the_reports(spark, small_root):
+    """Every exported statistics line has the values of the report in its order; the report names all of them."""
+    report = {(r.series_id, r.year, r.ordinal): r for r in reports.season_report(spark, small_root).where("report = 'stats'").collect()}
+    lines = reports.standings_export(spark, small_root).where("report = 'stats'").collect()
+    assert len(lines) == len(report) > 0
+    shown = lambda v: "" if v in (None, "0") else v
+    for line in lines:
+        r = report[line.series_id, line.year, line.line]
+        cells = line.text.split(",")
+        f = r.figures
+        assert cells[:11] == [r.position, f["delta"] or "", r.entity, shown(str(r.total)), *[shown(f[c]) for c in (
+            "playoff_points", "wins", "stage_wins", "poles")], f["avg_finish"] or "", shown(f["top_fives"]), shown(f["laps_led"])]
+        finishes = json.loads(f["finish_cells"] or "{}")
+        first = len(cells) - 11 - r.as_of == 1  # a column for race 0
+        assert cells[11:] == [shown(str(finishes.get(str(n), 0))) for n in range(0 if first else 1, r.as_of + 1)]
