@@ -106,7 +106,8 @@ def link_groups(docs: DataFrame, sets: DataFrame, lists: DataFrame, size: int, p
 
     def compare(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.distinct())
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(first, "name").select("name", "first.*")
+        # Stored, so that its size is known before the texts would be shuffled.
+        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(first, "name").select("name", "first.*"))
         texts = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("key"))
         # Stored, so that the joins of a pivot with many partners can be split.
         found = materialize(texts.join(wanted, F.expr("key = copy AND id <=> doc_id")).dropDuplicates(["name"]).select("name", "text"))
@@ -150,8 +151,10 @@ def keep_one_of_each(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     A text without words has no copies. Of rows with the same doc_id and text one stays; different
     texts that share a doc_id, or have none, are different documents.
     """
-    first = grouped.where("kept").groupBy("doc_id", "copy").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("words"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-    kept = rows.join(first, F.expr("id <=> doc_id AND text_hash = copy"))
-    one = kept.where("rows > 1 AND words > 0").dropDuplicates(["id", "text_hash"])
-    return kept.where("rows = 1 OR words = 0").union(one).select("row.*")
+    # The few rows that change are stored, so that the texts need no shuffle while they are.
+    rows = grouped.where("n_shingles > 0").groupBy("doc_id", "copy").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    changed = materialize(rows.where("NOT kept OR rows > 1"))
+    docs = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    same = F.expr("id <=> doc_id AND text_hash = copy")
+    one = docs.join(changed.where("kept"), same, "left_semi").dropDuplicates(["id", "text_hash"])
+    return docs.join(changed, same, "left_anti").union(one).select("row.*")
