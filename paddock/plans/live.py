@@ -267,7 +267,8 @@ def live_stage_results(spark: SparkSession, root: str) -> DataFrame:
     live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=(), on_batch=on_batch,
                       keep_docs=False)
     schema = "race_id BIGINT, stage INT, driver_id BIGINT, position INT, laps_led INT, settled_at TIMESTAMP"
-    return spark.read.schema(schema).parquet(f"{base}/rows")
+    return spark.read.schema(schema).parquet(f"{base}/rows").select(
+        "race_id", "stage", "driver_id", "position", "laps_led", "settled_at")
 
 
 LIVE_STAGE_RESULTS_SQL = _ENDS + """,
