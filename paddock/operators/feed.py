@@ -149,14 +149,13 @@ def running_order(feeds: DataFrame) -> DataFrame:
 def latest_doc(docs: DataFrame, keys: list[str], cols: list[str], earliest: bool = False) -> DataFrame:
     """The latest (or earliest) document per key, by capture then landing time.
 
-    ``max_by`` is a partial aggregate: each task keeps one candidate per key
-    before the shuffle, so a race polled by many collectors (a hot key) sends a
-    handful of rows, not all of its documents, across the network.
+    The times are picked first, a partial aggregate over narrow rows, so neither a race polled by
+    many collectors (a hot key) nor the size of documents weighs on the shuffle. The documents are
+    then found by these few times. A document without one of ``keys`` belongs to none.
     """
-    pick = F.min_by if earliest else F.max_by
-    payload = F.struct(*[F.col(c) for c in cols])
-    out = docs.groupBy(*keys).agg(pick(payload, doc_key()).alias("_doc"))
-    return out.select(*keys, *[F.col(f"_doc.{c}").alias(c) for c in cols])
+    pick = F.min if earliest else F.max
+    at = docs.groupBy(*keys).agg(pick(doc_key()).alias("_at")).select(*keys, "_at.*")
+    return docs.join(at, [*keys, *DOC_ORDER]).dropDuplicates(keys).select(*keys, *cols)
 
 
 def current_live_docs(feeds: DataFrame, cols: list[str]) -> DataFrame:

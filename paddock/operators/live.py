@@ -161,24 +161,14 @@ def settled_snapshots(status: DataFrame, ends: DataFrame) -> DataFrame:
                     F.col("_s.landed_at").alias("settled_landed_at"))
 
 
-def numbered_stages(settled: DataFrame) -> DataFrame:
-    """Stage code of each settled end: 1, 2, 3 ... in lap order for stages, 0 for the finish."""
-    w = Window.partitionBy("race_id", "is_finish").orderBy("stage_end_lap")
-    return settled.withColumn("stage", F.when(F.col("is_finish"), F.lit(0)).otherwise(F.row_number().over(w)))
-
-
-def stage_corrections(settled: DataFrame, car: DataFrame) -> DataFrame:
-    """Stage positions captured live at each settled stage, and the stage feed's positions.
+def stage_corrections(staged: DataFrame, car: DataFrame) -> DataFrame:
+    """Stage positions captured live (see :func:`stage_results`), and the stage feed's positions.
 
     The official stage feed (feed_type K, latest document) wins over the position
     captured live; ``corrected`` marks where it changed the live value.
     """
-    s = numbered_stages(settled).where(F.col("stage").between(1, 3))
-    live = car.where(F.col("feed_type") == 0).join(
-        s.select("race_id", F.col("settled_at").alias("captured_at"), F.col("settled_landed_at").alias("landed_at"),
-                 "stage"), ["race_id", "captured_at", "landed_at"])
-    live = live.groupBy("race_id", "stage", "driver_id").agg(F.min("running_position").alias("live_position"))
-    official = car.where(F.col("feed_type").isin(1, 2, 3))
+    live = staged.where("stage BETWEEN 1 AND 3").select("race_id", "stage", "driver_id", F.col("position").alias("live_position"))
+    official = car.where(F.col("feed_type").isin(1, 2, 3) & F.col("driver_id").isNotNull())
     latest = official.groupBy("race_id", "feed_type").agg(F.max(F.struct("captured_at", "landed_at")).alias("_k"))
     official = official.join(latest, ["race_id", "feed_type"]).where(
         F.struct("captured_at", "landed_at") == F.col("_k"))
@@ -230,40 +220,6 @@ def lap_history(car: DataFrame) -> DataFrame:
     return lap_positions(lap_parts(car))
 
 
-def settled_finish(settled: DataFrame, car: DataFrame) -> DataFrame:
-    """Finishing position and laps led of each car in the document that settles a race's finish."""
-    fin = numbered_stages(settled).where(F.col("stage") == 0)
-    c = car.where(F.col("feed_type") == 0).join(
-        fin.select("race_id", F.col("settled_at").alias("captured_at"), F.col("settled_landed_at").alias("landed_at")),
-        ["race_id", "captured_at", "landed_at"])
-    return c.groupBy("race_id", "driver_id").agg(
-        F.min_by(F.struct("running_position", "laps_led"),
-                 F.struct(F.col("running_position").isNull(), "running_position", "laps_led")).alias("_f")).select(
-        "race_id", "driver_id", F.col("_f.running_position").alias("finish"), F.col("_f.laps_led").alias("laps_led"))
-
-
-def store_settled(results: DataFrame, corrections: DataFrame, finish: DataFrame) -> DataFrame:
-    """Write settled stage positions (official feed first) and the settled finish into stored rows.
-
-    Stored rows only: a driver absent from the settled document keeps the stored
-    stage value; a race with a settled finish gets laps led from it for every row.
-    """
-    wide = corrections.groupBy("race_id", "driver_id").agg(*[
-        F.max(F.when(F.col("stage") == k, F.struct(F.lit(True).alias("seen"), F.col("position").alias("p"))))
-        .alias(f"_s{k}") for k in (1, 2, 3)])
-    j = results.join(wide, ["race_id", "driver_id"], "left")
-    j = j.withColumns({f"stage{k}": F.when(F.col(f"_s{k}.seen"), F.col(f"_s{k}.p")).otherwise(F.col(f"stage{k}"))
-                       for k in (1, 2, 3)}).drop("_s1", "_s2", "_s3")
-    done = finish.select("race_id").distinct().withColumn("_done", F.lit(True))
-    f = finish.select("race_id", "driver_id", F.col("finish").alias("_fin"), F.col("laps_led").alias("_led"),
-                      F.lit(True).alias("_in"))
-    j = j.join(done, "race_id", "left").join(f, ["race_id", "driver_id"], "left")
-    return j.withColumns({
-        "finish": F.when(F.col("_in"), F.col("_fin")).otherwise(F.col("finish")),
-        "laps_led": F.when(F.col("_done"), F.col("_led")).otherwise(F.col("laps_led")),
-    }).drop("_done", "_fin", "_led", "_in")
-
-
 def stage_results(settled: DataFrame, car: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Position and laps led of every car in the document that settles each stage (0: the finish).
 

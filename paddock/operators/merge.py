@@ -196,6 +196,47 @@ def refresh_results(results: DataFrame, feeds: DataFrame, calendar: DataFrame, r
     return rows, rejects, unknown
 
 
+def unstorable_entrants(results: DataFrame, feeds: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Cars of each race's first live document that a refresh can't store: those without a driver id, and
+    new ones in races that the calendar lacks."""
+    first = latest_doc(usable_live(feeds), ["race_id"], ["captured_at", "vehicles"], earliest=True)
+    c = cars(first, "race_id", "captured_at").select(
+        "race_id", F.col("v.driver.driver_id").alias("driver_id"), F.col("v.driver.full_name").alias("name"),
+        F.lit(None).cast("int").alias("points"), F.col("captured_at").alias("seen_at"))
+    unnamed = c.where("driver_id IS NULL").withColumn("reason", F.lit("no driver id"))
+    homeless = c.where("driver_id IS NOT NULL").join(calendar, "race_id", "left_anti").join(
+        results, ["race_id", "driver_id"], "left_anti").withColumn("reason", F.lit("race not in the calendar"))
+    return unnamed.unionByName(homeless)
+
+
+def _folded(name: str) -> F.Column:
+    """A name without regard to case and the amount of white space."""
+    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+
+
+def unknown_notices(racers: DataFrame, notices: DataFrame) -> DataFrame:
+    """Penalty notices that name no driver, with the id of the only driver whose name differs in case and white space alone."""
+    unknown = notices.distinct().join(racers, "driver_name", "left_anti").withColumn("_folded", _folded("driver_name"))
+    meant = racers.groupBy(_folded("driver_name").alias("_folded")).agg(
+        F.min("driver_id").alias("driver_id"), F.max("driver_id").alias("_other")).where("driver_id = _other")
+    reason = F.when(F.col("driver_id").isNull(), "no such driver").otherwise("name is written differently")
+    return unknown.join(meant, "_folded", "left").select(
+        "race_id", "driver_id", F.col("driver_name").alias("name"), "points", F.col("issued_at").alias("seen_at"), reason.alias("reason"))
+
+
+def result_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Every value of ``refreshed`` results that differs from the stored one, as text; rows that aren't stored are new."""
+    fields = [c for c in RESULT_SCHEMA_COLS if c not in ("driver_id", "race_id", "series_id", "year")]
+    key = ["race_id", "driver_id"]
+    old = distinct_results(stored).select(*key, F.struct(*fields).alias("_old"), F.lit(False).alias("_new"))
+    both = refreshed.join(old, key, "left")
+    values = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("field"), F.col(f"_old.{c}").cast("string").alias("old_value"), F.col(c).cast("string").alias("new_value"))
+        for c in fields]))
+    return both.select(*key, values.alias("v"), F.coalesce("_new", F.lit(True)).alias("is_new")).select(
+        *key, "v.*", "is_new").where("NOT old_value <=> new_value")
+
+
 def backfill_results(feeds: DataFrame) -> DataFrame:
     """Result rows rebuilt from each race's documents, one per race and driver seen live.
 
@@ -232,16 +273,17 @@ def backfill_results(feeds: DataFrame) -> DataFrame:
 
 
 def merge_results(stored: DataFrame, rebuilt: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Merge rebuilt rows into stored results on (race_id, driver_id): rebuilt races replace stored rows.
+    """Merge rebuilt rows into stored results on (race_id, driver_id); drivers that no document has keep their rows.
 
-    Columns the feeds do not carry (penalty, encumbered) are kept from the stored row.
+    Columns the feeds do not carry (penalty, encumbered) are kept from the stored row. All rows of
+    a rebuilt race go to the season that the calendar gives it.
     """
     s = distinct_results(stored)
-    keep = s.select("race_id", "driver_id", "penalty", "encumbered")
+    key = ["race_id", "driver_id"]
+    new = rebuilt.join(s.select(*key, "penalty", "encumbered"), key, "left")
+    rows = s.drop("series_id", "year").join(rebuilt.select(key), key, "left_anti").unionByName(new)
     # A race whose latest document names no series stays in the season it is stored under.
-    season = s.groupBy("race_id").agg(F.max("series_id").alias("_series_id"), F.max("year").alias("_year"))
-    new = (rebuilt.join(keep, ["race_id", "driver_id"], "left")
-           .join(calendar.select("race_id", "series_id", "year"), "race_id", "left").join(season, "race_id", "left")
-           .withColumns({c: F.coalesce(c, f"_{c}") for c in ("series_id", "year")}))
-    untouched = s.join(rebuilt.select("race_id").distinct(), "race_id", "left_anti")
-    return untouched.unionByName(new.select(*RESULT_SCHEMA_COLS))
+    old = s.groupBy("race_id").agg(F.max("series_id").alias("_series_id"), F.max("year").alias("_year"))
+    given = calendar.select("race_id", "series_id", "year").join(rebuilt.select("race_id").distinct(), "race_id", "left_semi")
+    out = rows.join(given, "race_id", "left").join(old, "race_id", "left")
+    return out.withColumns({c: F.coalesce(c, f"_{c}") for c in ("series_id", "year")}).select(*RESULT_SCHEMA_COLS)

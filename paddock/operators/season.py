@@ -114,6 +114,34 @@ def lap_results(rows: DataFrame, circuits: DataFrame) -> DataFrame:
     return r.select(*SEASON, "driver_name", "driver_id", "race_id", "laps_led", "length")
 
 
+def race_recap(calendar: DataFrame, circuits: DataFrame, rows: DataFrame, status: DataFrame, finished: DataFrame) -> DataFrame:
+    """One row for each race of the calendar; of several drivers who qualify for a place the least name counts."""
+    first = {"winner": "finish", "pole_sitter": "qual", "stage1_winner": "stage1", "stage2_winner": "stage2", "stage3_winner": "stage3"}
+    leader = F.min(F.when(F.col("laps_led") > 0, F.struct((-F.col("laps_led")).alias("less"), "driver_name")))
+    won = rows.groupBy("race_id").agg(
+        F.count("*").cast("int").alias("starters"),
+        *[F.min(F.when(F.col(place) == 1, F.col("driver_name"))).alias(name) for name, place in first.items()], leader.alias("_led"))
+    won = won.select("race_id", "starters", *first, F.col("_led.driver_name").alias("lap_leader"), (-F.col("_led.less")).alias("most_laps_led"))
+    status = status.select("race_id", F.col("lap_number").alias("laps_run"), "elapsed_time", "cautions", "caution_laps", "lead_changes", "leaders")
+    out = calendar.join(circuits.select("track_id", "track_name"), "track_id", "left").join(
+        finished.select("race_id", "finished"), "race_id").join(won, "race_id", "left").join(status, "race_id", "left")
+    return out.select("race_id", *SEASON, "race_number", "race_name", "track_name", "finished", F.coalesce("starters", F.lit(0)).alias("starters"),
+                      *first, "lap_leader", "most_laps_led", *status.columns[1:])
+
+
+def track_history(rows: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Starts, wins, finishes, laps and miles led of each driver at each track of a series, races from number 1 on."""
+    led = F.coalesce(F.sum("laps_led"), F.lit(0))
+    record = rows.where("race_number >= 1").groupBy("series_id", "track_id", "driver_id", "driver_name").agg(
+        F.count("*").cast("int").alias("starts"), F.count_if(F.col("finish") == 1).cast("int").alias("wins"),
+        F.count_if(F.col("finish") <= 5).cast("int").alias("top_fives"), F.min("finish").alias("best_finish"),
+        F.avg("finish").alias("avg_finish"), led.cast("bigint").alias("laps_led"), F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"))
+    return record.join(circuits.select("track_id", "track_name", "length"), "track_id").select(
+        "series_id", "track_id", "track_name", "driver_id", "driver_name", "starts", "wins", "top_fives", "best_finish",
+        "avg_finish", "laps_led", (F.col("laps_led") * F.col("length")).alias("miles_led"), "first_year", "last_year")
+
+
 def season_calendar(calendar: DataFrame, circuits: DataFrame) -> DataFrame:
     c = calendar.join(circuits.select("track_id", "nickname"), "track_id")
     return c.select(*SEASON, "race_number", "race_id", "track_id", "nickname")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.feed import STAGE_COLUMNS
 from paddock.operators import live as live_ops, season
-from paddock.operators.results import SEASON, result_rows
+from paddock.operators.results import SEASON, distinct_results, result_rows
 from paddock.session import fresh_path
 from paddock.sources.sinks import csv_line, write_lines
 from paddock.sources.tables import Tables
@@ -27,26 +27,49 @@ def _indexed(df: DataFrame, keys: list[str], order: list, cols: list[str], heade
     return head.unionByName(body)
 
 
+def stage_lines(stages: DataFrame) -> DataFrame:
+    """A label line and the drivers' names for each race and stage of ``season.stage_results``."""
+    label = F.create_map(*[x for k, v in STAGE_COLUMNS.items() for x in (F.lit(k), F.lit(v))])
+    return stages.select("race_id", "stage", "line", F.col("driver_name").alias("text")).unionByName(
+        stages.select("race_id", "stage").distinct().select(
+            "race_id", "stage", F.lit(0).alias("line"), F.try_element_at(label, F.col("stage")).alias("text")))
+
+
+def laps_led_lines(led: DataFrame) -> DataFrame:
+    """Each season's laps led, most first, with a header."""
+    return _indexed(led, list(SEASON), [F.desc_nulls_last("laps_led"), "driver_name", "driver_id"],
+                    ["driver_name", "laps_led"], ["driver_name", "laps_led"])
+
+
+def lap_chart_lines(chart: DataFrame) -> DataFrame:
+    """Each race's drivers with a column for every lap that has a position, under a header."""
+    laps = chart.groupBy("race_id").agg(F.sort_array(F.collect_set("lap")).alias("_laps"))
+    grid = chart.groupBy("race_id", "driver_id", "driver_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("lap", "position"))).alias("_pos")).join(laps, "race_id")
+    w = Window.partitionBy("race_id").orderBy("driver_name", "driver_id")
+    body = grid.withColumn("_i", F.row_number().over(w) - 1).select(
+        "race_id", (F.col("_i") + 1).alias("line"), F.concat_ws(",", csv_line(F.col("_i"), F.col("driver_name")),
+        F.array_join(F.transform("_laps", lambda k: F.coalesce(F.try_element_at("_pos", k).cast("string"),
+                                                               F.lit(""))), ",")).alias("text"))
+    head = laps.select("race_id", F.lit(0).alias("line"), F.concat(
+        F.lit(",driver_name,"), F.array_join(F.transform("_laps", lambda k: k.cast("string")), ",")).alias("text"))
+    return head.unionByName(body)
+
+
 def race_file_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every file, keyed (file, series_id, year, race_id, stage)."""
     t = Tables(spark, root)
     rows = result_rows(t.race_results, t.race_calendar, t.racers)
-    stages = season.stage_results(rows)
-    label = F.create_map(*[x for k, v in STAGE_COLUMNS.items() for x in (F.lit(k), F.lit(v))])
-    stage_lines = stages.select("race_id", "stage", "line", F.col("driver_name").alias("text")).unionByName(
-        stages.select("race_id", "stage").distinct().select(
-            "race_id", "stage", F.lit(0).alias("line"), F.try_element_at(label, F.col("stage")).alias("text")))
-    out = stage_lines.select(F.lit("stage_results").alias("file"), F.lit(None).cast("bigint").alias("series_id"),
+    # Races that the calendar lacks have stage files too.
+    stages = season.stage_results(distinct_results(t.race_results).join(t.racers, "driver_id"))
+    out = stage_lines(stages).select(F.lit("stage_results").alias("file"), F.lit(None).cast("bigint").alias("series_id"),
                              F.lit(None).cast("int").alias("year"), "race_id", "stage", "line", "text")
 
     def per_season(name: str, df: DataFrame) -> DataFrame:
         return df.select(F.lit(name).alias("file"), *SEASON, F.lit(None).cast("bigint").alias("race_id"),
                          F.lit(None).cast("int").alias("stage"), "line", "text")
 
-    led = season.laps_led_totals(rows)
-    out = out.unionByName(per_season("laps_led", _indexed(
-        led, list(SEASON), [F.desc_nulls_last("laps_led"), "driver_name", "driver_id"],
-        ["driver_name", "laps_led"], ["driver_name", "laps_led"])))
+    out = out.unionByName(per_season("laps_led", laps_led_lines(season.laps_led_totals(rows))))
     inel = season.ineligible_drivers(rows)
     out = out.unionByName(per_season("ineligible", _indexed(
         inel, list(SEASON), ["driver_name", "driver_id"], ["driver_name"], ["driver_name"])))
@@ -55,17 +78,7 @@ def race_file_lines(spark: SparkSession, root: str) -> DataFrame:
         *SEASON, F.row_number().over(Window.partitionBy(*SEASON).orderBy("driver_name", "driver_id")).alias("line"),
         csv_line(F.col("driver_name"), F.col("car_number"), F.col("manufacturer")).alias("text"))))
     chart = live_ops.lap_history(live_ops.car_rows(t.race_feeds)).join(t.racers, "driver_id")
-    laps = chart.groupBy("race_id").agg(F.sort_array(F.collect_set("lap")).alias("_laps"))
-    grid = chart.groupBy("race_id", "driver_id", "driver_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("lap", "position"))).alias("_pos")).join(laps, "race_id")
-    w = Window.partitionBy("race_id").orderBy("driver_name", "driver_id")
-    body = grid.withColumn("_i", F.row_number().over(w) - 1).select(
-        "race_id", (F.col("_i") + 1).alias("line"), F.concat_ws(",", csv_line(F.col("_i"), F.col("driver_name")),
-        F.array_join(F.transform("_laps", lambda k: F.coalesce(F.try_element_at("_pos", k).cast("string"),
-                                                               F.lit(""))), ",")).alias("text"))
-    head = laps.select("race_id", F.lit(0).alias("line"), F.concat(
-        F.lit(",driver_name,"), F.array_join(F.transform("_laps", lambda k: k.cast("string")), ",")).alias("text"))
-    out = out.unionByName(head.unionByName(body).select(
+    out = out.unionByName(lap_chart_lines(chart).select(
         F.lit("lap_chart").alias("file"), F.lit(None).cast("bigint").alias("series_id"),
         F.lit(None).cast("int").alias("year"), "race_id", F.lit(None).cast("int").alias("stage"), "line", "text"))
     return out

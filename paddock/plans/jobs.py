@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import live, merge, standings
+from paddock.operators.feed import usable, usable_live
 from paddock.operators.results import SEASON, distinct_results, scored_rows
 from paddock.session import fresh_path, materialize
 from paddock.sources.tables import Tables
 from paddock.sources.warehouse import Warehouse
 
 
-def load_warehouse(spark: SparkSession, root: str, warehouse_root: str) -> Warehouse:
-    """Create the warehouse and fill it from the stored tables of ``root``."""
+def load_warehouse(spark: SparkSession, root: str, warehouse_root: str,
+                   tables: tuple[str, ...] = ("drivers", "tracks", "races", "results")) -> Warehouse:
+    """Create the warehouse and fill ``tables`` from the stored tables of ``root``."""
     t = Tables(spark, root)
+    stored = {"drivers": t.racers, "tracks": t.circuits, "races": t.race_calendar, "results": distinct_results(t.race_results)}
     wh = Warehouse(spark, warehouse_root)
     wh.init()
-    wh.write("drivers", t.racers)
-    wh.write("tracks", t.circuits)
-    wh.write("races", t.race_calendar)
-    wh.write("results", distinct_results(t.race_results))
+    for table in tables:
+        wh.write(table, stored[table])
     return wh
 
 
@@ -55,30 +56,56 @@ def backfill_job(spark: SparkSession, root: str, wh: Warehouse) -> dict[str, Dat
     """Rebuild every race in the feeds and merge it into the warehouse, one write per table.
 
     Unseen drivers are inserted (never renamed; clashes returned as rejects),
-    tracks and races are upserted, and the rebuilt result rows replace the stored
-    rows of their races. Running it twice leaves the tables unchanged.
+    tracks and races are upserted, and the rebuilt result rows are merged into the stored
+    ones by race and driver. Running it twice leaves the tables unchanged. Returns the rebuilt rows too.
     """
     feeds = Tables(spark, root).race_feeds
     drivers, rejects = merge.insert_drivers(wh.read("drivers"), feeds)
     tracks = merge.upsert_tracks(wh.read("tracks"), feeds)
     races = merge.upsert_races(wh.read("races"), feeds)
-    rebuilt = merge.backfill_results(feeds)
+    rebuilt = materialize(merge.backfill_results(feeds))
+    rejects = materialize(rejects)
     results = merge.merge_results(wh.read("results"), rebuilt, races)
+    # Results first: their plan reads the races table, which is replaced next.
+    wh.write("results", results, whole=True)
     wh.write("drivers", drivers)
     wh.write("tracks", tracks)
-    wh.write("races", races)
-    wh.write("results", results)
-    return {"driver_rejects": rejects}
+    wh.write("races", races, whole=True)
+    return {"driver_rejects": rejects, "rebuilt": rebuilt}
+
+
+def rewrite_seasons(wh: Warehouse, results: DataFrame, races: DataFrame) -> None:
+    """Store ``results`` for the seasons that one of ``races`` (race_id) belongs to; other seasons aren't written."""
+    results = materialize(results)
+    season = results.join(races, "race_id", "left_semi").select(F.col("series_id").alias("_series"), F.col("year").alias("_year")).distinct()
+    # A partition overwrite replaces whole seasons, so every row of a touched season is written.
+    wh.write("results", results.join(season, F.expr("series_id <=> _series AND year <=> _year"), "left_semi"))
+
+
+def seeding_job(spark: SparkSession, root: str, wh: Warehouse) -> None:
+    """Merge each race's entrants from its first live document into the warehouse results."""
+    feeds = Tables(spark, root).race_feeds
+    rewrite_seasons(wh, merge.seed_results(wh.read("results"), feeds, wh.read("races")), usable_live(feeds).select("race_id"))
+
+
+def stage_positions_job(spark: SparkSession, root: str, wh: Warehouse) -> None:
+    """Store the positions of each race's latest stage documents in the warehouse results."""
+    feeds = Tables(spark, root).race_feeds
+    rewrite_seasons(wh, merge.apply_stage_positions(wh.read("results"), feeds),
+                    usable(feeds).where("feed_type IN (1, 2, 3)").select("race_id"))
+
+
+def laps_led_job(spark: SparkSession, root: str, wh: Warehouse) -> None:
+    """Store the laps led of each race's latest live document in the warehouse results."""
+    feeds = Tables(spark, root).race_feeds
+    rewrite_seasons(wh, merge.replace_laps_led(wh.read("results"), feeds), usable_live(feeds).select("race_id"))
 
 
 def penalties_job(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Apply the penalty notices of ``root`` to the warehouse results; returns the rejects."""
     t = Tables(spark, root)
     results, rejects = merge.apply_penalties(wh.read("results"), wh.read("drivers"), t.penalty_notices)
-    races = wh.read("races").join(t.penalty_notices.select("race_id").distinct(), "race_id", "left_semi")
-    seasons = races.select("series_id", "year").distinct()
-    # A partition overwrite replaces whole seasons, so every row of a touched season is written.
-    wh.write("results", results.join(seasons, ["series_id", "year"], "left_semi"))
+    rewrite_seasons(wh, results, t.penalty_notices.select("race_id"))
     return rejects
 
 
@@ -100,13 +127,32 @@ def refresh_job(spark: SparkSession, root: str, wh: Warehouse) -> dict[str, Data
     return rejects
 
 
+RESULT_COLUMNS = ("race_id", "driver_id", "series_id", "year", "qual", "pole", "stage1", "stage2", "stage3", "finish",
+                  "laps_led", "ineligible", "encumbered", "penalty", "car_number", "manufacturer", "sponsor")
+
+
 def results_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The stored results after a refresh from all timing documents and penalty notices, as written."""
     wh = load_warehouse(spark, root, fresh_path(spark, "refresh"))
     refresh_job(spark, root, wh)
-    return wh.read("results").select(
-        "race_id", "driver_id", "series_id", "year", "qual", "pole", "stage1", "stage2", "stage3", "finish",
-        "laps_led", "ineligible", "encumbered", "penalty", "car_number", "manufacturer", "sponsor")
+    return wh.read("results").select(*RESULT_COLUMNS)
+
+
+def results_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored result value that a refresh fills, changes or clears, and the values of new entrants."""
+    wh = load_warehouse(spark, root, fresh_path(spark, "changes"), ("drivers", "races", "results"))
+    refresh_job(spark, root, wh)
+    return merge.result_changes(Tables(spark, root).race_results, wh.read("results"))
+
+
+def refresh_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Entrants and penalty notices that a refresh can't store, why, and whom a misspelt notice probably means."""
+    t = Tables(spark, root)
+    docs = materialize(live.key_docs(t.race_feeds))
+    racers = materialize(merge.insert_drivers(t.racers, docs)[0])
+    entrants = merge.unstorable_entrants(t.race_results, docs, t.race_calendar).withColumn("kind", F.lit("entrant"))
+    notices = merge.unknown_notices(racers, t.penalty_notices).withColumn("kind", F.lit("notice"))
+    return entrants.unionByName(notices).select("kind", "race_id", "driver_id", "name", "points", "seen_at", "reason")
 
 
 def rescore_seasons(spark: SparkSession, root: str) -> DataFrame:

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from paddock.operators import live as live_ops, merge
 from paddock.operators.results import SEASON, scored_rows
-from paddock.plans import jobs
+from paddock.plans import files, jobs
 from paddock.plans.context import SeasonContext
 from paddock.session import fresh_path, materialize
+from paddock.sources.sinks import write_lines
 from paddock.sources.tables import Tables, table_path
 from paddock.streaming import ingest, live
 
 
 def _follow(spark: SparkSession, root: str, name: str) -> DataFrame:
     out = fresh_path(spark, f"live-{name}")
-    live.follow_races(spark, table_path(root, "race_feeds"), out, outputs=(name,))
+    live.follow_races(spark, table_path(root, "race_feeds"), out, outputs=(name,), calendar=Tables(spark, root).race_calendar)
     return live.read_output(spark, out, name)
 
 
@@ -115,13 +116,16 @@ settled AS (
   GROUP BY ALL
 ),
 numbered AS (
-  SELECT race_id, doc, row_number() OVER (PARTITION BY race_id, is_finish ORDER BY stage_end_lap) AS stage
-  FROM settled WHERE is_finish IS DISTINCT FROM true
+  SELECT s.race_id, s.doc, CAST(floor(s.stage_end_lap / c.stage_length + 0.5) AS INTEGER) AS stage
+  FROM settled s JOIN race_calendar c ON c.race_id = s.race_id AND c.stage_length >= 1
+  WHERE s.is_finish IS DISTINCT FROM true
+  QUALIFY row_number() OVER (PARTITION BY s.race_id, stage ORDER BY s.stage_end_lap DESC) = 1
 ),
 car AS (
   SELECT race_id, feed_type, captured_at, landed_at, v.driver.driver_id AS driver_id, v.running_position AS pos
   FROM (SELECT race_id, feed_type, captured_at, landed_at, unnest(vehicles) AS v FROM race_feeds
         WHERE vehicles IS NOT NULL AND len(vehicles) > 0 AND flag_state IS DISTINCT FROM 9)
+  WHERE v.driver.driver_id IS NOT NULL
 ),
 live AS (
   SELECT c.race_id, n.stage, c.driver_id, min(c.pos) AS live_position
@@ -177,11 +181,15 @@ FROM t FULL JOIN (SELECT race_id, driver_id, 0 AS lap, pos FROM seed) s
 
 
 def lap_chart(spark: SparkSession, root: str) -> DataFrame:
-    """Driver name and position at each recorded lap, for tracked drivers found in the drivers table."""
+    """Driver name and position at each recorded lap, for tracked drivers found in the drivers table.
+
+    Each race's chart is also written as a CSV with a column for every lap.
+    """
     t = Tables(spark, root)
     hist = live_ops.lap_history(live_ops.car_rows(t.race_feeds))
-    named = hist.join(t.racers, "driver_id")
-    return named.select("race_id", "driver_id", "driver_name", "lap", "position")
+    chart = materialize(hist.join(t.racers, "driver_id").select("race_id", "driver_id", "driver_name", "lap", "position"))
+    write_lines(files.lap_chart_lines(chart), fresh_path(spark, "lap-chart"), ["race_id"])
+    return chart
 
 
 LAP_CHART_SQL = LIVE_LAP_CHART_SQL.replace(
@@ -205,30 +213,31 @@ WHERE vehicles IS NOT NULL AND len(vehicles) > 0 AND flag_state IS DISTINCT FROM
 """
 
 
-def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Follow the races as a stream. After each micro-batch: add unseen drivers, upsert the
-    tracks and races of the touched races, seed their new entrants (existing rows get
-    qualifying refreshed), store settled stage positions (the official stage feed winning
-    over live capture), the settled finish and laps led, and rescore the touched seasons.
-    Returns the points tables of those seasons as the stream left them."""
+def _update_races(spark: SparkSession, root: str) -> str:
+    """Follow the races as a stream that keeps the tables and standings current; returns the folder of its results.
+
+    After each micro-batch: add unseen drivers, upsert the tracks and races of the touched races, seed
+    their new entrants (existing rows get qualifying refreshed), store positions and laps led of every settled
+    stage (the official stage feed winning over live capture), and rescore the touched seasons.
+    ``standings`` holds the points tables of these seasons; entrants and stages without a place
+    in the results are kept under ``entrants`` and ``stages``.
+    """
     t = Tables(spark, root)
     base = fresh_path(spark, "live-updates")
     wh = jobs.load_warehouse(spark, root, f"{base}/warehouse")
-    standings_path = f"{base}/standings"
 
     def on_batch(status: DataFrame, cars: DataFrame, docs: DataFrame, touched: DataFrame, epoch: int) -> None:
-        settled = live_ops.settled_snapshots(status, live_ops.stage_ends(status))
-        corrections = live_ops.stage_corrections(settled, cars)
-        finish = live_ops.settled_finish(settled, cars)
+        settled = materialize(live_ops.settled_snapshots(status, live_ops.stage_ends(status)))
         drivers, _ = merge.insert_drivers(wh.read("drivers"), docs)
         tracks = merge.upsert_tracks(wh.read("tracks"), docs)
-        races = merge.upsert_races(wh.read("races"), docs)
+        races = materialize(merge.upsert_races(wh.read("races"), docs))
+        staged, stages = live_ops.stage_results(settled, cars, races)
+        live.write_races(stages, f"{base}/stages")
+        live.write_races(merge.unstorable_entrants(wh.read("results"), docs, races), f"{base}/entrants")
         seasons = races.join(touched, "race_id", "left_semi").select(*SEASON).distinct()
         rows = wh.read("results").join(seasons, list(SEASON), "left_semi")
-        # Entrants of races missing from the calendar have no season to be stored under.
         seeded = merge.seed_results(rows, docs, races).where(F.col("series_id").isNotNull())
-        # Results first: their plan reads the races table, which is replaced next.
-        wh.write("results", live_ops.store_settled(seeded, corrections, finish))
+        wh.write("results", merge.apply_stage_positions(live_ops.store_stage_results(seeded, staged), docs))
         wh.write("races", races)
         wh.write("tracks", tracks)
         wh.write("drivers", drivers)
@@ -236,11 +245,25 @@ def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
         scored = scored_rows(results, wh.read("races"), wh.read("drivers"), t.points_scale, t.series_rules)
         table = SeasonContext(t, scored).points_table
         (table.hint("rebalance", *SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*SEASON).parquet(standings_path))
+         .partitionBy(*SEASON).parquet(f"{base}/standings"))
+
+    live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=(), on_batch=on_batch)
+    return base
 
-    live.follow_races(spark, table_path(root, "race_feeds"), f"{base}/live", outputs=("settled",),
-                      on_batch=on_batch)
-    return spark.read.parquet(standings_path)
+
+def live_race_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Points tables of all seasons that the stream of timing documents touched, as it left them."""
+    return spark.read.parquet(f"{_update_races(spark, root)}/standings")
+
+
+def live_update_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Entrants and settled stages that the stream of timing documents had no place for in the results."""
+    base = _update_races(spark, root)
+    entrants = spark.read.schema("race_id BIGINT, driver_id BIGINT, name STRING, seen_at TIMESTAMP, reason STRING").parquet(f"{base}/entrants")
+    stages = spark.read.schema("race_id BIGINT, stage_end_lap INT, settled_at TIMESTAMP, reason STRING").parquet(f"{base}/stages")
+    return entrants.withColumn("kind", F.lit("entrant")).unionByName(
+        stages.withColumnRenamed("settled_at", "seen_at").withColumn("kind", F.lit("stage")), allowMissingColumns=True).select(
+        "kind", "race_id", "driver_id", "name", "stage_end_lap", "seen_at", "reason")
 
 
 def live_stage_results(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Table maintenance queries: merges of feed data and penalty notices into the stored tables.
 
-Each query returns the table as it is after the merge; ``paddock.plans.jobs``
-runs the same merges and writes the tables.
+Each query copies the stored tables that it changes into a fresh warehouse, merges and writes there
+with the jobs of ``paddock.plans.jobs``, and returns what it wrote. Run the jobs on a
+warehouse of your own to keep the changes.
 """
 
 from __future__ import annotations
@@ -9,13 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import merge
+from paddock.plans import jobs
+from paddock.session import fresh_path
 from paddock.sources.tables import Tables
+from paddock.sources.warehouse import Warehouse
+
+
+def _stored(spark: SparkSession, root: str, *tables: str) -> Warehouse:
+    return jobs.load_warehouse(spark, root, fresh_path(spark, "maintenance"), tables)
 
 
 def insert_drivers(spark: SparkSession, root: str) -> DataFrame:
     """The drivers table with every unseen feed driver added under a cleaned name."""
-    t = Tables(spark, root)
-    return merge.insert_drivers(t.racers, t.race_feeds)[0]
+    wh = _stored(spark, root, "drivers")
+    wh.write("drivers", merge.insert_drivers(wh.read("drivers"), Tables(spark, root).race_feeds)[0])
+    return wh.read("drivers")
 
 
 def new_driver_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +53,9 @@ SELECT driver_id, driver_name FROM racers UNION ALL SELECT driver_id, driver_nam
 
 def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The tracks table with names and lengths overwritten from the feeds."""
-    t = Tables(spark, root)
-    return merge.upsert_tracks(t.circuits, t.race_feeds)
+    wh = _stored(spark, root, "tracks")
+    wh.write("tracks", merge.upsert_tracks(wh.read("tracks"), Tables(spark, root).race_feeds))
+    return wh.read("tracks")
 
 
 UPSERT_TRACKS_SQL = f"""
@@ -63,8 +73,10 @@ FROM circuits c FULL JOIN l ON l.track_id = c.track_id
 
 def upsert_races(spark: SparkSession, root: str) -> DataFrame:
     """The races table with feed attributes written over scheduled races."""
-    t = Tables(spark, root)
-    return merge.upsert_races(t.race_calendar, t.race_feeds)
+    wh = _stored(spark, root, "races")
+    wh.write("races", merge.upsert_races(wh.read("races"), Tables(spark, root).race_feeds), whole=True)
+    return wh.read("races").select("race_id", "series_id", "year", "start_time", "track_id", "race_name", "race_number",
+                                   "stage_length", "total_laps")
 
 
 UPSERT_RACES_SQL = f"""
@@ -86,10 +98,10 @@ FROM race_calendar c LEFT JOIN l ON l.race_id = c.race_id
 
 def seed_results(spark: SparkSession, root: str) -> DataFrame:
     """Results after seeding each race's entrants from its first live document."""
-    t = Tables(spark, root)
-    out = merge.seed_results(t.race_results, t.race_feeds)
-    return out.select("race_id", "driver_id", "qual", "pole", "ineligible", "car_number", "manufacturer",
-                      "sponsor", "finish")
+    wh = _stored(spark, root, "races", "results")
+    jobs.seeding_job(spark, root, wh)
+    return wh.read("results").select("race_id", "driver_id", "qual", "pole", "ineligible", "car_number", "manufacturer",
+                                     "sponsor", "finish")
 
 
 _STORED = "(SELECT DISTINCT ON (race_id, driver_id) * FROM race_results)"
@@ -118,9 +130,9 @@ FROM one o WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.race_id = o.race_id AND s.d
 
 def apply_stage_positions(spark: SparkSession, root: str) -> DataFrame:
     """Results with stage positions written from each race's latest stage feeds."""
-    t = Tables(spark, root)
-    return merge.apply_stage_positions(t.race_results, t.race_feeds).select(
-        "race_id", "driver_id", "stage1", "stage2", "stage3")
+    wh = _stored(spark, root, "results")
+    jobs.stage_positions_job(spark, root, wh)
+    return wh.read("results").select("race_id", "driver_id", "stage1", "stage2", "stage3")
 
 
 APPLY_STAGE_POSITIONS_SQL = f"""
@@ -145,8 +157,9 @@ LEFT JOIN p p3 ON p3.race_id = s.race_id AND p3.driver_id = s.driver_id AND p3.f
 
 def replace_laps_led(spark: SparkSession, root: str) -> DataFrame:
     """Results with laps led replaced from each race's latest live document."""
-    t = Tables(spark, root)
-    return merge.replace_laps_led(t.race_results, t.race_feeds).select("race_id", "driver_id", "laps_led")
+    wh = _stored(spark, root, "results")
+    jobs.laps_led_job(spark, root, wh)
+    return wh.read("results").select("race_id", "driver_id", "laps_led")
 
 
 _SPANS = """CAST(nullif(coalesce(list_sum(list_transform(
@@ -169,9 +182,9 @@ FROM s LEFT JOIN p ON p.race_id = s.race_id AND p.driver_id = s.driver_id
 
 def apply_penalties(spark: SparkSession, root: str) -> DataFrame:
     """Results with each driver's latest penalty notice per race applied."""
-    t = Tables(spark, root)
-    return merge.apply_penalties(t.race_results, t.racers, t.penalty_notices)[0].select(
-        "race_id", "driver_id", "penalty")
+    wh = _stored(spark, root, "drivers", "results")
+    jobs.penalties_job(spark, root, wh)
+    return wh.read("results").select("race_id", "driver_id", "penalty")
 
 
 def penalty_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -190,8 +203,10 @@ FROM s LEFT JOIN n ON n.race_id = s.race_id AND n.driver_id = s.driver_id
 
 
 def backfill_races(spark: SparkSession, root: str) -> DataFrame:
-    """Result rows of every race in the feeds, rebuilt from its live and stage documents."""
-    return merge.backfill_results(Tables(spark, root).race_feeds)
+    """Result rows of every race in the feeds, rebuilt from its live and stage documents and merged into the tables."""
+    wh = _stored(spark, root, "drivers", "tracks", "races", "results")
+    rebuilt = jobs.backfill_job(spark, root, wh)["rebuilt"]
+    return wh.read("results").join(rebuilt.select("race_id", "driver_id"), ["race_id", "driver_id"], "left_semi").select(rebuilt.columns)
 
 
 BACKFILL_RACES_SQL = f"""

@@ -12,8 +12,12 @@ from paddock.sources.tables import Tables
 
 
 def practice_session_report(spark: SparkSession, root: str) -> DataFrame:
-    """Ranked session tables with clean names and missing values for the 999 sentinel."""
-    r = practice.ranked_sessions(Tables(spark, root).practice_laps)
+    """Ranked session tables with clean names and missing values for the 999 sentinel.
+
+    Each session is also written as a titled CSV, with a digest of its top ten beside it.
+    """
+    r = materialize(practice.ranked_sessions(Tables(spark, root).practice_laps))
+    write_sessions(r, Tables(spark, root), fresh_path(spark, "practice"))
     return r.select("race_id", "session", "position", "driver_name", *practice.LAP_COLS)
 
 
@@ -67,9 +71,13 @@ GROUP BY r.race_id, r.session, t.track_name
 
 
 def write_practice_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write one titled CSV per session (title line, then headerless rows) and one digest file per session."""
+    """Rank the practice sessions and write their files."""
     t = Tables(spark, root)
-    ranked = practice.ranked_sessions(t.practice_laps)
+    return write_sessions(practice.ranked_sessions(t.practice_laps), t, out)
+
+
+def write_sessions(ranked: DataFrame, t: Tables, out: str) -> DataFrame:
+    """Write one titled CSV per session (title line, then headerless rows) and one digest file per session."""
     rows = ranked.select("race_id", "session", F.col("position").alias("line"),
                          csv_line(F.col("position"), F.col("driver_name"),
                                   *[F.col(c) for c in practice.LAP_COLS]).alias("text"))

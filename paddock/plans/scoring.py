@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import makes, season, standings as st
+from paddock.operators import feed, makes, season, standings as st
 from paddock.operators.results import SEASON, distinct_results, is_eligible, result_rows, scored_rows
-from paddock.session import materialize
+from paddock.plans import files
+from paddock.session import fresh_path, materialize
+from paddock.sources.sinks import write_lines
 from paddock.sources.tables import Tables
 
 
@@ -284,8 +286,10 @@ def _rows(t: Tables) -> DataFrame:
 
 
 def laps_led_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Season laps led per driver, ineligible drivers included."""
-    return season.laps_led_totals(_rows(Tables(spark, root)))
+    """Season laps led per driver, ineligible drivers included; also written as one CSV per season."""
+    led = materialize(season.laps_led_totals(_rows(Tables(spark, root))))
+    write_lines(files.laps_led_lines(led), fresh_path(spark, "laps-led"), list(SEASON))
+    return led
 
 
 LAPS_LED_TOTALS_SQL = SCORED_ROWS_SQL_BASE + """
@@ -400,6 +404,52 @@ LEFT JOIN p ON p.series_id = s.series_id AND p.year = s.year
 """
 
 
+def race_recap(spark: SparkSession, root: str) -> DataFrame:
+    """Every race in one row: winners, pole, top lap leader, cautions, lead changes and time."""
+    t = Tables(spark, root)
+    status = feed.race_status(feed.latest_doc(feed.usable_live(t.race_feeds), ["race_id"], [
+        c for c in t.race_feeds.columns if c not in ("race_id", "vehicles")]))
+    finished = season.race_finished(t.race_calendar, t.race_results)
+    return season.race_recap(t.race_calendar, t.circuits, _rows(t), status, finished)
+
+
+RACE_RECAP_SQL = SCORED_ROWS_SQL_BASE + """,
+w AS (SELECT race_id, CAST(count(*) AS INTEGER) AS starters,
+        min(driver_name) FILTER (finish = 1) AS winner, min(driver_name) FILTER (qual = 1) AS pole_sitter,
+        min(driver_name) FILTER (stage1 = 1) AS stage1_winner, min(driver_name) FILTER (stage2 = 1) AS stage2_winner,
+        min(driver_name) FILTER (stage3 = 1) AS stage3_winner, max(laps_led) FILTER (laps_led > 0) AS most
+      FROM rows GROUP BY 1),
+led AS (SELECT r.race_id, min(r.driver_name) AS lap_leader FROM rows r JOIN w ON w.race_id = r.race_id AND w.most = r.laps_led GROUP BY 1),
+cur AS (SELECT * FROM race_feeds
+        WHERE vehicles IS NOT NULL AND len(vehicles) > 0 AND flag_state IS DISTINCT FROM 9 AND feed_type = 0
+        QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY captured_at DESC, landed_at DESC) = 1)
+SELECT c.race_id, c.series_id, c.year, c.race_number, c.race_name, t.track_name,
+       coalesce((SELECT bool_or(x.finish > 0) FROM race_results x WHERE x.race_id = c.race_id), false) AS finished,
+       coalesce(w.starters, 0) AS starters, w.winner, w.pole_sitter, w.stage1_winner, w.stage2_winner, w.stage3_winner,
+       led.lap_leader, w.most AS most_laps_led, f.lap_number AS laps_run, f.elapsed_time,
+       f.number_of_caution_segments AS cautions, f.number_of_caution_laps AS caution_laps,
+       f.number_of_lead_changes AS lead_changes, f.number_of_leaders AS leaders
+FROM race_calendar c LEFT JOIN circuits t ON t.track_id = c.track_id LEFT JOIN w ON w.race_id = c.race_id
+LEFT JOIN led ON led.race_id = c.race_id LEFT JOIN cur f ON f.race_id = c.race_id
+"""
+
+
+def track_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's record at each track over all seasons of a series."""
+    t = Tables(spark, root)
+    return season.track_history(_rows(t), t.circuits)
+
+
+TRACK_HISTORY_SQL = SCORED_ROWS_SQL_BASE + """
+SELECT r.series_id, r.track_id, t.track_name, r.driver_id, r.driver_name, CAST(count(*) AS INTEGER) AS starts,
+       CAST(count(*) FILTER (r.finish = 1) AS INTEGER) AS wins, CAST(count(*) FILTER (r.finish <= 5) AS INTEGER) AS top_fives,
+       min(r.finish) AS best_finish, avg(r.finish) AS avg_finish, CAST(coalesce(sum(r.laps_led), 0) AS BIGINT) AS laps_led,
+       coalesce(sum(r.laps_led), 0) * t.length AS miles_led, min(r.year) AS first_year, max(r.year) AS last_year
+FROM rows r JOIN circuits t ON t.track_id = r.track_id WHERE r.race_number >= 1
+GROUP BY r.series_id, r.track_id, t.track_name, r.driver_id, r.driver_name, t.length
+"""
+
+
 def lap_results(spark: SparkSession, root: str) -> DataFrame:
     """Laps led per driver and race with the track length."""
     t = Tables(spark, root)
@@ -414,9 +464,14 @@ WHERE r.race_number > 0 AND r.laps_led IS NOT NULL
 
 
 def stage_results(spark: SparkSession, root: str) -> DataFrame:
-    """Each race's driver names in the order of every stage code (-1 qual, 1-3 stages, 0 finish)."""
+    """Each race's driver names in the order of every stage code (-1 qual, 1-3 stages, 0 finish).
+
+    They are also written as one CSV per race and stage, under a label line.
+    """
     t = Tables(spark, root)
-    return season.stage_results(distinct_results(t.race_results).join(t.racers.select("driver_id", "driver_name"), "driver_id"))
+    stages = materialize(season.stage_results(distinct_results(t.race_results).join(t.racers.select("driver_id", "driver_name"), "driver_id")))
+    write_lines(files.stage_lines(stages), fresh_path(spark, "stages"), ["race_id", "stage"])
+    return stages
 
 
 STAGE_RESULTS_SQL = """

@@ -50,16 +50,17 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
-    def write(self, table: str, df: DataFrame) -> None:
-        """Replace the table's contents with ``df``: only touched partitions for facts.
+    def write(self, table: str, df: DataFrame, whole: bool = False) -> None:
+        """Replace the table's contents with ``df``: only touched partitions for facts, unless ``df`` is the ``whole`` table.
 
         The new rows are first stored in the shared checkpoint folder, which cuts
         their lineage from the table being replaced; the overwrite then reads only
         that copy. Partitioned tables use dynamic partition overwrite, so
-        seasons absent from ``df`` stay as they are.
+        seasons absent from ``df`` stay as they are. A whole table leaves no season behind that all rows have moved out of.
         """
         target = self.spark.table(self.name(table))
         frozen = materialize(df.select(*target.columns))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
         frozen.write.mode("overwrite").insertInto(self.name(table), overwrite=True)
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         self.spark.catalog.refreshTable(self.name(table))

@@ -44,16 +44,17 @@ OUTPUT_SCHEMAS = {
                "settled_landed_at TIMESTAMP",
     "stage_corrections": "race_id BIGINT, stage INT, driver_id BIGINT, live_position INT, official_position INT, "
                          "position INT, source STRING, corrected BOOLEAN",
+    "stage_rejects": "race_id BIGINT, stage_end_lap INT, stage INT, settled_at TIMESTAMP, reason STRING",
     "lap_history": "race_id BIGINT, driver_id BIGINT, lap INT, position INT",
 }
 
 
 # The state each output is computed from.
 NEEDS = {"lap_changes": {"status"}, "stage_transitions": {"status"}, "stage_ends": {"status"},
-         "settled": {"status"}, "stage_corrections": {"status", "cars"}, "lap_history": {"laps"}}
+         "settled": {"status"}, "stage_corrections": {"status", "cars"}, "stage_rejects": {"status", "cars"}, "lap_history": {"laps"}}
 
 
-def _outputs(status: DataFrame, cars: DataFrame, laps: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _outputs(status: DataFrame, cars: DataFrame, laps: DataFrame, calendar: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     ends = live.stage_ends(status) if status is not None else None
     settled = live.settled_snapshots(status, ends) if status is not None else None
     return {
@@ -61,7 +62,8 @@ def _outputs(status: DataFrame, cars: DataFrame, laps: DataFrame) -> dict[str, C
         "stage_transitions": lambda: live.stage_transitions(status),
         "stage_ends": lambda: ends,
         "settled": lambda: settled,
-        "stage_corrections": lambda: live.stage_corrections(settled, cars),
+        "stage_corrections": lambda: live.stage_corrections(live.stage_results(settled, cars, calendar)[0], cars),
+        "stage_rejects": lambda: live.stage_results(settled, cars, calendar)[1],
         "lap_history": lambda: live.lap_positions(laps),
     }
 
@@ -81,15 +83,18 @@ def write_races(rows: DataFrame, path: str) -> None:
 
 def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: tuple[str, ...] = tuple(OUTPUT_SCHEMAS),
                  max_files: int | None = None, on_batch: Callable | None = None,
-                 available_now: bool = True, keep_docs: bool = True):
+                 available_now: bool = True, keep_docs: bool = True, calendar: DataFrame | None = None):
     """Run the live-race stream from ``feeds_path`` into ``out_root``.
 
-    ``outputs`` names the tables to maintain; a batch rewrites the races it touched.
+    ``outputs`` names the tables to maintain; a batch rewrites the races it touched. Those of stages
+    number them by the stage lengths of ``calendar``.
     ``on_batch(status, cars, docs, touched, epoch)`` runs after them, for work such as seeding entrants,
     storing settled stages and rescoring; it gets all that is known of the touched races, and ``docs`` holds
     their key documents (None without ``keep_docs``). With ``available_now`` the stream processes what has
     landed and stops; otherwise the running query is returned. A document without race_id belongs to no race.
     """
+    if calendar is None and {"stage_corrections", "stage_rejects"} & set(outputs):
+        raise ValueError("stages are numbered by the calendar's stage lengths")
     needed = set().union(*[NEEDS[name] for name in outputs])
     if on_batch is not None:
         needed |= {"status", "cars", "docs"} if keep_docs else {"status", "cars"}
@@ -112,7 +117,7 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
                 known["docs"] = state.merge("docs", live.key_docs(batch), live.key_docs)
             if "cars" in needed:
                 known["cars"] = state.append("cars", live.car_rows(batch))
-            built = _outputs(*[known.get(name) for name in ("status", "cars", "laps")])
+            built = _outputs(*[known.get(name) for name in ("status", "cars", "laps")], calendar)
             for name in outputs:
                 write_races(built[name](), f"{out_root}/{name}")
             if on_batch is not None:

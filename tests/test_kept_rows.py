@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators.live import settled_finish
+from paddock.operators.live import stage_results
 from paddock.streaming.ingest import fingerprint
 
 
@@ -22,4 +22,20 @@ def test_laps_led_without_a_position(spark):
                         "timestamp'2024-01-01' AS settled_landed_at")
     car = spark.sql("SELECT 1L AS race_id, 0 AS feed_type, timestamp'2024-01-01' AS captured_at, timestamp'2024-01-01' AS landed_at, "
                     "7L AS driver_id, CAST(NULL AS INT) AS running_position, 12 AS laps_led")
-    assert [tuple(r) for r in settled_finish(settled, car).collect()] == [(1, 7, None, 12)]
+    calendar = spark.sql("SELECT 1L AS race_id, 5 AS stage_length")
+    rows, _ = stage_results(settled, car, calendar)
+    assert [tuple(r) for r in rows.select("race_id", "stage", "driver_id", "position", "laps_led").collect()] == [(1, 0, 7, None, 12)]
+
+
+def test_a_capture_that_starts_late_numbers_its_stages_by_the_schedule(spark):
+    at = "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, 0, {})"
+    ends = [(1, 20, False), (1, 40, False), (2, 20, False)]  # stages of 10 laps; the schedule lacks race 2
+    settled = spark.sql(" UNION ALL ".join(
+        f"SELECT {race}L AS race_id, {lap} AS stage_end_lap, {fin} AS is_finish, {at.format(lap)} AS settled_at, {at.format(lap)} AS settled_landed_at"
+        for race, lap, fin in ends))
+    car = settled.selectExpr("race_id", "0 AS feed_type", "settled_at AS captured_at", "settled_landed_at AS landed_at", "7L AS driver_id",
+                             "3 AS running_position", "4 AS laps_led")
+    rows, rejects = stage_results(settled, car, spark.sql("SELECT 1L AS race_id, 10 AS stage_length"))
+    assert [(r.race_id, r.stage, r.position) for r in rows.collect()] == [(1, 2, 3)]
+    assert sorted((r.race_id, r.stage_end_lap, r.reason) for r in rejects.collect()) == [
+        (1, 40, "no such stage"), (2, 20, "no stage length in the calendar")]

@@ -14,16 +14,18 @@ from paddock.plans import live as live_plans
 from paddock.sources.tables import Tables, read_table
 from paddock.streaming import ingest, live, state
 
-OUTPUTS = ("lap_changes", "stage_transitions", "stage_ends", "settled", "stage_corrections", "lap_history")
+OUTPUTS = ("lap_changes", "stage_transitions", "stage_ends", "settled", "stage_corrections", "stage_rejects", "lap_history")
 
 
-def _batch(feeds):
+def _batch(feeds, calendar):
     status = live_ops.status_rows(feeds)
     cars = live_ops.car_rows(feeds)
     ends = live_ops.stage_ends(status)
     settled = live_ops.settled_snapshots(status, ends)
+    staged, rejects = live_ops.stage_results(settled, cars, calendar)
     return {"lap_changes": live_ops.lap_changes(status), "stage_transitions": live_ops.stage_transitions(status),
-            "stage_ends": ends, "settled": settled, "stage_corrections": live_ops.stage_corrections(settled, cars),
+            "stage_ends": ends, "settled": settled, "stage_corrections": live_ops.stage_corrections(staged, cars),
+            "stage_rejects": rejects,
             "lap_history": live_ops.lap_history(cars)}
 
 
@@ -49,15 +51,15 @@ def _land(src, dst, names):
 
 
 def test_stream_equals_batch_with_restart(spark, odd_root):
-    feeds = read_table(spark, odd_root, "race_feeds")
+    feeds, calendar = (read_table(spark, odd_root, name) for name in ("race_feeds", "race_calendar"))
     work = tempfile.mkdtemp(prefix="paddock-stream-")
     _split(feeds, f"{work}/src", 4, 7)
     landing, out = f"{work}/landing", f"{work}/out"
     _land(f"{work}/src", landing, ["part2", "part0"])
-    live.follow_races(spark, landing, out, max_files=1)
+    live.follow_races(spark, landing, out, max_files=1, calendar=calendar)
     _land(f"{work}/src", landing, ["part3", "part1", "repeat"])
-    live.follow_races(spark, landing, out, max_files=1)
-    want = _batch(feeds)
+    live.follow_races(spark, landing, out, max_files=1, calendar=calendar)
+    want = _batch(feeds, calendar)
     for name in OUTPUTS:
         got = live.read_output(spark, out, name)
         cols = got.columns
