@@ -26,3 +26,9 @@ def test_laps_led_shuffle_no_documents_but_the_latest(spark, small_root, no_smal
     t = Tables(spark, small_root)
     joins = joins_by_time(merge.replace_laps_led(t.race_results, t.race_feeds))
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_seeding_shuffles_no_documents_but_the_first(spark, small_root, no_small_tables):
+    t = Tables(spark, small_root)
+    joins = joins_by_time(merge.seed_results(t.race_results, t.race_feeds, t.race_calendar))
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
