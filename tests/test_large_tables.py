@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.operators import merge
+from paddock.operators import feed, merge
 from paddock.sources.tables import Tables
 
 
@@ -32,3 +32,9 @@ def test_seeding_shuffles_no_documents_but_the_first(spark, small_root, no_small
     t = Tables(spark, small_root)
     joins = joins_by_time(merge.seed_results(t.race_results, t.race_feeds, t.race_calendar))
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_leaderboard_shuffles_no_documents_but_the_latest(spark, small_root, no_small_tables):
+    t = Tables(spark, small_root)
+    joins = joins_by_time(feed.leaderboard(t.race_feeds, t.racers))
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
