@@ -47,6 +47,19 @@ def car_rows(feeds: DataFrame) -> DataFrame:
                     laps_led_from_spans(F.col("v.laps_led")).alias("laps_led"))
 
 
+def trimmed_docs(feeds: DataFrame, with_cars: bool) -> DataFrame:
+    """Every document with the fields that :func:`status_rows` reads, and those of :func:`car_rows` if ``with_cars``."""
+    def car(v: Column) -> Column:
+        return F.struct(F.struct(v["driver"]["driver_id"].alias("driver_id")).alias("driver"),
+                        *[v[c].alias(c) for c in ("running_position", "starting_position", "laps_led")])
+
+    # Without cars, the first one's position still tells that the document lists any.
+    listed = F.transform("vehicles", car) if with_cars else F.transform(
+        F.slice("vehicles", 1, 1), lambda v: F.struct(v["running_position"].alias("running_position")))
+    return feeds.select("series_id", "race_id", "feed_type", "captured_at", "landed_at", "lap_number", "flag_state", "stage",
+                        "laps_in_race", listed.alias("vehicles"))
+
+
 def key_docs(feeds: DataFrame) -> DataFrame:
     """The documents the table merges read: per race its earliest usable live document and its
     latest usable one of each kind, with and without the checkered flag, and per driver the

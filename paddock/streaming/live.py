@@ -4,7 +4,7 @@ Each micro-batch of landed documents is reduced to narrow rows (document status,
 positions by lap), plus the few key documents the table merges need when a per-batch hook is given.
 They are merged into the stored state of the races that the batch touches (``paddock.streaming.state``),
 and the outputs of these races alone are then computed from it with the batch operators of
-``paddock.operators.live``. Outputs are stored by race, so a late document rewrites only its own
+``paddock.operators.live``. Outputs are stored like the state, so a late document replaces only its own
 race, and the final tables equal the batch result over all documents.
 """
 
@@ -14,13 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from paddock import schemas
 from paddock.operators import live
-from paddock.session import by_race
-from paddock.sources.feeds import stream_feeds
-from paddock.streaming.state import RaceState
+from paddock.session import remove
+from paddock.sources.feeds import read_feeds, stream_feeds
+from paddock.streaming import state as stored
 
 STATE_SCHEMAS = {
     "status": (
@@ -68,17 +67,9 @@ def _outputs(status: DataFrame, cars: DataFrame, laps: DataFrame, calendar: Data
     }
 
 
-def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """An output table written by :func:`follow_races` (empty when nothing was produced)."""
-    schema = StructType.fromDDL(OUTPUT_SCHEMAS[name])
-    df = spark.read.schema(schema).parquet(f"{out_root}/{name}")
-    return df.select(*[f.name for f in schema.fields])
-
-
-def write_races(rows: DataFrame, path: str) -> None:
-    """Replace the stored rows of the races in ``rows``; each race has a folder."""
-    (by_race(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("race_id").parquet(path))
+def read_output(spark: SparkSession, out_root: str, name: str, schema: str | None = None) -> DataFrame:
+    """A table that :func:`follow_races` keeps (empty when nothing was produced); ``schema`` is that of a hook's table."""
+    return stored.current(spark, f"{out_root}/_state", name, schema or OUTPUT_SCHEMAS[name])
 
 
 def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: tuple[str, ...] = tuple(OUTPUT_SCHEMAS),
@@ -90,7 +81,8 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
     number them by the stage lengths of ``calendar``.
     ``on_batch(status, cars, docs, touched, epoch)`` runs after them, for work such as seeding entrants,
     storing settled stages and rescoring; it gets all that is known of the touched races, and ``docs`` holds
-    their key documents (None without ``keep_docs``). With ``available_now`` the stream processes what has
+    their key documents (None without ``keep_docs``). It may return tables by name, whose rows replace those stored of
+    the touched races; :func:`read_output` reads them. With ``available_now`` the stream processes what has
     landed and stops; otherwise the running query is returned. A document without race_id belongs to no race.
     """
     if calendar is None and {"stage_corrections", "stage_rejects"} & set(outputs):
@@ -98,16 +90,18 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
     needed = set().union(*[NEEDS[name] for name in outputs])
     if on_batch is not None:
         needed |= {"status", "cars", "docs"} if keep_docs else {"status", "cars"}
-    for name in outputs:
-        empty = spark.createDataFrame([], OUTPUT_SCHEMAS[name])
-        empty.write.mode("append").partitionBy("race_id").parquet(f"{out_root}/{name}")
+    stored.start(spark, f"{out_root}/_state")
     made: set[str] = set()
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        # A batch is read several times. Its stored copy has only the fields that are needed, and is read by columns.
+        copy = f"{out_root}/_batch/epoch={epoch}"
+        reduced = batch if "docs" in needed else live.trimmed_docs(batch, needed != {"status"})
+        reduced.write.mode("overwrite").parquet(copy)
+        batch = read_feeds(spark, copy)
         try:
             races = [r[0] for r in batch.where("race_id IS NOT NULL").select("race_id").distinct().collect()]
-            state = RaceState(spark, f"{out_root}/_state", epoch, races, STATE_SCHEMAS, made)
+            state = stored.RaceState(spark, f"{out_root}/_state", epoch, races, STATE_SCHEMAS, made)
             known = {}
             if "status" in needed:
                 known["status"] = state.merge("status", live.status_rows(batch), DataFrame.distinct)
@@ -119,13 +113,14 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
                 known["cars"] = state.append("cars", live.car_rows(batch))
             built = _outputs(*[known.get(name) for name in ("status", "cars", "laps")], calendar)
             for name in outputs:
-                write_races(built[name](), f"{out_root}/{name}")
+                state.replace(name, built[name]())
             if on_batch is not None:
-                touched = spark.createDataFrame([(race,) for race in races], "race_id BIGINT")
-                on_batch(known["status"], known["cars"], known.get("docs"), touched, epoch)
+                kept = on_batch(known["status"], known["cars"], known.get("docs"), state.touched, epoch)
+                for name, rows in (kept or {}).items():
+                    state.replace(name, rows)
             state.commit()
         finally:
-            batch.unpersist()
+            remove(spark, copy)
 
     writer = (stream_feeds(spark, feeds_path, max_files).writeStream.foreachBatch(process)
               .option("checkpointLocation", f"{out_root}/_checkpoint"))
