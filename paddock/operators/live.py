@@ -212,7 +212,7 @@ def merge_lap_parts(parts: DataFrame) -> DataFrame:
         "race_id", "driver_id", "_l.captured_at", "_l.landed_at", "lap", "_l.position")
     grid = parts.where(F.col("lap").isNull())
     first = grid.groupBy("race_id").agg(F.min(F.struct("captured_at", "landed_at")).alias("_f"))
-    grid = grid.join(first, "race_id").where(F.struct("captured_at", "landed_at").eqNullSafe(F.col("_f")))
+    grid = grid.join(F.broadcast(first), "race_id").where(F.struct("captured_at", "landed_at").eqNullSafe(F.col("_f")))
     return laps.union(grid.groupBy("race_id", "driver_id", "captured_at", "landed_at", "lap").agg(
         F.min("position").alias("position")))
 
