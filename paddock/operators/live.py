@@ -183,7 +183,7 @@ def stage_corrections(staged: DataFrame, car: DataFrame) -> DataFrame:
     live = staged.where("stage BETWEEN 1 AND 3").select("race_id", "stage", "driver_id", F.col("position").alias("live_position"))
     official = car.where(F.col("feed_type").isin(1, 2, 3) & F.col("driver_id").isNotNull())
     latest = official.groupBy("race_id", "feed_type").agg(F.max(F.struct("captured_at", "landed_at")).alias("_k"))
-    official = official.join(latest, ["race_id", "feed_type"]).where(
+    official = official.join(F.broadcast(latest), ["race_id", "feed_type"]).where(
         F.struct("captured_at", "landed_at") == F.col("_k"))
     official = official.groupBy("race_id", F.col("feed_type").alias("stage"), "driver_id").agg(
         F.max("running_position").alias("official_position"))
@@ -254,7 +254,7 @@ def stage_results(settled: DataFrame, car: DataFrame, calendar: DataFrame) -> tu
         F.struct(F.col("settled_at").alias("captured_at"), F.col("settled_landed_at").alias("landed_at")),
         "stage_end_lap").alias("_d")).select("race_id", "stage", "_d.*")
     c = car.where((F.col("feed_type") == 0) & F.col("driver_id").isNotNull()).join(
-        one, ["race_id", "captured_at", "landed_at"])
+        F.broadcast(one), ["race_id", "captured_at", "landed_at"])
     rows = c.groupBy("race_id", "stage", "driver_id", F.col("captured_at").alias("settled_at")).agg(F.min_by(
         F.struct("running_position", "laps_led"),
         F.struct(F.col("running_position").isNull(), "running_position", "laps_led")).alias("_c"))
