@@ -167,7 +167,7 @@ def settled_snapshots(status: DataFrame, ends: DataFrame) -> DataFrame:
     pause = F.when(F.col("is_finish"), F.lit(FINISH_PAUSE_SECONDS)).otherwise(F.lit(STAGE_PAUSE_SECONDS))
     e = ends.select(F.col("race_id").alias("_race"), "stage_end_lap", "is_finish",
                     (F.col("ended_at") + F.make_interval(secs=pause)).alias("_due"))
-    j = status.join(e, (status.race_id == e._race) & (status.captured_at >= e._due))
+    j = status.join(F.broadcast(e), (status.race_id == e._race) & (status.captured_at >= e._due))
     s = j.groupBy("race_id", "stage_end_lap", "is_finish").agg(
         F.min_by(F.struct("captured_at", "landed_at"), _doc_key()).alias("_s"))
     return s.select("race_id", "stage_end_lap", "is_finish", F.col("_s.captured_at").alias("settled_at"),
