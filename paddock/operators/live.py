@@ -140,13 +140,13 @@ def stage_ends(status: DataFrame) -> DataFrame:
     """Per race and announced stage end E: the first document at or after E's first
     announcement with lap >= E and a flag other than green.
 
-    The announcements (a few per race) are joined to the race's documents and the
+    The announcements (a few per race) are broadcast to the race's documents and the
     first match is a partial ``min_by``, so a hot race is pre-aggregated per task.
     """
     ann = status.where(F.col("stage_end").isNotNull()).groupBy("race_id", "stage_end").agg(
         F.min(_doc_key()).alias("_first"))
     ann = ann.select(F.col("race_id").alias("_race"), F.col("stage_end").alias("stage_end_lap"), "_first")
-    j = status.join(ann, (status.race_id == ann._race) & (status.lap_number >= ann.stage_end_lap))
+    j = status.join(F.broadcast(ann), (status.race_id == ann._race) & (status.lap_number >= ann.stage_end_lap))
     j = j.where((_doc_key() >= F.col("_first")) & ~F.col("flag_state").eqNullSafe(F.lit(FLAG_GREEN)))
     end = j.groupBy("race_id", "stage_end_lap").agg(
         F.min_by(F.struct("captured_at", "landed_at", "lap_number", "flag_state", "laps_in_race"), _doc_key())
