@@ -69,7 +69,8 @@ def key_docs(feeds: DataFrame) -> DataFrame:
     time, so merging over the key documents of every micro-batch gives the same tables as
     merging over all documents, while a batch keeps only a few documents per race and driver.
     Documents sharing a picked key (same race, kind and times) are all kept, so ties resolve
-    as they would over all documents.
+    as they would over all documents. The keys are broadcast, a few narrow rows per race and driver,
+    so that the other documents aren't shuffled.
     """
     ok = usable(feeds)
     live_docs = ok.where(F.col("feed_type") == 0)
@@ -84,7 +85,7 @@ def key_docs(feeds: DataFrame) -> DataFrame:
     keys = picks[0].select("_k.*")
     for p in picks[1:]:
         keys = keys.unionByName(p.select("_k.*"))
-    return ok.join(keys.distinct(), doc_id, "left_semi")
+    return ok.join(F.broadcast(keys.distinct()), doc_id, "left_semi")
 
 
 def _slice() -> Column:

@@ -60,6 +60,8 @@ class Warehouse:
         """
         target = self.spark.table(self.name(table))
         frozen = materialize(df.select(*target.columns))
+        if WAREHOUSE_DDL[table][1]:  # about one file for each season, not one from every task
+            frozen = frozen.hint("rebalance", *WAREHOUSE_DDL[table][1])
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
         frozen.write.mode("overwrite").insertInto(self.name(table), overwrite=True)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

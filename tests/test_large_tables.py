@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.operators import feed, merge
+from paddock.operators import feed, live as live_ops, merge
 from paddock.sources.tables import Tables
 
 
@@ -38,3 +38,8 @@ def test_leaderboard_shuffles_no_documents_but_the_latest(spark, small_root, no_
     t = Tables(spark, small_root)
     joins = joins_by_time(feed.leaderboard(t.race_feeds, t.racers))
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_key_documents_are_found_without_a_shuffle_of_the_others(spark, small_root, no_small_tables):
+    joins = joins_by_time(live_ops.key_docs(Tables(spark, small_root).race_feeds))
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
