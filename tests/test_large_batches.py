@@ -22,7 +22,7 @@ def test_a_race_with_many_rows_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.set(key, before)
 
 
-@pytest.mark.parametrize("query", [live_plans.lap_changes])
+@pytest.mark.parametrize("query", [live_plans.lap_changes, live_plans.feed_ingest])
 def test_documents_of_a_batch_are_not_held_in_memory(spark, small_root, monkeypatch, query):
     held = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df.columns) or df)
