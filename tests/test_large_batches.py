@@ -22,6 +22,18 @@ def test_a_race_with_many_rows_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.set(key, before)
 
 
+def test_the_number_of_folders_does_not_follow_from_the_number_of_races(spark, tmp_path):
+    races = list(range(1, 501))
+    now = state.RaceState(spark, str(tmp_path), 0, races, live.STATE_SCHEMAS, set())
+    empty = spark.createDataFrame([], live.STATE_SCHEMAS["status"])
+    now.merge("status", empty.unionByName(now.touched, allowMissingColumns=True), lambda rows: rows)
+    now.commit()
+    folders = [path for path in (tmp_path / "status" / "segment=0").iterdir() if path.is_dir()]
+    assert len(folders) == state.BUCKETS
+    kept = state.current(spark, str(tmp_path), "status", live.STATE_SCHEMAS["status"])
+    assert sorted(r.race_id for r in kept.collect()) == races
+
+
 @pytest.mark.parametrize("query", [live_plans.lap_changes, live_plans.feed_ingest])
 def test_documents_of_a_batch_are_not_held_in_memory(spark, small_root, monkeypatch, query):
     held = []
