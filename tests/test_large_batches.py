@@ -34,7 +34,7 @@ def test_the_number_of_folders_does_not_follow_from_the_number_of_races(spark, t
     assert sorted(r.race_id for r in kept.collect()) == races
 
 
-@pytest.mark.parametrize("query", [live_plans.lap_changes, live_plans.feed_ingest])
+@pytest.mark.parametrize("query", [live_plans.lap_changes, live_plans.stage_transition, live_plans.feed_ingest])
 def test_documents_of_a_batch_are_not_held_in_memory(spark, small_root, monkeypatch, query):
     held = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df.columns) or df)
