@@ -39,25 +39,11 @@ def car_rows(feeds: DataFrame) -> DataFrame:
     Repeated documents are not removed here: every consumer reduces with
     min/max-style aggregates, which repeats do not change.
     """
-    c = cars(usable(feeds), "series_id", "race_id", "feed_type", "captured_at", "landed_at", "lap_number")
-    return c.select("series_id", "race_id", "feed_type", "captured_at", "landed_at", "lap_number",
-                    F.col("v.driver.driver_id").alias("driver_id"),
-                    F.col("v.running_position").alias("running_position"),
-                    F.col("v.starting_position").alias("starting_position"),
-                    laps_led_from_spans(F.col("v.laps_led")).alias("laps_led"))
-
-
-def trimmed_docs(feeds: DataFrame, with_cars: bool) -> DataFrame:
-    """Every document with the fields that :func:`status_rows` reads, and those of :func:`car_rows` if ``with_cars``."""
-    def car(v: Column) -> Column:
-        return F.struct(F.struct(v["driver"]["driver_id"].alias("driver_id")).alias("driver"),
-                        *[v[c].alias(c) for c in ("running_position", "starting_position", "laps_led")])
-
-    # Without cars, the first one's position still tells that the document lists any.
-    listed = F.transform("vehicles", car) if with_cars else F.transform(
-        F.slice("vehicles", 1, 1), lambda v: F.struct(v["running_position"].alias("running_position")))
-    return feeds.select("series_id", "race_id", "feed_type", "captured_at", "landed_at", "lap_number", "flag_state", "stage",
-                        "laps_in_race", listed.alias("vehicles"))
+    fields = {"driver_id": "driver.driver_id", "running_position": "running_position", "starting_position": "starting_position", "spans": "laps_led"}
+    # Zipped from single fields, so that the others of a car aren't read.
+    c = usable(feeds).select("series_id", "race_id", "feed_type", "captured_at", "landed_at", "lap_number", F.inline(
+        F.arrays_zip(*[F.col(f"vehicles.{path}").alias(name) for name, path in fields.items()])))
+    return c.withColumn("laps_led", laps_led_from_spans(F.col("spans"))).drop("spans")
 
 
 def key_docs(feeds: DataFrame) -> DataFrame:

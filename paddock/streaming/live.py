@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.operators import live
-from paddock.session import remove
-from paddock.sources.feeds import read_feeds, stream_feeds
+from paddock.sources.feeds import read_landed, stream_feeds
 from paddock.streaming import state as stored
 
 STATE_SCHEMAS = {
@@ -94,35 +93,31 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
     made: set[str] = set()
 
     def process(batch: DataFrame, epoch: int) -> None:
-        # A batch is read several times. Its stored copy has only the fields that are needed, and is read by columns.
-        copy = f"{out_root}/_batch/epoch={epoch}"
-        reduced = batch if "docs" in needed else live.trimmed_docs(batch, needed != {"status"})
-        reduced.write.mode("overwrite").parquet(copy)
-        batch = read_feeds(spark, copy)
-        try:
-            races = [r[0] for r in batch.where("race_id IS NOT NULL").select("race_id").distinct().collect()]
-            state = stored.RaceState(spark, f"{out_root}/_state", epoch, races, STATE_SCHEMAS, made)
-            known = {}
-            if "status" in needed:
-                known["status"] = state.merge("status", live.status_rows(batch), DataFrame.distinct)
-            if "laps" in needed:
-                known["laps"] = state.merge("laps", live.lap_parts(live.car_rows(batch)), live.merge_lap_parts)
-            if "docs" in needed:
-                known["docs"] = state.merge("docs", live.key_docs(batch), live.key_docs)
-            if "cars" in needed:
-                known["cars"] = state.append("cars", live.car_rows(batch))
-            built = _outputs(*[known.get(name) for name in ("status", "cars", "laps")], calendar)
-            for name in outputs:
-                state.replace(name, built[name]())
-            if on_batch is not None:
-                kept = on_batch(known["status"], known["cars"], known.get("docs"), state.touched, epoch)
-                for name, rows in (kept or {}).items():
-                    state.replace(name, rows)
-            state.commit()
-        finally:
-            remove(spark, copy)
-
-    writer = (stream_feeds(spark, feeds_path, max_files).writeStream.foreachBatch(process)
+        # The stream tells which files have landed. They are read several times, but each time only the columns needed.
+        files = [r[0] for r in batch.select("file").distinct().collect()]
+        races = [r[0] for r in batch.where("race_id IS NOT NULL").select("race_id").distinct().collect()]
+        docs = read_landed(spark, files) if files else spark.createDataFrame([], STATE_SCHEMAS["docs"])
+        state = stored.RaceState(spark, f"{out_root}/_state", epoch, races, STATE_SCHEMAS, made)
+        known = {}
+        if "status" in needed:
+            known["status"] = state.merge("status", live.status_rows(docs), DataFrame.distinct)
+        if "laps" in needed:
+            known["laps"] = state.merge("laps", live.lap_parts(live.car_rows(docs)), live.merge_lap_parts)
+        if "docs" in needed:
+            known["docs"] = state.merge("docs", live.key_docs(docs), live.key_docs)
+        if "cars" in needed:
+            known["cars"] = state.append("cars", live.car_rows(docs))
+        built = _outputs(*[known.get(name) for name in ("status", "cars", "laps")], calendar)
+        for name in outputs:
+            state.replace(name, built[name]())
+        if on_batch is not None:
+            kept = on_batch(known["status"], known["cars"], known.get("docs"), state.touched, epoch)
+            for name, rows in (kept or {}).items():
+                state.replace(name, rows)
+        state.commit()
+
+    landed = stream_feeds(spark, feeds_path, max_files).select(F.col("_metadata.file_path").alias("file"), "race_id")
+    writer = (landed.writeStream.foreachBatch(process)
               .option("checkpointLocation", f"{out_root}/_checkpoint"))
     if available_now:
         q = writer.trigger(availableNow=True).start()

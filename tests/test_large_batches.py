@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators import live as live_ops
 from paddock.plans import live as live_plans
+from paddock.sources.feeds import read_landed
+from paddock.sources.tables import read_table
 from paddock.streaming import live, state
 
 
@@ -40,3 +43,16 @@ def test_documents_of_a_batch_are_not_held_in_memory(spark, small_root, monkeypa
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df.columns) or df)
     assert query(spark, small_root).count() > 0
     assert held == []
+
+
+@pytest.mark.parametrize("rows", [live_ops.status_rows, live_ops.car_rows])
+def test_landed_documents_are_read_by_the_columns_needed(spark, small_root, tmp_path, rows):
+    """Also from files whose names hold spaces, signs and the race, as landed documents may."""
+    feeds = read_table(spark, small_root, "race_feeds")
+    folder = tmp_path / "landed [1] 5%" / "race_id=7"
+    feeds.drop("race_id").coalesce(1).write.parquet(str(folder))
+    files = [r[0] for r in spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path)).select("_metadata.file_path").distinct().collect()]
+    got = rows(read_landed(spark, files))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "last_lap_speed" not in plan and "pit_stops" not in plan
+    assert got.exceptAll(rows(feeds.withColumn("race_id", F.lit(7).cast("bigint")))).count() == 0 < got.count()
