@@ -64,6 +64,12 @@ def _contexts(found: DataFrame, reach: int) -> DataFrame:
                         _words(F.array_join(F.concat(whole(before), whole(after)), " ")).alias("words"))
 
 
+def _spread(docs: DataFrame) -> DataFrame:
+    """In how many different texts each word stands. One row a word, so that what it is joined with makes no row for each text."""
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("copy"), _words(F.col("text")).alias("words")).dropDuplicates(["copy"])
+    return texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+
+
 def _telling(docs: DataFrame, found: DataFrame, reach: int, least: int, disclosure: float) -> DataFrame:
     """The words that disclose a protected value. All counts are of different texts, so copies weigh nothing in any of them."""
     near = _contexts(found, reach)
@@ -71,12 +77,9 @@ def _telling(docs: DataFrame, found: DataFrame, reach: int, least: int, disclosu
     values = near.groupBy("entity").agg(*seen).where(F.col("contexts") >= least).select("entity", F.col("n").alias("n_value"))
     pairs = near.select("entity", "copy", "context", F.explode("words").alias("word")).groupBy("entity", "word").agg(*seen)
     both = materialize(pairs.where(F.col("contexts") >= least).select("entity", "word", F.col("n").alias("n_both")).join(values, "entity"))
-    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("copy"), _words(F.col("text")).alias("words")).dropDuplicates(["copy"])
-    words = (texts.select(F.explode("words").alias("word")).join(both.select("word").distinct(), "word")
-             .groupBy("word").agg(F.count("*").alias("n_word")))
     total = found.agg(F.countDistinct("copy").alias("n"))
     told = F.log(F.col("n") * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
-    return (both.join(words, "word").join(F.broadcast(total))  # a single row
+    return (both.join(_spread(docs), "word").join(F.broadcast(total))  # a single row
             .where((told > 0) & (told >= disclosure * F.log(F.col("n") / F.col("n_value")))).select("word").distinct())
 
 

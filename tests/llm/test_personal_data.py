@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from paddock.llm.personal_data import find_personal_data, remove_personal_data
+from paddock.llm.personal_data import _spread, find_personal_data, remove_personal_data
 from paddock.llm.spans import written
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -62,3 +62,9 @@ def test_telling_words_are_found_in_copies_and_everywhere(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in remove_personal_data(docs).collect()}
     assert got == {i: t.replace("Zuckmayer", "<term>").replace("z@mail.example.com", "<email>") for i, t in enumerate(texts)}
+
+
+def test_a_frequent_word_is_one_row_however_many_texts_have_it(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('Common word ', id + 1000, ' common') AS text")
+    spread = _spread(docs.union(docs))
+    assert [tuple(r) for r in spread.where("n_word > 1").orderBy("word").collect()] == [("common", 200), ("word", 200)]
