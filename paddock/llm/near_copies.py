@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.similar_sets import link_groups, named_rows, set_name, text_sets, word_runs
+from paddock.llm.similar_sets import bit_table, link_groups, named_rows, on_set_bits, set_name, text_sets, word_runs
 from paddock.llm.words import mix
 from paddock.session import materialize
 
 CHUNK = 1 << 22  # n-grams looked through at a time for frequent ones
 ROOM = 1 << 21  # frequent n-grams whose frequency every task knows
-BITS = 1 << 27  # of the table that tells every task which keys may be shared: 16 MB, whatever the input
 
 
 def _repeated(size: int):
@@ -91,25 +90,13 @@ def _classes(n: int, percent: int) -> list[int]:
     return [k, k + 1] if 100 * n >= percent * math.ceil(width ** (k + 1) - 1e-6) else [k]
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """BITS bits, those set on which some of the ``keys`` fall."""
-    place = F.col("key").bitwiseAND(BITS - 1)
-    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bits")).toArrow()
-    table = np.zeros(BITS // 64, np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
-
-
 def _indexed(size: int, percent: int, frequent, shared=None):
     """List entries of each text's set: ``behind`` counts its n-grams from the entry's position on.
 
     With the bit table ``shared``, entries whose key falls on no set bit are left out.
     """
     def wanted(entries: pa.RecordBatch) -> pa.RecordBatch:
-        if shared is None:
-            return entries
-        key = entries["key"].to_numpy()
-        return entries.filter(pa.array((shared.value[(key & (BITS - 1)) >> 6] >> (key & 63)) & 1 == 1))
+        return entries if shared is None else on_set_bits(entries, shared.value)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +142,7 @@ def copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # Thousandths are exact enough to find it, and whole numbers take far less room in the shuffle than fractions.
     pivots = materialize(keys.groupBy("key").agg(
         F.min("name").alias("c"), F.max("name").alias("d"), F.max_by("name", F.expr("1000 * behind div n")).alias("pivot")).where("c < d").select("key", "pivot"))
-    shared = docs.sparkSession.sparkContext.broadcast(_bit_table(pivots))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(pivots))
     keys = docs.select("text").mapInArrow(_indexed(size, percent, frequent, shared), entries)
     lists = materialize(keys.join(pivots, "key").distinct())
     return link_groups(docs, sets, lists, size, percent)

@@ -13,6 +13,7 @@ from paddock.llm.words import NOT_SPACE, batch_words, mix, run_hashes
 from paddock.session import materialize
 
 MARKS = 16  # 64-bit words of parity marks for each set
+BITS = 1 << 27  # of a table that tells every task which keys may be wanted: 16 MB, whatever the input
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -52,6 +53,21 @@ def named_rows(batch: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch
                             pa.array([len(s) for s in found], pa.int64()), marks], ["doc_id", "copy", "name", "n", "marks"])
 
 
+def bit_table(keys: DataFrame) -> np.ndarray:
+    """BITS bits, those set on which some of the ``keys`` fall."""
+    place = F.col("key").bitwiseAND(BITS - 1)
+    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
+def on_set_bits(rows: pa.RecordBatch, table: np.ndarray) -> pa.RecordBatch:
+    """The rows whose ``key`` falls on a set bit of a :func:`bit_table`: all that it was made of, and few others."""
+    key = rows["key"].to_numpy()
+    return rows.filter(pa.array((table[(key & (BITS - 1)) >> 6] >> (key & 63)) & 1 == 1))
+
+
 def _compared(size: int):
     """How much each pair of texts has in common."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +122,17 @@ def link_groups(docs: DataFrame, sets: DataFrame, lists: DataFrame, size: int, p
 
     def compare(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.distinct())
+        sides = F.explode(F.array(F.struct(F.col("a").alias("name"), F.lit(True).alias("is_a")), F.struct(F.col("b").alias("name"), F.lit(False).alias("is_a"))))
         # Stored, so that its size is known before the texts would be shuffled.
-        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(first, "name").select("name", "first.*"))
-        texts = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("key"))
-        # Stored, so that the joins of a pivot with many partners can be split.
-        found = materialize(texts.join(wanted, F.expr("key = copy AND id <=> doc_id")).dropDuplicates(["name"]).select("name", "text"))
-        one, two = (found.select(F.col("name").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-        return materialize(pairs.join(one, "a").join(two, "b").mapInArrow(_compared(size), "a bigint, b bigint, same double"))
+        wanted = materialize(pairs.select("a", "b", sides.alias("side")).select("a", "b", "side.*").join(first, "name").select(
+            "a", "b", "is_a", F.xxhash64("first.doc_id", "first.copy").alias("key")))
+        table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted))
+        # Texts that no pair needs are left out before the shuffle. The others go to their pairs at once.
+        texts = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), "text").mapInArrow(
+            lambda batches: (on_set_bits(batch, table.value) for batch in batches), "key bigint, text string")
+        text = lambda side: F.max(F.when(side, F.col("text")))
+        both = texts.join(wanted, "key").groupBy("a", "b").agg(text(F.col("is_a")).alias("text_a"), text(~F.col("is_a")).alias("text_b"))
+        return materialize(both.mapInArrow(_compared(size), "a bigint, b bigint, same double"))
 
     least = percent / 100 - 1e-12
     compared = compare(lists.where("name <> pivot").select(F.greatest("name", "pivot").alias("a"), F.least("name", "pivot").alias("b")))

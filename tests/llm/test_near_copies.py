@@ -1,6 +1,7 @@
 import random
 
 from paddock.llm.near_copies import near_copies
+from paddock.llm.similar_sets import bit_table, on_set_bits
 
 
 def brute_force(texts, size, percent):
@@ -44,3 +45,11 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id bigint, text string")
     assert sorted(((r.doc_id, r.component_id) for r in near_copies(docs).collect()), key=str) == [(2, 2), (2, 2), (3, 3), (None, 2)]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_rows_that_no_pair_needs_are_left_out_before_a_shuffle(spark):
+    keys = spark.range(5000).selectExpr("xxhash64(id) AS key")
+    table = bit_table(keys.where("key % 10 = 0"))
+    left = on_set_bits(keys.toArrow().combine_chunks().to_batches()[0], table)["key"].to_pylist()
+    wanted = {r.key for r in keys.where("key % 10 = 0").collect()}
+    assert wanted <= set(left) and len(left) < len(wanted) + 50
