@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from paddock.llm.words import NOT_SPACE, batch_words, mix, run_hashes
 from paddock.session import materialize
 
-MARKS = 16  # 64-bit words of parity marks for each set
+MARKS = 64  # 64-bit words of parity marks for each set, enough to tell texts of ten thousand words apart
+FOLDED = 16  # words of marks in longer lists
 BITS = 1 << 27  # of a table that tells every task which keys may be wanted: 16 MB, whatever the input
 
 
@@ -114,8 +115,8 @@ def link_groups(docs: DataFrame, sets: DataFrame, lists: DataFrame, size: int, p
     ``lists`` (key, name, n, behind, pivot) holds the names of two sets in one list at least if they have
     ``percent`` % in common; ``behind`` bounds what a set can share with the others there. Each set of a list is first
     compared with its pivot. Sets that the pivot links need no comparison, nor do sets whose distances from the
-    pivot differ by more than two linked sets' can. What is left open is compared in pairs, unless parity
-    marks already show that two sets differ in too many n-grams.
+    pivot differ by more than two linked sets' can. What is left open is compared in pairs. Texts are
+    compared only where parity marks don't already show that two sets differ in too many n-grams.
     """
     first = materialize(sets.where("n > 0").groupBy("name").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "copy")).alias("first"), F.count("*").alias("rows")))
@@ -135,21 +136,34 @@ def link_groups(docs: DataFrame, sets: DataFrame, lists: DataFrame, size: int, p
         return materialize(both.mapInArrow(_compared(size), "a bigint, b bigint, same double"))
 
     least = percent / 100 - 1e-12
-    compared = compare(lists.where("name <> pivot").select(F.greatest("name", "pivot").alias("a"), F.least("name", "pivot").alias("b")))
+    differ = lambda x, y, words: " + ".join(f"bit_count({x}[{i}] ^ {y}[{i}])" for i in range(words))
+    # Chance brings together many sets that have little in common. Their marks are far smaller than their texts.
+    marked = sets.where("n > 0").select("name", "n", "marks").dropDuplicates(["name"])
+    pairs = lists.where("name <> pivot").select(F.greatest("name", "pivot").alias("a"), F.least("name", "pivot").alias("b")).distinct()
+    pairs = materialize(pairs.join(marked.toDF("a", "n_a", "marks_a"), "a").join(marked.toDF("b", "n_b", "marks_b"), "b").select(
+        "a", "b", F.expr("n_a + n_b").alias("total"), F.expr(differ("marks_a", "marks_b", MARKS)).alias("differ")))
+    may_link = f"{100 + percent} * differ <= {100 - percent} * total"
+    compared = compare(pairs.where(may_link).select("a", "b"))
     group = materialize(components(compared.where(F.col("same") >= least).select("a", "b")))
 
-    # What is left are lists that hold sets of several groups.
+    # What is left are lists that hold sets of several groups; a list of two has no pair but that with its pivot.
     placed = lists.join(group.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
-    mixed = materialize(placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("key"))
-    known = compared.select("a", "b", "same").union(compared.select("b", "a", "same")).toDF("name", "pivot", "same")
-    placed = placed.join(mixed, "key").join(known, ["name", "pivot"], "left").withColumn("same", F.expr("if(name = pivot, 1, same)"))
-    marks = sets.join(placed.select("name").distinct(), "name", "left_semi").select("name", "marks").dropDuplicates(["name"])
+    mixed = materialize(placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.count("*").alias("sets"))
+                        .where("c < d AND sets > 2").select("key"))
+    # What a set has in common with its pivot lies between two bounds, which are equal if the texts were compared.
+    known = compared.select("a", "b", "same", "same").union(
+        pairs.where(f"NOT ({may_link})").selectExpr("a", "b", "0D", "(total - differ) / (total + differ)")).toDF("a", "b", "low", "high")
+    known = known.union(known.select("b", "a", "low", "high")).toDF("name", "pivot", "low", "high")
+    placed = placed.join(mixed, "key").join(known, ["name", "pivot"], "left").withColumns(
+        {bound: F.expr(f"if(name = pivot, 1, {bound})") for bound in ("low", "high")})
+    folded = ", ".join(" ^ ".join(f"marks[{i}]" for i in range(first_word, MARKS, FOLDED)) for first_word in range(FOLDED))
+    marks = sets.join(placed.select("name").distinct(), "name", "left_semi").selectExpr("name", f"array({folded}) AS marks").dropDuplicates(["name"])
     placed = materialize(placed.join(marks, "name"))
     x, y = placed.alias("x"), placed.alias("y")
-    differ = " + ".join(f"bit_count(x.marks[{i}] ^ y.marks[{i}])" for i in range(MARKS))
-    open_pairs = x.join(y, F.expr(f"""x.key = y.key AND x.component < y.component AND abs(x.same - y.same) <= {1 - least}
+    open_pairs = x.join(y, F.expr(f"""x.key = y.key AND x.component < y.component
+        AND x.low - y.high <= {1 - least} AND y.low - x.high <= {1 - least}
         AND {100 + percent} * least(x.behind, y.behind) >= {percent} * (x.n + y.n)
-        AND {100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)"""))
+        AND {100 + percent} * ({differ("x.marks", "y.marks", FOLDED)}) <= {100 - percent} * (x.n + y.n)"""))
     more = compare(open_pairs.select(F.expr("greatest(x.name, y.name)").alias("a"), F.expr("least(x.name, y.name)").alias("b"))
                    .distinct().join(compared, ["a", "b"], "left_anti"))
     group = components(compared.union(more).where(F.col("same") >= least).select("a", "b"))

@@ -1,7 +1,9 @@
 import random
 
-from paddock.llm.near_copies import near_copies
+from paddock.llm import similar_sets
+from paddock.llm.near_copies import _named, near_copies
 from paddock.llm.similar_sets import bit_table, on_set_bits
+from paddock.session import materialize
 
 
 def brute_force(texts, size, percent):
@@ -53,3 +55,23 @@ def test_rows_that_no_pair_needs_are_left_out_before_a_shuffle(spark):
     left = on_set_bits(keys.toArrow().combine_chunks().to_batches()[0], table)["key"].to_pylist()
     wanted = {r.key for r in keys.where("key % 10 = 0").collect()}
     assert wanted <= set(left) and len(left) < len(wanted) + 50
+
+
+def test_texts_that_met_by_chance_are_not_read_again(spark, monkeypatch):
+    """Twelve made-up texts and a near copy of one, all on one list."""
+    rnd = random.Random(4)
+    texts = [[f"w{rnd.randrange(10 ** 6)}" for _ in range(600)] for _ in range(12)]
+    texts.append(texts[3][:-1])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    sets, compared = similar_sets.text_sets(docs, _named(5)), []
+
+    def counted(df):
+        df = materialize(df)
+        compared.append(df.count() if df.columns == ["a", "b", "same"] else 0)
+        return df
+
+    monkeypatch.setattr(similar_sets, "materialize", counted)
+    pivot = sets.where("doc_id = 7").first().name
+    lists = sets.selectExpr("1L AS key", "name", "n", "n AS behind", f"{pivot}L AS pivot")
+    got = {r.doc_id: r.component_id for r in similar_sets.link_groups(docs, sets, lists, 5, 80).collect()}
+    assert got == {**{i: i for i in range(12)}, 12: 3} and sum(compared) == 1
