@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,5 +36,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, features:
 
     table = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # at most about ``most`` ids
              .mapInArrow(rows, f"doc_id {dict(docs.dtypes)['doc_id']}, label int, features array<int>, shares array<float>")
-             .toArrow().sort_by("doc_id"))
-    return [(y.as_py(), np.asarray(f.values), np.asarray(s.values)) for y, f, s in zip(table["label"], table["features"], table["shares"])]
+             .toArrow())
+    # Put in order by reference: the features are most of what this process holds, and sorting the table would copy them.
+    return [(table["label"][i].as_py(), np.asarray(table["features"][i].values), np.asarray(table["shares"][i].values))
+            for i in pc.sort_indices(table["doc_id"]).to_pylist()]
