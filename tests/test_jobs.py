@@ -111,3 +111,16 @@ def test_exported_cells_equal_the_reports(spark, small_root):
         finishes = json.loads(f["finish_cells"] or "{}")
         first = len(cells) - 11 - r.as_of == 1  # a column for race 0
         assert cells[11:] == [shown(str(finishes.get(str(n), 0))) for n in range(0 if first else 1, r.as_of + 1)]
+
+
+def test_each_report_is_one_short_file_and_a_second_run_replaces_it(spark, tmp_path):
+    """Without Spark's temporary folders and checksum files, which cost more than the reports themselves."""
+    from paddock.sources.sinks import write_lines
+    rows = [(1, "a/b c", 2, "second"), (1, "a/b c", 1, "first"), (2, None, 1, "Zoë")]
+    lines = spark.createDataFrame(rows, "race_id INT, report STRING, line INT, text STRING")
+    for _ in range(2):
+        write_lines(lines, str(tmp_path / "out"), ["race_id", "report"])
+    files = {str(p.relative_to(tmp_path / "out")) for p in (tmp_path / "out").rglob("*") if p.is_file()}
+    assert files == {"_SUCCESS", "race_id=1/report=a%2Fb c/lines.txt", "race_id=2/report=__HIVE_DEFAULT_PARTITION__/lines.txt"}
+    back = spark.read.text(str(tmp_path / "out"), wholetext=True).select("race_id", "report", "value").collect()
+    assert {tuple(r) for r in back} == {(1, "a/b c", "first\nsecond\n"), (2, None, "Zoë\n")}
