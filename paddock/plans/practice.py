@@ -73,7 +73,7 @@ GROUP BY r.race_id, r.session, t.track_name
 def write_practice_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rank the practice sessions and write their files."""
     t = Tables(spark, root)
-    return write_sessions(practice.ranked_sessions(t.practice_laps), t, out)
+    return write_sessions(materialize(practice.ranked_sessions(t.practice_laps)), t, out)
 
 
 def write_sessions(ranked: DataFrame, t: Tables, out: str) -> DataFrame:
