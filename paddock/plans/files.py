@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.functions.feed import STAGE_COLUMNS
 from paddock.operators import live as live_ops, season
 from paddock.operators.results import SEASON, distinct_results, result_rows
-from paddock.session import fresh_path
+from paddock.session import fresh_path, materialize
 from paddock.sources.sinks import csv_line, write_lines
 from paddock.sources.tables import Tables
 
@@ -85,7 +85,7 @@ def race_file_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_race_files(spark: SparkSession, root: str, out: str) -> DataFrame:
-    lines = race_file_lines(spark, root)
+    lines = materialize(race_file_lines(spark, root))
     write_lines(lines, out, ["file", "series_id", "year", "race_id", "stage"])
     return lines
 
