@@ -25,13 +25,17 @@ from paddock.llm.words import mix
 from paddock.session import materialize
 
 CHUNK = 1 << 22  # n-grams looked through at a time for frequent ones
+ENTRIES = 1 << 18  # of the index, handed on at a time
+ROWS = 1000  # texts whose sets are held at a time
 ROOM = 1 << 21  # frequent n-grams whose frequency every task knows
 
 
 def _repeated(size: int):
     """N-grams that several of the different sets in a chunk of the texts have, and how many."""
     def repeats(held: list[np.ndarray]) -> pa.RecordBatch:
-        every = np.sort(np.concatenate(held or [np.zeros(0, np.uint64)]))
+        every = np.concatenate(held or [np.zeros(0, np.uint64)])
+        held.clear()  # sorted in place, so that there is one copy of the chunk
+        every.sort()
         gram, more = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
         return pa.record_batch([pa.array(gram.view(np.int64)), pa.array(more + 1)], ["gram", "sets"])
 
@@ -109,7 +113,7 @@ def _indexed(size: int, percent: int, frequent, shared=None):
                     keys.append(mix(front + np.uint64(k * 1_000_003)))
                     sets.append((name, len(found), len(front)))
                     held += len(front)
-                if held > 1 << 20:
+                if held > ENTRIES:
                     yield wanted(_entries(keys, sets))
                     keys, sets, held = [], [], 0
             if keys:
@@ -127,7 +131,9 @@ def _entries(keys: list[np.ndarray], sets: list[tuple[int, int, int]]) -> pa.Rec
 def _named(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield named_rows(batch, list(word_runs(batch["text"], size)))
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                yield named_rows(part, list(word_runs(part["text"], size)))
     return rows
 
 

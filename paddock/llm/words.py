@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _byte = np.arange(256)
 #: Everything but the ASCII white space characters (0x20 and 0x09 to 0x0D).
