@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +64,25 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack(docs, read_ranks())
 
 
-STAGES = [
+def _long_texts(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage`` with a thousand rows in an Arrow batch, as whole texts take much memory on both sides of it.
+
+    The setting stays, since a stage's rows are computed only when its result is stored.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, sf_dir)
+    return run_stage
+
+
+STAGES = [(name, _long_texts(stage)) for name, stage in [
     ("quality", keep_good),
     ("near_copies", keep_one_of_each_group),
     ("benchmark_passages", cut_benchmark_passages),
     ("secrets", cut_secrets),
     ("packing", pack_sequences),
-]
+]]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -35,3 +36,11 @@ def test_stages_do_their_work(spark, tmp_path):
     assert [r.text.split() for r in clean.where("doc_id = 10").collect()] == [["before", "after"]]
     assert {r.text for r in stages["secrets"](spark, docs, root).where("doc_id = 11").collect()} == {"<assign> here"}
     assert clean.where("doc_id < 10 OR doc_id IS NULL").exceptAll(docs).count() == 0
+
+
+def test_stages_see_at_most_a_thousand_texts_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"id": [len(batch)]})
+    stage = corpus_pipeline._long_texts(lambda spark, docs, sf_dir: docs.mapInArrow(sizes, "id bigint"))
+    assert {r.id for r in stage(spark, spark.range(0, 3000, 1, 1), "").collect()} == {1000}
