backfill_races: find each driver's last documents before unpacking cars

Symptom: Rebuilding results spilled to disk on large feeds: 594 MB on 0.8 GB of racing tables (1.8 million documents, 8 tasks in 6 GB), and a task held up to 453 MB.
Evidence: One stage did all of it. It unpacked every car of every document, with its lead spans and pit stops, and sorted them all to keep one for each race and driver.
Fix: The last time each driver was seen is aggregated first, as a plain time that needs no sort. Only the documents captured then are unpacked and compared. Their times, here one for each race, are broadcast, as when other latest documents are picked.
Effect: at 1 GB of input CPU 1456 -> 1288 s, shuffle 0.82 -> 0.85 GB, spill 0.20 -> 0.00 GB, read 5.10 -> 5.16 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 906 -> 193 MB; at 6 GB of input CPU 5056 -> 3895 s, shuffle 5.85 -> 5.98 GB, spill 3.24 -> 0.00 GB, read 30.32 -> 30.66 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1547 -> 1066 s, shuffle 0.75 -> 0.78 GB, spill 0.21 -> 0.00 GB, read 5.10 -> 5.16 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 906 -> 187 MB.

@@ -237,6 +237,18 @@ def result_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
         *key, "v.*", "is_new").where("NOT old_value <=> new_value")
 
 
+def _last_with_driver(docs: DataFrame) -> DataFrame:
+    """The documents captured when a race last listed one of its drivers.
+
+    A plain time is aggregated in place, without sorting the cars of all documents. Times that several
+    drivers share, as most do, are broadcast once, so that the other documents are neither shuffled nor sorted.
+    """
+    seen = docs.select("race_id", "captured_at", F.explode("vehicles.driver.driver_id").alias("driver_id"))
+    last = seen.where("driver_id IS NOT NULL").groupBy("race_id", "driver_id").agg(F.max("captured_at").alias("_at"))
+    times = last.select(F.col("race_id").alias("_race"), "_at").distinct()
+    return docs.join(F.broadcast(times), F.expr("race_id <=> _race AND captured_at <=> _at"), "left_semi")
+
+
 def backfill_results(feeds: DataFrame) -> DataFrame:
     """Result rows rebuilt from each race's documents, one per race and driver seen live.
 
@@ -245,7 +257,7 @@ def backfill_results(feeds: DataFrame) -> DataFrame:
     the latest checkered live document.
     """
     live = usable_live(feeds)
-    c = cars(live, "race_id", "captured_at", "landed_at")
+    c = cars(_last_with_driver(live), "race_id", "captured_at", "landed_at")
     c = c.where(F.col("v.driver.driver_id").isNotNull())
     entry = c.groupBy("race_id", F.col("v.driver.driver_id").alias("driver_id")).agg(
         F.max_by(F.struct(F.col("v.starting_position").alias("qual"),

@@ -1,8 +1,9 @@
-"""Rows that must not get lost: documents that differ only by a NULL, and laps led without a position."""
+"""Rows that must not get lost: documents that differ only by a NULL, laps led without a position, and drivers without times."""
 
 from pyspark.sql import functions as F
 
 from paddock import schemas
+from paddock.operators import merge
 from paddock.operators.live import stage_results
 from paddock.streaming.ingest import fingerprint
 
@@ -39,3 +40,27 @@ def test_a_capture_that_starts_late_numbers_its_stages_by_the_schedule(spark):
     assert [(r.race_id, r.stage, r.position) for r in rows.collect()] == [(1, 2, 3)]
     assert sorted((r.race_id, r.stage_end_lap, r.reason) for r in rejects.collect()) == [
         (1, 40, "no such stage"), (2, 20, "no stage length in the calendar")]
+
+
+def _documents(spark, rows):
+    """Live documents from (race, captured at, landed at, [(driver, sponsor)]), times in seconds."""
+    car = ("struct<race_id: bigint, captured_at: bigint, landed_at: bigint, vehicles: "
+           "array<struct<sponsor_name: string, driver: struct<driver_id: bigint>>>>")
+    docs = spark.createDataFrame([(race, at, landed, [(sponsor, (driver,)) for driver, sponsor in cars]) for race, at, landed, cars in rows], car)
+    docs = docs.withColumns({c: F.timestamp_seconds(c) for c in ("captured_at", "landed_at")}).withColumns({"feed_type": F.lit(0), "flag_state": F.lit(1)})
+    fields = {f.name: f.dataType for f in schemas.schema("race_feeds")["vehicles"].dataType.elementType}
+    docs = docs.withColumn("vehicles", F.transform("vehicles", lambda v: F.struct(*[
+        F.struct(v["driver"]["driver_id"].alias("driver_id"), F.lit(None).cast("string").alias("full_name")).alias(name) if name == "driver"
+        else v[name].alias(name) if name == "sponsor_name" else F.lit(None).cast(kind).alias(name) for name, kind in fields.items()])))
+    return docs.select(*[F.col(f.name) if f.name in docs.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.schema("race_feeds")])
+
+
+def test_rebuilt_rows_come_from_the_last_document_with_the_driver(spark):
+    docs = _documents(spark, [
+        (1, 10, 11, [(1, "old"), (2, "left early"), (None, "nobody")]),
+        (1, 20, 22, [(1, "landed last")]), (1, 20, 21, [(1, "landed first"), (3, "only here")]),
+        (1, None, 99, [(1, "no time"), (4, "no time")]),
+        (2, None, 5, [(1, "never timed")]), (None, 10, 10, [(1, "no race")])])
+    rows = merge.backfill_results(docs.union(docs)).select("race_id", "driver_id", "sponsor").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        (1, 1, "landed last"), (1, 2, "left early"), (1, 3, "only here"), (1, 4, "no time"), (2, 1, "never timed"), (None, 1, "no race")]

@@ -43,3 +43,10 @@ def test_leaderboard_shuffles_no_documents_but_the_latest(spark, small_root, no_
 def test_key_documents_are_found_without_a_shuffle_of_the_others(spark, small_root, no_small_tables):
     joins = joins_by_time(live_ops.key_docs(Tables(spark, small_root).race_feeds))
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_rebuilding_results_unpacks_and_sorts_the_cars_of_picked_documents_alone(spark, small_root, no_small_tables):
+    plan = merge.backfill_results(Tables(spark, small_root).race_feeds)._jdf.queryExecution().executedPlan().toString().splitlines()
+    unpacked = [k for k, line in enumerate(plan) if "Generate explode(vehicles" in line]
+    sources = [next(line for line in plan[k:] if "Join" in line or "FileScan" in line) for k in unpacked]
+    assert sources and all("BroadcastHashJoin" in line for line in sources)
