@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.feed import FLAG_CHECKERED, FLAG_GREEN, laps_led_from_spans
 from paddock.operators.feed import cars, doc_key, usable, usable_live
+from paddock.session import materialize
 
 STATUS_COLS = ("series_id", "race_id", "captured_at", "landed_at", "lap_number", "flag_state", "stage_end",
                "laps_in_race")
@@ -205,19 +206,22 @@ def merge_lap_parts(parts: DataFrame) -> DataFrame:
 
 
 def lap_positions(parts: DataFrame) -> DataFrame:
-    """Position of each tracked driver at each lap seen; the race's first document seeds lap 0."""
-    seed = parts.where(F.col("lap").isNull() & F.col("driver_id").isNotNull()).select(
-        "race_id", "driver_id", F.lit(0).alias("lap"), F.col("position").alias("_seed_pos"))
-    tracked = parts.where(F.col("lap").isNotNull()).join(seed.select("race_id", "driver_id"), ["race_id", "driver_id"], "left_semi")
-    j = tracked.select("race_id", "driver_id", "lap", "position", F.lit(True).alias("_entry")).join(
-        seed, ["race_id", "driver_id", "lap"], "full")
-    return j.select("race_id", "driver_id", F.col("lap").cast("int"),
-                    F.when(F.col("_entry"), F.col("position")).otherwise(F.col("_seed_pos")).alias("position"))
+    """Position of each tracked driver at each lap seen; the race's first document seeds lap 0.
+
+    ``parts`` are read several times. Few drivers join a race after its first document, so these are looked up
+    in the laps instead of all tracked ones. They are stored first, which tells the optimizer whether they are few.
+    """
+    key = ["race_id", "driver_id"]
+    seed = parts.where(F.col("lap").isNull() & F.col("driver_id").isNotNull()).select(*key, F.lit(0).alias("lap"), "position")
+    laps = parts.where("lap IS NOT NULL AND race_id IS NOT NULL AND driver_id IS NOT NULL").select(*key, F.col("lap").cast("int"), "position")
+    untracked = materialize(laps.select(*key).distinct().join(seed, key, "left_anti"))
+    unseen = seed.join(laps.where("lap = 0"), [*key, "lap"], "left_anti")
+    return laps.join(untracked, key, "left_anti").unionByName(unseen)
 
 
 def lap_history(car: DataFrame) -> DataFrame:
     """Lap by lap positions from car rows; see :func:`lap_positions`."""
-    return lap_positions(lap_parts(car))
+    return lap_positions(materialize(lap_parts(car)))
 
 
 def stage_results(settled: DataFrame, car: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:

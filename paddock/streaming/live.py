@@ -50,6 +50,8 @@ OUTPUT_SCHEMAS = {
 # The state each output is computed from.
 NEEDS = {"lap_changes": {"status"}, "stage_transitions": {"status"}, "stage_ends": {"status"},
          "settled": {"status"}, "stage_corrections": {"status", "cars"}, "stage_rejects": {"status", "cars"}, "lap_history": {"laps"}}
+# Outputs as large as the state. Most of their rows are read from it and written by the same task.
+IN_PLACE = {"lap_history"}
 
 
 def _outputs(status: DataFrame, cars: DataFrame, laps: DataFrame, calendar: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -109,7 +111,7 @@ def follow_races(spark: SparkSession, feeds_path: str, out_root: str, outputs: t
             known["cars"] = state.append("cars", live.car_rows(docs))
         built = _outputs(*[known.get(name) for name in ("status", "cars", "laps")], calendar)
         for name in outputs:
-            state.replace(name, built[name]())
+            state.replace(name, built[name](), by_race=name not in IN_PLACE)
         if on_batch is not None:
             kept = on_batch(known["status"], known["cars"], known.get("docs"), state.touched, epoch)
             for name, rows in (kept or {}).items():

@@ -81,21 +81,29 @@ class RaceState:
                              ["segment", "race_id"], "left_semi")
         return rows.select(*empty.columns)
 
-    def _write(self, name: str, rows: DataFrame, replaced: list[int]) -> None:
+    def _write(self, name: str, rows: DataFrame, replaced: list[int], by_race: bool = True) -> None:
         path = f"{self.root}/{name}/segment={self.epoch}"
-        dealt = rows.where("race_id IS NOT NULL").withColumn("bucket", F.pmod("race_id", F.lit(BUCKETS)).cast("int"))
-        # Rebalancing splits a bucket too large for one task. In the order of races, a reader can skip parts of a file.
-        (dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", "race_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path))
+        rows = rows.where("race_id IS NOT NULL")
+        if by_race:
+            dealt = rows.withColumn("bucket", F.pmod("race_id", F.lit(BUCKETS)).cast("int"))
+            # Rebalancing splits a bucket too large for one task. In the order of races, a reader can skip parts of a file.
+            (dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", "race_id")
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path))
+        else:
+            rows.write.mode("overwrite").parquet(f"{path}/bucket=0")
         self.made.add(path)
         gone = set(replaced)
         for race in self.races:
             old = [] if race in gone else self.segments.get((name, race), [])
             self.segments[name, race] = [*old, self.epoch]
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Store ``rows`` in place of all that was known of the touched races."""
-        self._write(name, rows, self.races)
+    def replace(self, name: str, rows: DataFrame, by_race: bool = True) -> None:
+        """Store ``rows`` in place of all that was known of the touched races.
+
+        Without ``by_race`` they go to one folder as they come, neither shuffled nor sorted. That suits large tables that
+        no batch reads again.
+        """
+        self._write(name, rows, self.races, by_race)
 
     def merge(self, name: str, new: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the state by ``combine`` of itself and the new rows, which are combined already, and return it."""

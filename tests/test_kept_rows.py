@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.operators import merge
-from paddock.operators.live import stage_results
+from paddock.operators.live import lap_history, stage_results
 from paddock.streaming.ingest import fingerprint
 
 
@@ -64,3 +64,13 @@ def test_rebuilt_rows_come_from_the_last_document_with_the_driver(spark):
     rows = merge.backfill_results(docs.union(docs)).select("race_id", "driver_id", "sponsor").collect()
     assert sorted(map(tuple, rows), key=str) == [
         (1, 1, "landed last"), (1, 2, "left early"), (1, 3, "only here"), (1, 4, "no time"), (2, 1, "never timed"), (None, 1, "no race")]
+
+
+def test_lap_history_of_drivers_without_a_grid_place_a_lap_or_a_race(spark):
+    rows = [(1, 1, 10, None, 3, 30), (1, 2, 10, None, 4, 40), (1, None, 10, None, 5, 50),  # the first document names no lap
+            (1, 1, 20, 0, 1, None), (1, 1, 30, 7, None, None), (1, 3, 30, 7, 9, 90),  # driver 3 joins later
+            (None, 1, 10, 1, 1, 1), (2, 1, 10, 5, 2, 20)]
+    car = spark.createDataFrame(rows, "race_id bigint, driver_id bigint, at bigint, lap_number int, running_position int, starting_position int")
+    car = car.withColumns({"captured_at": F.timestamp_seconds("at"), "landed_at": F.timestamp_seconds("at"), "feed_type": F.lit(0)})
+    got = lap_history(car.union(car)).select("race_id", "driver_id", "lap", "position").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 0, 1), (1, 1, 7, None), (1, 2, 0, 40), (2, 1, 0, 20), (2, 1, 5, 2)]

@@ -56,3 +56,21 @@ def test_landed_documents_are_read_by_the_columns_needed(spark, small_root, tmp_
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "last_lap_speed" not in plan and "pit_stops" not in plan
     assert got.exceptAll(rows(feeds.withColumn("race_id", F.lit(7).cast("bigint")))).count() == 0 < got.count()
+
+
+def test_lap_history_filters_the_stored_laps_where_they_are_read(spark, small_root, tmp_path):
+    live_ops.lap_parts(live_ops.car_rows(read_table(spark, small_root, "race_feeds"))).write.parquet(str(tmp_path / "laps"))
+    plan = live_ops.lap_positions(spark.read.parquet(str(tmp_path / "laps")))._jdf.queryExecution().executedPlan().toString()
+    laps = plan.partition("Union")[2].partition("FileScan")
+    assert laps[1] and "Exchange" not in laps[0]
+
+
+def test_tables_that_are_not_dealt_out_by_race_are_replaced_race_by_race(spark, tmp_path):
+    schema, made = live.OUTPUT_SCHEMAS["lap_history"], set()
+    state.start(spark, str(tmp_path))
+    for epoch, races, position in ((0, [1, 2], 5), (1, [2, 3], 6), (1, [2, 3], 7)):  # the last batch is repeated
+        now = state.RaceState(spark, str(tmp_path), epoch, races, live.STATE_SCHEMAS, made)
+        now.replace("lap_history", spark.createDataFrame([(race, 1, 0, position) for race in [*races, None]], schema), by_race=False)
+        now.commit()
+    kept = state.current(spark, str(tmp_path), "lap_history", schema)
+    assert sorted((r.race_id, r.position) for r in kept.collect()) == [(1, 5), (2, 7), (3, 7)]
